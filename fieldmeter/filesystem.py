@@ -15,7 +15,7 @@ _GLOB_SIGNS = re.compile(r"[\\{}\[\]*?]")
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -54,6 +54,13 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    filesystem, location = resolve(spark, target)
+    if filesystem.exists(location) or not filesystem.rename(resolve(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}; is another writer running?")
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     source_system, source_location = resolve(spark, source)
     target_system, target_location = resolve(spark, target)
@@ -86,6 +93,4 @@ def publish_json(spark: SparkSession, path: str, record: dict) -> None:
     """Create a new JSON file through a rename, so that nobody ever sees a part of it."""
     draft = f"{path}.draft"
     write_json(spark, draft, record)
-    filesystem, location = resolve(spark, path)
-    if not filesystem.rename(resolve(spark, draft)[1], location):
-        raise OSError(f"could not publish {path}; is another writer running?")
+    move(spark, draft, path)

@@ -82,6 +82,5 @@ def is_complete() -> Column:
 
 def ingestion_faults() -> dict[str, Column]:
     """The faults that ingestion looks for, by name."""
-    required = ("sensor_id", "timestamp", "reading_type", "value")
-    faults = {f"missing_{name}": F.isnull(name) for name in required}
-    return faults | {"invalid_battery": has_invalid_battery()}
+    faults = {f"missing_{name}": F.isnull(name) for name in ("sensor_id", "timestamp", "reading_type")}
+    return faults | {"missing_value": _number("value").isNull(), "invalid_battery": has_invalid_battery()}

@@ -4,6 +4,8 @@ Merging partial aggregates can leave equal numbers with a deviation like 1e-17.
 would turn floating-point noise into large scores, so constancy is tested on the extremes.
 """
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,22 @@ def usable_std(number: Column) -> Column:
     return F.when(deviation > 0, finite_or_null(deviation))
 
 
+def weighted_mean_and_std(number: Column, copies: Column) -> tuple[Column, Column]:
+    """``mean`` and ``sample_std`` of non-null numbers that each stand for several copies.
+
+    SQL has no weighted variance, and sums of squares would lose it to cancellation, so this uses
+    MLlib's streaming one. That divides by ``n - sum(copies ** 2) / n``, where copies need ``n - 1``.
+    """
+    weight = copies.cast("double")
+    summary = Summarizer.metrics("mean", "variance").summary(array_to_vector(F.array(number)), weight)
+    n = F.sum(weight)
+    squares = vector_to_array(summary["variance"])[0] * (n - F.sum(weight * weight) / n)
+    return (
+        F.when(is_constant(number), F.min(number)).otherwise(vector_to_array(summary["mean"])[0]),
+        F.sqrt(F.try_divide(F.when(is_constant(number), 0.0).otherwise(squares), n - 1)),
+    )
+
+
 def covariance(first: Column, second: Column) -> Column:
     """Population covariance."""
     return F.when(is_constant(first) | is_constant(second), 0.0).otherwise(F.covar_pop(first, second))

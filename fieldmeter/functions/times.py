@@ -15,8 +15,10 @@ from pyspark.sql.types import DataType, StringType, TimestampNTZType, TimestampT
 from fieldmeter.config import UTC
 
 HOURS_PER_DAY = 24
+SECONDS_PER_HOUR = 3_600
+SECONDS_PER_DAY = HOURS_PER_DAY * SECONDS_PER_HOUR
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 DATE_PATTERN = r"(?!0000)\d{4}-\d{2}-\d{2}"
 CLOCK_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
@@ -43,9 +45,9 @@ def duration(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length.total_seconds():f}' SECOND")
 
 
-def convert_zone(time: Column, source: str, target: str) -> Column:
+def _to_utc(local: Column, zone: str) -> Column:
     """A repeated local time takes the earlier instant; a skipped one moves forward by the gap."""
-    return time if source == target else F.convert_timezone(F.lit(source), F.lit(target), time)
+    return local if zone == UTC else F.convert_timezone(F.lit(zone), F.lit(UTC), local)
 
 
 def parse_time(text: Column, zone: str = UTC) -> Time:
@@ -57,7 +59,7 @@ def parse_time(text: Column, zone: str = UTC) -> Time:
     suffix = F.regexp_extract(text, _TIME_TEXT, 2)
     signed_hhmm = F.translate(suffix, "Z:", "0").try_cast("int")
     offset = F.make_dt_interval(hours=(signed_hhmm / 100).cast("int"), mins=signed_hhmm % 100)
-    utc = F.when(suffix == "", convert_zone(written, zone, UTC)).otherwise(written - offset)
+    utc = F.when(suffix == "", _to_utc(written, zone)).otherwise(written - offset)
     return Time(written, utc)
 
 
@@ -66,7 +68,7 @@ def read_time(column: Column, stored_as: DataType, zone: str = UTC) -> Time:
     if isinstance(stored_as, StringType):
         return parse_time(column, zone)
     if isinstance(stored_as, TimestampNTZType):
-        return Time(column, convert_zone(column, zone, UTC))
+        return Time(column, _to_utc(column, zone))
     if isinstance(stored_as, TimestampType):
         utc = from_epoch_micros(F.unix_micros(column))
     else:
@@ -75,7 +77,10 @@ def read_time(column: Column, stored_as: DataType, zone: str = UTC) -> Time:
 
 
 def epoch_micros(time: Column) -> Column:
-    return ((time - _epoch()).cast("decimal(19,6)") * MICROS_PER_SECOND).cast("long")
+    elapsed = time - _epoch()
+    seconds = elapsed.cast("long")
+    fraction = elapsed - seconds.cast("interval second")
+    return seconds * MICROS_PER_SECOND + (fraction * MICROS_PER_SECOND).cast("long")
 
 
 def from_epoch_micros(micros: Column) -> Column:
@@ -86,9 +91,18 @@ def to_instant(utc: Column) -> Column:
     return F.timestamp_micros(epoch_micros(utc))
 
 
+def _clock_seconds(utc: Column, zone: str = UTC) -> Column:
+    """Whole seconds since 1970 as the clocks of ``zone`` count them. Far cheaper than calendar arithmetic."""
+    # Spark cuts a fraction towards 1970, which is the wrong way for earlier times.
+    seconds = F.unix_timestamp(F.when(utc >= _epoch(), utc).otherwise(utc - duration(timedelta(microseconds=999_999))))
+    return seconds if zone == UTC else F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone))
+
+
 def day_of(utc: Column, zone: str = UTC) -> Column:
     """The calendar day in ``zone``."""
-    return convert_zone(utc, UTC, zone).cast("date")
+    if zone == UTC:
+        return utc.cast("date")
+    return F.date_from_unix_date(F.floor(_clock_seconds(utc, zone) / SECONDS_PER_DAY).cast("int"))
 
 
 def first_hour_of(day: Column) -> Column:
@@ -98,7 +112,7 @@ def first_hour_of(day: Column) -> Column:
 
 def hour_number(time: Column) -> Column:
     """Whole hours since 1970, which makes consecutive clock hours consecutive numbers."""
-    return first_hour_of(day_of(time)) + F.hour(time)
+    return F.floor(_clock_seconds(time) / SECONDS_PER_HOUR)
 
 
 def hour_start(number: Column) -> Column:
@@ -108,11 +122,12 @@ def hour_start(number: Column) -> Column:
 
 def iso_text(utc: Column, zone: str) -> Column:
     """Local time in ``zone`` like ``2025-03-02T00:00:00+0530``, with the fraction cut off."""
-    local = convert_zone(utc, UTC, zone)
-    minutes = F.abs(local - utc).cast("interval minute").cast("int")
+    local = _clock_seconds(utc, zone)
+    offset = local - _clock_seconds(utc)
+    minutes = (F.abs(offset) / 60).cast("int")
     hhmm = (minutes / 60).cast("int") * 100 + minutes % 60
     return F.concat(
-        F.replace(F.substring_index(local.cast("string"), ".", 1), F.lit(" "), F.lit("T")),
-        F.when(local < utc, "-").otherwise("+"),
+        F.replace(F.timestamp_add("SECOND", local, _epoch()).cast("string"), F.lit(" "), F.lit("T")),
+        F.when(offset < 0, "-").otherwise("+"),
         F.lpad(hhmm.cast("string"), 4, "0"),
     )

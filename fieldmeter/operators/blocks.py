@@ -1,49 +1,99 @@
 """Ordered computations over groups that may be too large for one task.
 
 A window partitioned by series would send a whole series to one task, however large it is. Here a
-sample finds the large groups and cuts each of them, along its sort order, into blocks of about one
-task's share. Windows are then partitioned by group and block, and what a block needs from its
+sample finds the large groups and cuts each of them, along its sort order, into blocks well below
+one task's share. Windows are then partitioned by group and block, and what a block needs from its
 neighbours is handed over explicitly. The sample decides only where the cuts fall: results are
 exact. If no group is large, the plan is that of a plain window.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fieldmeter.operators.joins import join_null_safe
 from fieldmeter.session import task_count
+from fieldmeter.workspace import small_table
 
 BLOCK = "_block"
 
 # A group below this size is not worth cutting.
 MIN_BLOCK_ROWS = 100_000
+BLOCKS_PER_TASK = 4
+SAMPLES_PER_BLOCK = 100
 
-# The most cuts that one table gets on average. It bounds everything that is broadcast here.
+# About the most cuts that one table gets. It bounds everything that is collected or broadcast here.
 MAX_CUTS = 50_000
 
-SAMPLES_PER_BLOCK = 100
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX"}
+
 
+class _Cuts(NamedTuple):
+    """The cuts of all large groups, as one constant array in which each group has an ascending stretch.
+
+    A cut has the sort key at which a block will ``start``, and an earlier one, its ``lead_in``.
+    ``groups`` gives the ``_first`` index and the ``_n_cuts`` of each large group.
+    """
 
-def _on_cut() -> Column:
-    return F.col(BLOCK) % 2 == 1
+    array: Column
+    groups: DataFrame
+    most_per_group: int
+
+
+def _sample_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int, block_rows: int
+) -> _Cuts | None:
+    spacing = max(min(SAMPLES_PER_BLOCK, block_rows), lookback + 1)
+    sample = rows.select(*keys, *order).sample(min(1.0, spacing / block_rows), seed=0).repartition(*keys)
+    if lookback:
+        sample = sample.distinct()
+
+    # Sampled rows are real rows, so at least ``lookback`` rows lie from a lead-in up to its start.
+    in_group = Window.partitionBy(*keys).orderBy(*order)
+    place = F.struct(*order)
+    cut = F.struct(place.alias("start"), F.lag(place, lookback).over(in_group).alias("lead_in"))
+    ranked = sample.select(*keys, cut.alias("_cut"), F.row_number().over(in_group).alias("_rank"))
+    chosen = ranked.where(F.col("_rank") % spacing == 0).select(*keys, "_rank", F.to_json("_cut", _EXACT_JSON))
+
+    by_group: dict[tuple, list[str]] = {}
+    for *group, _, text in sorted(chosen.collect(), key=lambda row: row["_rank"]):
+        by_group.setdefault(tuple(group), []).append(text)
+    if not by_group:
+        return None
+    texts, stretches = [], []
+    for group, cuts in by_group.items():
+        stretches.append((*group, len(texts), len(cuts)))
+        texts += cuts
+
+    # Parsing constant text is folded into a literal, which rows can index without carrying a copy.
+    array = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(ranked.schema["_cut"].dataType), _EXACT_JSON)
+    schema = ranked.select(*keys).schema.toNullable().add("_first", "integer").add("_n_cuts", "integer")
+    return _Cuts(array, small_table(rows.sparkSession, stretches, schema), max(map(len, by_group.values())))
+
+
+def _window_sums(
+    keys: Sequence[str], order: Sequence[str], up_to: Collection[str], after: Collection[str]
+) -> dict[str, Column]:
+    group = Window.partitionBy(*keys)
+    frames = dict.fromkeys(up_to, group.orderBy(*order))
+    if after:
+        (whole_number,) = order
+        beyond = group.orderBy(F.desc(whole_number)).rangeBetween(Window.unboundedPreceding, -1)
+        frames |= dict.fromkeys(after, beyond)
+    return {name: F.coalesce(F.sum(name).over(frame), F.lit(0)) for name, frame in frames.items()}
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Where the large groups of a table are cut. Use ``Blocks.plan`` to make one.
-
-    ``cuts`` has a row for each large group, with an ascending array of the sort keys at which its
-    blocks start, and is None if no group is large.
-    """
+    """Where the large groups of a table are cut. ``cuts`` is None if no group is large."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
+    cuts: _Cuts | None
 
     @classmethod
     def plan(
@@ -57,37 +107,15 @@ class Blocks:
         """Choose cuts for the groups ``keys`` of ``rows``, sorted ascending by ``order``.
 
         ``lookback`` is the most preceding rows that ``with_lookback`` will be asked to see.
-        ``n_rows`` spares a count where the caller knows the table's size, at least roughly.
+        ``n_rows`` spares a count where the caller knows the table's size.
         """
-        spark = rows.sparkSession
         n_rows = rows.count() if n_rows is None else n_rows
-        block_rows = max(MIN_BLOCK_ROWS, n_rows // min(2 * task_count(spark), MAX_CUTS))
-        if n_rows <= block_rows:
-            return cls(keys, order)
-
-        spacing = max(min(SAMPLES_PER_BLOCK, block_rows), lookback + 1)
-        sample = rows.select(*keys, *order).sample(min(1.0, spacing / block_rows), seed=0).repartition(*keys)
-        if lookback:
-            sample = sample.distinct()
-
-        # Sampled rows are real rows, so at least ``lookback`` rows lie from ``lead_in`` up to ``start``.
-        in_group = Window.partitionBy(*keys).orderBy(*order)
-        place = F.struct(*order)
-        cut = F.struct(place.alias("start"), F.lag(place, lookback).over(in_group).alias("lead_in"))
-        cuts = (
-            sample.select(*keys, cut.alias("_cut"), F.row_number().over(in_group).alias("_rank"))
-            .where(F.col("_rank") % spacing == 0)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        )
-        chosen = cuts.toArrow()
-        if chosen.num_rows == 0:
-            return cls(keys, order)
-        most_cuts = pc.max(pc.list_value_length(chosen["_cuts"])).as_py()
-        return cls(keys, order, spark.createDataFrame(chosen, cuts.schema), most_cuts)
+        n_blocks = min(BLOCKS_PER_TASK * task_count(rows.sparkSession), MAX_CUTS)
+        block_rows = max(MIN_BLOCK_ROWS, n_rows // n_blocks)
+        return cls(keys, order, _sample_cuts(rows, keys, order, lookback, block_rows) if n_rows > block_rows else None)
 
     def rows_of_cut_groups(self, rows: DataFrame) -> DataFrame:
-        return join_null_safe(rows, F.broadcast(self.cuts.select(*self.keys)), self.keys, "left_semi")
+        return join_null_safe(rows, F.broadcast(self.cuts.groups), self.keys, "left_semi")
 
     def with_lookback(self, rows: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
         """Add window columns that look back by no more rows than were planned for.
@@ -98,65 +126,49 @@ class Blocks:
         window = Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
         if self.cuts is None:
             return rows.withColumn(BLOCK, F.lit(0)).withColumns(columns(window))
-        home = F.col("_passed")
-        leads_in = F.struct(*self.order) >= F.get("_cuts", home)["lead_in"]
-        destinations = F.when(leads_in, F.array(home, home + 1)).otherwise(F.array(home))
+
+        def destinations(home: Column) -> Column:
+            leads_in = self._cut(home)["lead_in"] <= F.struct(*self.order)
+            return F.when(leads_in, F.array(home, home + 1)).otherwise(F.array(home))
+
         return (
-            self._locate(rows)
-            .withColumn("_destinations", destinations)
-            .withColumn(BLOCK, F.explode("_destinations"))
-            .drop("_cuts", "_destinations")
+            self._locate(rows, "_destinations", destinations, F.array(F.lit(0)))
+            .select("*", F.posexplode_outer("_destinations").alias("_copy", BLOCK))
+            .drop("_destinations")
             .withColumns(columns(window))
-            .where(F.col(BLOCK) == home)
-            .drop("_passed")
+            .where(F.col("_copy") == 0)
+            .drop("_copy")
         )
 
     def with_running_sums(
-        self,
-        rows: DataFrame,
-        up_to: Mapping[str, Column],
-        after: Mapping[str, Column] | None = None,
+        self, rows: DataFrame, up_to: Mapping[str, Column], after: Mapping[str, Column] | None = None
     ) -> DataFrame:
         """Add sums of terms over each row's group; a sum over nothing is 0.
 
-        The ``up_to`` sums cover the rows whose sort key is at most this row's, and the ``after``
-        sums cover the rest. Each block sums its own rows and adds the totals of the other blocks.
+        The ``up_to`` sums cover the rows whose sort key is at most this row's. The ``after`` sums
+        cover the rest, and need a sort key that is one whole number. Each block sums its own rows
+        and adds the totals of the other blocks.
         """
         after = after or {}
         terms = {**up_to, **after}
         rows = rows.withColumns(terms)
         if self.cuts is None:
-            return rows.withColumns(self._window_sums(self.keys, self.order, up_to, after))
+            return rows.withColumns(_window_sums(self.keys, self.order, up_to, after))
 
-        blocks = self._assign(self.rows_of_cut_groups(rows)).groupBy(*self.keys, BLOCK)
+        block_keys, on_cut = [*self.keys, BLOCK], F.col(BLOCK) % 2 == 1
+        blocks = self._assign(self.rows_of_cut_groups(rows)).groupBy(*block_keys)
         totals = blocks.agg(*(F.sum(name).alias(name) for name in terms))
-        carried = self._window_sums(self.keys, [BLOCK], up_to, after)
+        carried = _window_sums(self.keys, [BLOCK], up_to, after)
         earlier = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        for name in up_to:
-            before = F.coalesce(F.sum(name).over(earlier), F.lit(0))
-            carried[name] = F.when(_on_cut(), carried[name]).otherwise(before)
-        offsets = totals.select(*self.keys, BLOCK, *(carried[name].alias(f"_offset{name}") for name in terms))
+        carried |= {name: F.when(on_cut, carried[name]).otherwise(F.sum(name).over(earlier)) for name in up_to}
+        offsets = totals.select(*block_keys, *(carried[name].alias(f"_offset{name}") for name in terms))
 
         # Rows on a cut all have the same sums, which the offsets hold in full, so they can be scattered.
-        joined = join_null_safe(self._assign(rows), F.broadcast(offsets), [*self.keys, BLOCK])
-        joined = joined.withColumn("_salt", F.when(_on_cut(), F.spark_partition_id()))
-        own = self._window_sums([*self.keys, BLOCK, "_salt"], self.order, up_to, after)
-        sums = {
-            name: F.coalesce(f"_offset{name}", F.lit(0)) + F.when(_on_cut(), 0).otherwise(own[name]) for name in terms
-        }
-        return joined.withColumns(sums).select(*rows.columns)
-
-    @staticmethod
-    def _window_sums(
-        keys: Sequence[str], order: Sequence[str], up_to: Mapping[str, Column], after: Mapping[str, Column]
-    ) -> dict[str, Column]:
-        group = Window.partitionBy(*keys)
-        frames = dict.fromkeys(up_to, group.orderBy(*order))
-        if after:
-            (whole_number,) = order
-            beyond = group.orderBy(F.desc(whole_number)).rangeBetween(Window.unboundedPreceding, -1)
-            frames |= dict.fromkeys(after, beyond)
-        return {name: F.coalesce(F.sum(name).over(frame), F.lit(0)) for name, frame in frames.items()}
+        joined = join_null_safe(self._assign(rows), F.broadcast(offsets), block_keys)
+        joined = joined.withColumn("_salt", F.when(on_cut, F.spark_partition_id()))
+        own = _window_sums([*block_keys, "_salt"], self.order, up_to, after)
+        sums = {name: F.zeroifnull(f"_offset{name}") + F.when(on_cut, 0).otherwise(own[name]) for name in terms}
+        return joined.withColumns(sums).drop(BLOCK, "_salt", *(f"_offset{name}" for name in terms))
 
     def _assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``BLOCK``, which rises with the sort order within each group.
@@ -164,16 +176,24 @@ class Blocks:
         Rows whose sort key equals a cut get an odd number of their own. A heavily repeated sort
         key is sure to be sampled as a cut, so the even blocks stay small even then.
         """
-        passed = F.col("_passed")
-        on_cut = F.get("_cuts", passed - 1)["start"].eqNullSafe(F.struct(*self.order))
-        return self._locate(rows).withColumn(BLOCK, 2 * passed - on_cut.cast("int")).drop("_cuts", "_passed")
-
-    def _locate(self, rows: DataFrame) -> DataFrame:
-        """Attach each group's cuts and, by bisection, the number of them at or before each row."""
-        passed = F.col("_passed")
-        located = join_null_safe(rows, F.broadcast(self.cuts), self.keys).withColumn("_passed", F.lit(0))
-        for power in reversed(range(self.most_cuts.bit_length())):
-            step = 1 << power
-            reached = F.get("_cuts", passed + (step - 1))["start"] <= F.struct(*self.order)
-            located = located.withColumn("_passed", F.when(reached, passed + step).otherwise(passed))
-        return located
+
+        def block(passed: Column) -> Column:
+            return 2 * passed - self._cut(passed - 1)["start"].eqNullSafe(F.struct(*self.order)).cast("int")
+
+        return self._locate(rows, BLOCK, block, F.lit(0))
+
+    def _cut(self, index: Column) -> Column:
+        """A cut of the row's group, or null if it has none with that index."""
+        return F.get(self.cuts.array, F.when((index >= 0) & (index < F.col("_n_cuts")), F.col("_first") + index))
+
+    def _locate(self, rows: DataFrame, name: str, result: Callable[[Column], Column], if_uncut: Column) -> DataFrame:
+        """Count the cuts at or before each row by bisection, and add the ``result`` for that count."""
+
+        def advance(passed: Column, step: Column) -> Column:
+            reached = self._cut(passed + step - 1)["start"] <= F.struct(*self.order)
+            return F.when(reached, passed + step).otherwise(passed)
+
+        steps = F.lit([1 << power for power in reversed(range(self.cuts.most_per_group.bit_length()))])
+        located = F.when(F.isnull("_n_cuts"), if_uncut).otherwise(F.aggregate(steps, F.lit(0), advance, result))
+        with_stretch = join_null_safe(rows, F.broadcast(self.cuts.groups), self.keys)
+        return with_stretch.withColumn(name, located).drop("_first", "_n_cuts")

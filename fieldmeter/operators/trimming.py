@@ -1,6 +1,7 @@
 """Fit, drop what lies too far from the fit, and repeat, for all groups of a table at once."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,10 @@ MAX_PASSES = 10
 
 
 class Trimmed(NamedTuple):
-    """The rows that survived, and a row per group with its counts and its last fit."""
+    """A row per group with its counts and its last fit, and a filter that leaves only surviving rows."""
 
-    kept: DataFrame
     summary: DataFrame
+    keep: Callable[[DataFrame], DataFrame]
 
 
 def trim_until_stable(
@@ -26,25 +27,27 @@ def trim_until_stable(
     fit: Mapping[str, Column],
     is_dropped: Callable[[Column], Column],
     max_passes: int = MAX_PASSES,
+    weight: Column | None = None,
 ) -> Trimmed:
     """Trim each group of ``key`` until a pass drops nothing, or for ``max_passes`` passes.
 
     ``fit`` holds the aggregates of a pass. ``is_dropped`` receives them as a struct and tells
     whether a row goes; null keeps it. A group's state is only the list of its fits so far, and a
     row survives if none of them drops it. A pass is therefore one scan and one small aggregation:
-    the rows are never rewritten and the plan does not grow.
+    the rows are never rewritten and the plan does not grow. ``weight`` is how many rows each one counts as.
     """
     fitted = F.struct(*named(fit))
+    size = F.count("*") if weight is None else F.sum(weight)
     survives = F.lit(True)
     for index in range(max_passes):
         survives &= ~F.coalesce(is_dropped(F.get("_fits", index)), F.lit(False))
 
-    def survivors(groups: DataFrame) -> DataFrame:
-        return join_null_safe(rows, groups.select(key, "_fits"), [key], "inner").where(survives).drop("_fits")
+    def survivors(groups: DataFrame, candidates: DataFrame) -> DataFrame:
+        return join_null_safe(candidates, groups.select(key, "_fits"), [key], "inner").where(survives).drop("_fits")
 
     start = {
-        "n_start": F.count("*"),
-        "n_kept": F.count("*"),
+        "n_start": size,
+        "n_kept": size,
         "rounds": F.lit(0),
         "converged": F.lit(False),
         "_fits": F.array(fitted),
@@ -64,8 +67,8 @@ def trim_until_stable(
         unfinished = state.where(active)
         if unfinished.isEmpty():
             break
-        refits = survivors(unfinished).groupBy(key).agg(F.count("*").alias("_n"), fitted.alias("_fit"))
+        refits = survivors(unfinished, rows).groupBy(key).agg(size.alias("_n"), fitted.alias("_fit"))
         state = settle(join_null_safe(state, refits, [key]).withColumns(advance).drop("_n", "_fit"))
 
     last_fit = F.element_at("_fits", -1)
-    return Trimmed(survivors(state), state.withColumns({name: last_fit[name] for name in fit}).drop("_fits"))
+    return Trimmed(state.withColumns({name: last_fit[name] for name in fit}).drop("_fits"), partial(survivors, state))

@@ -109,6 +109,9 @@ class DistinctReadings:
     @scratch_scope()
     def _insert_unseen(self, rows: DataFrame, batch_id: int) -> None:
         distinct = self.derive(collapse_copies(nan_as_null(rows.select(*READING_COLUMNS))))
+        if not self.table.commits.last():
+            self.table.append(batch_id, distinct, offered=total(COPIES), days=touched_days())
+            return
         offered, seen = stage_measured(distinct, offered=total(COPIES), days=touched_days())
 
         # Finding the known rows first lets a small batch be broadcast; the stored days are then only scanned.

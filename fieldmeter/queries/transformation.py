@@ -81,8 +81,9 @@ CORRECT_OUTLIERS_SQL = f"""
 
 def drop_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the filter per type until it drops nothing and write the kept rows; return a summary per type."""
-    trimmed = outliers.drop_outliers_until_stable(stage(usable_readings(read_table(spark, data_dir, "readings"))))
-    write_parquet(trimmed.kept, f"{scratch_folder(spark, 'outliers')}/kept")
+    usable = stage(usable_readings(read_table(spark, data_dir, "readings")))
+    trimmed = outliers.drop_outliers_until_stable(usable)
+    write_parquet(trimmed.keep(usable), f"{scratch_folder(spark, 'outliers')}/kept")
     return trimmed.summary
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from fieldmeter import filesystem
 from fieldmeter.operators.joins import join_null_safe
 from fieldmeter.sources.commit_log import CommitLog
+from fieldmeter.sources.parquet import write_folders
 from fieldmeter.workspace import measured, small_table
 
 BATCH = "batch"
@@ -48,13 +49,11 @@ class BatchTable:
         """
         if self.has(batch_id):
             return self.commits.get(batch_id)
+        rows, observation = measured(rows.hint("rebalance", "date") if self.is_dated else rows, **aggregates)
         rows = rows.select(*self.columns)
         if self.is_dated:
-            rows, observation = measured(rows.hint("rebalance", "date"), **aggregates)
-            writer = rows.withColumn(BATCH, F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path, "overwrite", ["date", BATCH], "snappy")
+            write_folders(rows.withColumn(BATCH, F.lit(batch_id)), self.path, ["date", BATCH], "replace_written")
         else:
-            rows, observation = measured(rows, **aggregates)
             rows.write.parquet(f"{self.path}/{BATCH}={batch_id}", "overwrite", compression="snappy")
         record = observation.get
         record["total_rows"] = self.commits.last().get("total_rows", 0) + record["n_rows"]

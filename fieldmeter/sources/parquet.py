@@ -1,6 +1,7 @@
 """Plain Parquet tables."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,20 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def write_folders(
+    rows: DataFrame, path: str, folders: Sequence[str], mode: Literal["append", "replace_all", "replace_written"]
+) -> None:
+    """Write Snappy Parquet in a folder per value of ``folders``, by which the rows should be clustered.
+
+    ``replace_written`` replaces only the folders that receive rows.
+    """
+    writer = rows.write.option("partitionOverwriteMode", "dynamic" if mode == "replace_written" else "static")
+
+    # Creating a file costs more than a few rows do, so even a small write should use every core.
+    with session_options(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        writer.parquet(path, "append" if mode == "append" else "overwrite", list(folders), "snappy")
+
+
 def register_view(table: DataFrame, name: str) -> DataFrame:
     """Make a table available to ``spark.sql`` under ``name`` for the rest of the session."""
     table.createOrReplaceTempView(name)

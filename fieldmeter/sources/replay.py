@@ -2,17 +2,22 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldmeter import filesystem
 from fieldmeter.sources.inbox import Inbox
-from fieldmeter.workspace import settle
+from fieldmeter.sources.parquet import write_folders
+
+
+def _write_deliveries(deliveries: DataFrame, inbox: Inbox, folder: str) -> None:
+    rows = deliveries.select("file_name", *inbox.schema.names).hint("rebalance", "file_name")
+    write_folders(rows, folder, ["file_name"], "append")
 
 
 def deliver_files(deliveries: DataFrame, inbox: Inbox) -> None:
     """Add one delivery per ``file_name`` to the inbox. A very large one is written in several parts."""
-    rows = deliveries.select("file_name", *inbox.schema.names).hint("rebalance", "file_name")
-    rows.write.mode("append").partitionBy("file_name").parquet(inbox.path)
+    _write_deliveries(deliveries, inbox, inbox.path)
 
 
 def deliver_text_files(lines: DataFrame, folder: str) -> None:
@@ -22,10 +27,18 @@ def deliver_text_files(lines: DataFrame, folder: str) -> None:
 
 
 def replay_in_waves(deliveries: DataFrame, inbox: Inbox, run: Callable[[], object], waves: int = 2) -> None:
-    """Deliver the files in order of their first ``arrived_at``, in equal waves, and call ``run`` after each."""
+    """Let the files appear in order of their first ``arrived_at``, in equal waves, and call ``run`` after each.
+
+    They are written to a hidden folder first and renamed into place, so no reader sees half a file.
+    """
+    spark, waiting = deliveries.sparkSession, f"{inbox.path}/_waiting"
+    _write_deliveries(deliveries, inbox, waiting)
+
     # One row per file, which is no more than the listing that any reader of the inbox holds.
-    files = deliveries.groupBy("file_name").agg(F.min("arrived_at").alias("_landed"))
-    schedule = settle(files.withColumn("_wave", F.ntile(waves).over(Window.orderBy("_landed", "file_name"))))
-    for wave in range(1, waves + 1):
-        deliver_files(deliveries.join(schedule.where(F.col("_wave") == wave), "file_name", "left_semi"), inbox)
+    arrivals = deliveries.groupBy("file_name").agg(F.min("arrived_at")).collect()
+    in_order = sorted((arrived_at, name) for name, arrived_at in arrivals)
+    entries = [filesystem.partition_name("file_name", name) for _, name in in_order]
+    for wave in range(waves):
+        for entry in entries[wave * len(entries) // waves : (wave + 1) * len(entries) // waves]:
+            filesystem.move(spark, f"{waiting}/{entry}", f"{inbox.path}/{entry}")
         run()
