@@ -41,6 +41,11 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def time_literal(text: str | None) -> Column:
+    """A zoneless time from ISO text. A Python ``datetime`` literal would be read in the local zone."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def duration(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length.total_seconds():f}' SECOND")
 

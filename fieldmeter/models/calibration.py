@@ -7,10 +7,12 @@ on it, and loses less precision because the two values are nearly equal.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldmeter.config import Z_THRESHOLD
+from fieldmeter.config import DEFAULT_SETTINGS, Z_THRESHOLD, Settings
 from fieldmeter.functions.columns import named
 from fieldmeter.functions.statistics import covariance, mean
 from fieldmeter.models.checks import ERROR, usable_checks
+from fieldmeter.operators.cleaning import nan_as_null
+from fieldmeter.operators.enrichment import calibrate_by_table, flag_anomalies
 from fieldmeter.operators.trimming import MAX_PASSES, trim_until_stable
 from fieldmeter.schema import SERIES
 from fieldmeter.workspace import settle
@@ -45,6 +47,18 @@ def fit_sensor_calibration(checks: DataFrame) -> DataFrame:
     return usable.join(extremes, list(SERIES)).groupBy(*SERIES).agg(F.count("*").alias("n_checks"), *named(line))
 
 
+def apply_sensor_calibration(
+    readings: DataFrame, lines: DataFrame, min_checks: int = 10, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Calibrate and flag readings with the lines of ``fit_sensor_calibration`` that rest on enough checks.
+
+    The other sensors get the calibration of ``settings``.
+    """
+    trusted = lines.where(F.col("n_checks") >= min_checks)
+    calibrated = calibrate_by_table(nan_as_null(readings), trusted, SERIES, fallback=settings.calibration)
+    return flag_anomalies(calibrated, settings.flag_ranges)
+
+
 def fit_calibration_trimmed(
     checks: DataFrame, threshold: float = Z_THRESHOLD, max_passes: int = MAX_PASSES
 ) -> DataFrame:

@@ -43,7 +43,8 @@ def forecast_examples(readings: DataFrame, test_days: int = 5, settings: Setting
     """
     judged = calibrate(readings.where(F.col("reading_type").isin(list(settings.flag_ranges))), settings.calibration)
     day = F.unix_date(day_of(F.col("timestamp")))
-    sound, seen = stage_measured(usable_readings(judged.where(~is_anomalous(settings.flag_ranges))), last_day=F.max(day))
+    sound = usable_readings(judged.where(~is_anomalous(settings.flag_ranges)))
+    sound, seen = stage_measured(sound, last_day=F.max(day))
 
     # Each example is built on the row of its label, so the windows only have to look backwards.
     blocks = Blocks.plan(sound, SERIES, SERIES_ORDER, lookback=ROLLING_ROWS, n_rows=seen["n_rows"])

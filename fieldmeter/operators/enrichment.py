@@ -33,13 +33,18 @@ def _with_rules(rows: DataFrame, rules: DataFrame, keys: Sequence[str], fields:
     return rows.join(packed, [F.col(key) == F.col(f"_rule.{key}") for key in keys], "left")
 
 
-def calibrate_by_table(readings: DataFrame, lines: DataFrame, keys: Sequence[str] = ("reading_type",)) -> DataFrame:
+def calibrate_by_table(
+    readings: DataFrame,
+    lines: DataFrame,
+    keys: Sequence[str] = ("reading_type",),
+    fallback: Mapping[str, Calibration] | None = None,
+) -> DataFrame:
     """Like ``calibrate``, from a table with one ``multiplier`` and ``offset_value`` per key.
 
-    With ``keys=SERIES`` it applies a calibration that was learned for each single sensor.
+    Rows without a line keep their raw value, unless ``fallback`` has a rule for their type.
     """
-    value = F.col("value")
-    calibrated = nan_to_null(F.coalesce(value * F.col("_rule.multiplier") + F.col("_rule.offset_value"), value))
+    on_line = F.col("value") * F.col("_rule.multiplier") + F.col("_rule.offset_value")
+    calibrated = nan_to_null(F.coalesce(on_line, calibrated_value(fallback or {})))
     ruled = _with_rules(readings, lines, keys, ["multiplier", "offset_value"])
     return ruled.withColumn("calibrated_value", calibrated).drop("_rule")
 

@@ -136,4 +136,5 @@ def battery_value_correlation(readings: DataFrame) -> DataFrame:
     value, battery = F.col("value"), F.col("battery_level")
     paired = is_finite(value) & is_finite(battery)
     pairs = readings.withColumns({"value": F.when(paired, value), "battery_level": F.when(paired, battery)})
-    return pairs.groupBy("reading_type").agg(F.count(value).alias("n"), correlation(value, battery).alias("correlation"))
+    by_type = pairs.groupBy("reading_type")
+    return by_type.agg(F.count(value).alias("n"), correlation(value, battery).alias("correlation"))

@@ -50,13 +50,13 @@ def recalibrate(store: Store, lines: DataFrame, ranges: Mapping[str, Range] = FL
     if "rolling_7" in stored.columns:
         raise ValueError("a processed store has rolling and scaled columns too; rebuild it from the raw readings")
 
-    previous = stored.withColumnsRenamed({"calibrated_value": "_calibrated_before", "anomalous_reading": "_was_flagged"})
+    previous = stored.withColumnsRenamed({"calibrated_value": "_before", "anomalous_reading": "_was_flagged"})
     redone = flag_anomalies(calibrate_by_table(previous.drop("daily_avg"), lines), ranges)
     flagged, was_flagged = F.col("anomalous_reading"), F.col("_was_flagged")
     changes = stage(
         redone.groupBy(*SERIES_DAY).agg(
             F.count("*").alias("n_readings"),
-            F.avg("_calibrated_before").alias("daily_avg_before"),
+            F.avg("_before").alias("daily_avg_before"),
             F.avg("calibrated_value").alias("daily_avg_after"),
             F.count_if(flagged & ~was_flagged).alias("newly_flagged"),
             F.count_if(was_flagged & ~flagged).alias("cleared"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldmeter.config import DEFAULT_SETTINGS, Settings
 from fieldmeter.functions.statistics import total
-from fieldmeter.functions.times import day_of
+from fieldmeter.functions.times import day_of, time_literal
 from fieldmeter.operators.cleaning import drop_missing, nan_as_null
 from fieldmeter.operators.copies import COPIES, collapse_copies
 from fieldmeter.operators.enrichment import SERIES_DAY, calibrate
@@ -56,7 +56,7 @@ class TimestampLoader:
 
     def run(self, source: DataFrame, load_date: date) -> int:
         """Append the rows of ``source`` that are newer than the mark, and return how many there were."""
-        time, mark = F.col("timestamp"), F.lit(self.mark()).cast("timestamp_ntz")
+        time, mark = F.col("timestamp"), time_literal(self.mark())
         newer = nan_as_null(source).where(time.isNotNull() & (mark.isNull() | (time > mark)))
         next_mark = F.coalesce(F.max(time), mark).cast("string")
         batch_id = self.table.commits.last_id() + 1
@@ -151,7 +151,8 @@ class CurrentReadings:
         offers, seen = stage_measured(offers.agg(F.max(version).alias("_offered")), days=touched_days())
         held = self.table.read(seen["days"], offers.select(*self.KEY)).select(*self.KEY, version.alias("_held"))
         wins = F.isnull("_held") | (F.col("_offered") > F.col("_held"))
-        self.table.upsert(batch_id, offers.join(held, list(self.KEY), "left").where(wins).select(*self.KEY, "_offered.*"))
+        winners = offers.join(held, list(self.KEY), "left").where(wins)
+        self.table.upsert(batch_id, winners.select(*self.KEY, "_offered.*"))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("date")

@@ -100,7 +100,8 @@ INGEST_CSV_EXPORTS_SQL = rf"""
         SELECT file_name, line_text, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS raw
         FROM csv_lines
     ), unquoted AS (
-        SELECT file_name, [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '') FOR field IN raw] AS f
+        SELECT file_name,
+               [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '') FOR field IN raw] AS f
         FROM split WHERE len(raw) = 5 AND array_to_string(raw, ',') = line_text
     )
     SELECT file_name, f[1] AS sensor_id, try_cast(left(f[2], 26) AS TIMESTAMP) AS timestamp, f[3] AS reading_type,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmeter.models import calibration, forecasting, selection, sensor_error
+from fieldmeter.models import batteries, calibration, forecasting, selection, sensor_error
 from fieldmeter.models.checks import CHECK_ORDER, ERROR, score_calibration
 from fieldmeter.models.folds import hold_out_latest
 from fieldmeter.queries import sql_fragments as sql
@@ -94,6 +94,44 @@ FIT_SENSOR_CALIBRATION_SQL = f"""
     FROM {_CHECKS_SQL} WHERE sensor_id IS NOT NULL AND reading_type IS NOT NULL GROUP BY sensor_id, reading_type"""
 
 
+def apply_sensor_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrate and flag the archive with each sensor's own learned line, or the default where it has none."""
+    lines = fit_sensor_calibration(spark, data_dir)
+    return calibration.apply_sensor_calibration(read_table(spark, data_dir, "readings"), lines)
+
+
+APPLY_SENSOR_CALIBRATION_SQL = f"""
+    SELECT {sql.FIVE}, coalesce(value * multiplier + offset_value, {sql.CALIBRATED}) AS calibrated_value,
+           calibrated_value IS NULL OR {sql.IS_FLAGGED} AS anomalous_reading
+    FROM {sql.READINGS}
+    LEFT JOIN (SELECT * FROM ({FIT_SENSOR_CALIBRATION_SQL}) WHERE n_checks >= 10) USING (sensor_id, reading_type)"""
+
+
+def battery_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how fast each sensor's battery drains and in how many days it will be empty."""
+    return batteries.battery_outlook(read_table(spark, data_dir, "readings"))
+
+
+BATTERY_OUTLOOK_SQL = """
+    WITH hours AS (
+        SELECT sensor_id, date_trunc('hour', timestamp) AS hour, avg(battery_level) AS level,
+               level - lag(level) OVER (PARTITION BY sensor_id ORDER BY hour) AS rise
+        FROM readings
+        WHERE sensor_id IS NOT NULL AND timestamp IS NOT NULL AND battery_level > 0 AND battery_level < 100
+          AND NOT isnan(battery_level)
+        GROUP BY sensor_id, hour
+    )
+    SELECT sensor_id, changed_at, max(hour) AS last_hour, arg_max(level, hour) AS battery_level,
+           CASE WHEN count(day) > 1 THEN -regr_slope(level, day) END AS drain_per_day,
+           CASE WHEN drain_per_day > 1e-6 THEN battery_level / drain_per_day END AS days_left
+    FROM (
+        SELECT *, max(hour) FILTER (rise > 10) OVER (PARTITION BY sensor_id) AS changed_at,
+               CASE WHEN changed_at IS NULL OR hour > changed_at THEN epoch(hour - min(hour) OVER ()) / 86400 END AS day
+        FROM hours
+    )
+    GROUP BY sensor_id, changed_at"""
+
+
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune a linear model, a tree and a forest on the temperature error, and score them on the latest checks."""
     checks = read_table(spark, data_dir, "spot_checks").where(F.col("reading_type") == "temperature")
@@ -128,8 +166,9 @@ CROSS_VALIDATE_ERROR_MODELS_SQL = f"""
 def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train sensor-error models on spot checks, save and reload them, and write the corrected archive."""
     folder = scratch_folder(spark, "models")
-    models = write_parquet(sensor_error.fit_error_models(read_table(spark, data_dir, "spot_checks")), f"{folder}/models")
-    corrected = sensor_error.correct_readings(read_table(spark, data_dir, "readings"), models)
+    fitted = sensor_error.fit_error_models(read_table(spark, data_dir, "spot_checks"))
+    reloaded = write_parquet(fitted, f"{folder}/models")
+    corrected = sensor_error.correct_readings(read_table(spark, data_dir, "readings"), reloaded)
     return write_parquet(corrected, f"{folder}/corrected")
 
 

@@ -63,13 +63,15 @@ DECIMAL_TEXT = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
 def usable(source: str = "readings") -> str:
     """The distinct, complete readings of a source with their calibrated value."""
-    return f"(SELECT *, {CALIBRATED} AS calibrated_value FROM (SELECT DISTINCT {FIVE} FROM {source} WHERE {IS_COMPLETE}))"
+    distinct = f"SELECT DISTINCT {FIVE} FROM {source} WHERE {IS_COMPLETE}"
+    return f"(SELECT *, {CALIBRATED} AS calibrated_value FROM ({distinct}))"
 
 
 def z_score(partition: str = "") -> str:
     """The z-score of ``value`` within a window partition; null if its values are all equal."""
     over = f"OVER ({partition})"
-    return f"CASE WHEN min(value) {over} < max(value) {over} THEN (value - avg(value) {over}) / stddev(value) {over} END"
+    varies = f"min(value) {over} < max(value) {over}"
+    return f"CASE WHEN {varies} THEN (value - avg(value) {over}) / stddev(value) {over} END"
 
 
 def inliers(source: str = "readings") -> str:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldmeter.operators import enrichment, outliers, scaling, timestamps
 from fieldmeter.operators.cleaning import nan_as_null, usable_readings
+from fieldmeter.operators.preparation import prepare_readings
 from fieldmeter.plans.transformation import audit_cleaning, filter_outliers, transform
 from fieldmeter.queries import sql_fragments as sql
 from fieldmeter.queries.tables import read_table
@@ -22,6 +23,19 @@ def transform_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 TRANSFORM_READINGS_SQL = f"SELECT * FROM {sql.processed()}"
 
 
+def transform_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the hand-entered records like the archive: their times are text and their extra columns stay."""
+    return transform(read_table(spark, data_dir, "submissions")).rows
+
+
+def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive without copies, incomplete rows and pooled outliers, before anything is derived from it."""
+    return prepare_readings(read_table(spark, data_dir, "readings")).rows
+
+
+CLEAN_READINGS_SQL = f"SELECT {sql.FIVE}, timestamp::DATE AS date FROM {sql.inliers()}"
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each cleaning stage receives, keeps and drops, for the archive and for hand-entered records."""
     sources = {name: read_table(spark, data_dir, name) for name in ("readings", "submissions")}

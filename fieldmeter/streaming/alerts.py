@@ -2,14 +2,14 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fieldmeter.config import Z_THRESHOLD
+from fieldmeter.config import DEFAULT_SETTINGS, Settings
 from fieldmeter.functions.columns import named
 from fieldmeter.functions.numbers import is_finite
-from fieldmeter.functions.times import duration, hour_number
+from fieldmeter.functions.times import duration, hour_number, time_literal
 from fieldmeter.operators.cleaning import usable_readings
 from fieldmeter.operators.joins import join_null_safe
 from fieldmeter.operators.outliers import baseline, is_outlier, z_score
@@ -32,10 +32,6 @@ class OutlierAlerts(StreamJob):
         "z_score": "double",
     }
 
-    def __init__(self, spark: SparkSession, path: str, threshold: float = Z_THRESHOLD) -> None:
-        super().__init__(spark, path)
-        self.threshold = threshold
-
     def save_baselines(self, history: DataFrame) -> None:
         """Fix each series' mean and deviation. Call it before the stream first starts."""
         baselines = usable_readings(history).groupBy(*SERIES).agg(*named(baseline(F.col("value"))))
@@ -47,7 +43,7 @@ class OutlierAlerts(StreamJob):
             arrivals.where(F.isnotnull("timestamp") & is_finite(value))
             .join(read_parquet(self.spark, f"{self.path}/baselines"), list(SERIES))
             .withColumn("z_score", z_score(value, F.col("baseline_mean"), F.col("baseline_std")))
-            .where(is_outlier(F.col("z_score"), self.threshold))
+            .where(is_outlier(F.col("z_score"), self.settings.z_threshold))
             .select(*self.ALERT_COLUMNS)
         )
         return {"alerts": alerts.writeStream.format("parquet").option("path", f"{self.path}/alerts")}
@@ -67,8 +63,8 @@ class GapAlerts(StreamJob):
 
     LONGEST_PAUSE = timedelta(hours=1)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULT_SETTINGS) -> None:
+        super().__init__(spark, path, settings)
         schema = "sensor_id string, active_from timestamp_ntz, silent_from timestamp_ntz, silent_until timestamp_ntz"
         self.spells = KeyedTable(spark, f"{path}/spells", schema, ["sensor_id", "silent_from"])
 
@@ -119,47 +115,41 @@ class OverdueSensors(StreamJob):
     As long as files are processed in order of arrival, the alerts do not depend on the batches.
     """
 
+    NEEDS_ARRIVAL_TIMES = True
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
+        settings: Settings = DEFAULT_SETTINGS,
         max_age: timedelta = timedelta(hours=6),
         max_wait: timedelta = timedelta(hours=28),
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, settings)
         self.max_age = max_age
         self.max_wait = max_wait
         contact = "sensor_id string, last_seen timestamp_ntz, overdue_at timestamp_ntz"
+        alert = f"{contact}, cleared_at timestamp_ntz"
         self.contacts = KeyedTable(spark, f"{path}/contacts", contact, ["sensor_id"])
-        self.alerts = KeyedTable(spark, f"{path}/alerts", f"{contact}, cleared_at timestamp_ntz", ["sensor_id", "last_seen"])
+        self.alerts = KeyedTable(spark, f"{path}/alerts", alert, ["sensor_id", "last_seen"])
 
     def sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         return {"alerts": arrivals.select("sensor_id", "timestamp", "arrived_at").writeStream.foreachBatch(self.apply)}
 
     @scratch_scope()
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        time, arrival, last_seen = F.col("timestamp"), F.col("arrived_at"), F.col("last_seen")
-        earlier_clock = _time(self.contacts.commits.last().get("clock"))
+        time, arrival = F.col("timestamp"), F.col("arrived_at")
+        earlier_clock = time_literal(self.contacts.commits.last().get("clock"))
         offers = rows.groupBy("sensor_id", arrival).agg(F.max(F.when(time <= arrival, time)).alias("last_seen"))
         offers, seen = stage_measured(offers, clock=F.greatest(F.max(arrival), earlier_clock).cast("string"))
-        is_stale = arrival - last_seen > duration(self.max_age)
-        offers = offers.dropna().withColumn("overdue_at", F.when(is_stale, arrival).otherwise(arrival + duration(self.max_wait)))
-
-        # A sensor has a row per delivery here. Its stored contact has no arrival, and so sorts first.
-        by_arrival = Window.partitionBy("sensor_id").orderBy(arrival)
-        seen_before = F.max(last_seen).over(by_arrival.rowsBetween(Window.unboundedPreceding, -1))
-        contacts = (
-            offers.unionByName(self.contacts.read(), allowMissingColumns=True)
-            .withColumn("_is_news", F.coalesce(last_seen > seen_before, F.lit(True)))
-            .where("_is_news")
-            .withColumn("cleared_at", F.lead(arrival).over(by_arrival))
-        )
+        contacts, clock = self._contacts(offers.dropna()), time_literal(seen["clock"])
 
+        # An alert that an earlier batch raised is written again only to clear it.
         overdue_at, is_latest = F.col("overdue_at"), F.isnull("cleared_at")
-        was_overdue = F.coalesce(overdue_at < F.col("cleared_at"), overdue_at <= _time(seen["clock"]))
         was_raised = arrival.isNull() & (overdue_at <= earlier_clock)
-        self.alerts.upsert(batch_id, contacts.where(F.when(was_raised, ~is_latest).otherwise(was_overdue)))
-        self.contacts.upsert(batch_id, contacts.where(is_latest & arrival.isNotNull()), clock=F.lit(seen["clock"]).cast("string"))
+        became_overdue = F.when(is_latest, overdue_at <= clock).otherwise(overdue_at < F.col("cleared_at"))
+        self.alerts.upsert(batch_id, contacts.where(F.when(was_raised, ~is_latest).otherwise(became_overdue)))
+        self.contacts.upsert(batch_id, contacts.where(is_latest & arrival.isNotNull()), clock=clock.cast("string"))
 
     def read(self) -> DataFrame:
         """Every alert so far, with the sensor's last reading before it. Open ones have no ``cleared_at``."""
@@ -167,8 +157,21 @@ class OverdueSensors(StreamJob):
 
     def overdue_at(self, now: datetime) -> DataFrame:
         """The sensors overdue at a UTC time. Poll it to notice silence when no file arrives at all."""
-        return self.contacts.read().where(F.col("overdue_at") <= _time(now.isoformat()))
+        return self.contacts.read().where(F.col("overdue_at") <= time_literal(now.isoformat()))
 
+    def _contacts(self, offers: DataFrame) -> DataFrame:
+        """Each sensor's stored contact and those among ``offers``, each ``cleared_at`` the next one's arrival."""
+        arrival, last_seen = F.col("arrived_at"), F.col("last_seen")
+        is_stale = arrival - last_seen > duration(self.max_age)
+        overdue_at = F.when(is_stale, arrival).otherwise(arrival + duration(self.max_wait))
 
-def _time(text: str | None) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
+        # A sensor has a row per delivery here. Its stored contact has no arrival, and so sorts first.
+        by_arrival = Window.partitionBy("sensor_id").orderBy(arrival)
+        seen_before = F.max(last_seen).over(by_arrival.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            offers.withColumn("overdue_at", overdue_at)
+            .unionByName(self.contacts.read(), allowMissingColumns=True)
+            .withColumn("_is_news", F.coalesce(last_seen > seen_before, F.lit(True)))
+            .where("_is_news")
+            .withColumn("cleared_at", F.lead(arrival).over(by_arrival))
+        )

@@ -42,8 +42,7 @@ class WeeklyWindows(StreamJob):
     DAYS = 7
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULT_SETTINGS) -> None:
-        super().__init__(spark, path)
-        self.settings = settings
+        super().__init__(spark, path, settings)
         self.seen = DistinctReadings(spark, f"{path}/readings")
         schema = f"{SERIES_DDL}, date date, n_readings bigint, total double, weekly_avg double"
         self.windows = KeyedTable(spark, f"{path}/windows", schema, SERIES_DAY)
@@ -84,8 +83,7 @@ class RollingMeans(StreamJob):
     LOOKBACK = ROLLING_ROWS - 1
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULT_SETTINGS) -> None:
-        super().__init__(spark, path)
-        self.settings = settings
+        super().__init__(spark, path, settings)
         self.seen = DistinctReadings(spark, f"{path}/readings")
         self.day_counts = BatchTable(spark, f"{path}/day_counts", f"{SERIES_DDL}, day date, n_readings bigint")
         schema = f"{READING_DDL}, rolling_7 double, date date"

@@ -22,8 +22,8 @@ from fieldmeter.streaming.job import StreamJob, upsert_changes
 class QualityLog(StreamJob):
     """Runs the ingestion and range checks on every arriving file and logs its counts. It rejects nothing."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULT_SETTINGS) -> None:
+        super().__init__(spark, path, settings)
         self.counters = ingestion_counters() | value_counters()
         counts = ", ".join(f"{name} bigint" for name in self.counters)
         self.log = BatchTable(spark, f"{path}/log", f"file_name string, {counts}")
@@ -48,8 +48,16 @@ class HourlyStatistics(StreamJob):
     state grows only by a row per type and hour.
     """
 
-    def __init__(self, spark: SparkSession, path: str, cutoff: timedelta = timedelta(hours=48)) -> None:
-        super().__init__(spark, path)
+    NEEDS_ARRIVAL_TIMES = True
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        settings: Settings = DEFAULT_SETTINGS,
+        cutoff: timedelta = timedelta(hours=48),
+    ) -> None:
+        super().__init__(spark, path, settings)
         self.cutoff = cutoff
         schema = (
             "reading_type string, hour_start timestamp_ntz, n_readings bigint, n_late bigint, "
@@ -78,15 +86,15 @@ class HourlyStatistics(StreamJob):
         return self.hours.read()
 
     def late_rows(self) -> DataFrame:
-        return read_parquet(self.spark, f"{self.path}/late", f"file_name string, {READING_DDL}, arrived_at timestamp_ntz")
+        schema = f"file_name string, {READING_DDL}, arrived_at timestamp_ntz"
+        return read_parquet(self.spark, f"{self.path}/late", schema)
 
 
 class LatestReadings(StreamJob):
     """Each series' newest complete reading. The state is one row per series, and late rows cannot displace it."""
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULT_SETTINGS) -> None:
-        super().__init__(spark, path)
-        self.settings = settings
+        super().__init__(spark, path, settings)
         self.latest = KeyedTable(spark, f"{path}/latest", f"{READING_DDL}, calibrated_value double", SERIES)
 
     def sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
