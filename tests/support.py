@@ -1,9 +1,11 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 import random
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -22,6 +24,10 @@ NAN = math.nan
 START = datetime(2025, 3, 1)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed at a chosen point."""
+
+
 def at(days: float = 0, **smaller_units: float) -> datetime:
     return START + timedelta(days, **smaller_units)
 
@@ -71,6 +77,12 @@ def cells(rows: DataFrame, name: str, order: str = "timestamp") -> list:
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row[order])]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(statement: str, data_dir: str | Path | None = None, **tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder and over the given ones."""
     with duckdb.connect() as connection:
