@@ -7,6 +7,7 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,8 +85,8 @@ def load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files of a store."""
-    Store(spark, args.store).compact()
+    """Merge the small files of a store, or of some of its days."""
+    Store(spark, args.store).compact(args.days)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,7 +136,7 @@ def build_parser() -> argparse.ArgumentParser:
         command(run, "input", "output")
     command(validate, "input", "report").add_argument("--store", metavar="PATH")
     command(load_uploads, "input", "output").add_argument("--align", action="store_true", help="load drifted files too")
-    command(compact, "store")
+    command(compact, "store").add_argument("--days", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
 
     streaming = command(stream, "input", "output")
     streaming.add_argument("job", choices=STREAMS)

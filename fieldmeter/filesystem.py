@@ -35,11 +35,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    filesystem, location = resolve(spark, path)
-    filesystem.mkdirs(location)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries, without those that Spark's readers treat as hidden."""
     filesystem, location = resolve(spark, folder)
@@ -47,6 +42,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def check_replaceable(spark: SparkSession, path: str, prefix: str) -> None:
+    """Refuse a path that holds anything but entries named with ``prefix``, so that a wrong path costs no data."""
+    foreign = [name for name in list_names(spark, path) if not name.startswith(prefix)] if exists(spark, path) else []
+    if foreign:
+        raise FileExistsError(f"will not replace {path}: {foreign[0]!r} is not part of an earlier output")
+
+
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The greatest name in ``folder`` that matches the glob ``pattern``, if there is one."""
     filesystem, location = resolve(spark, f"{escape_glob(folder)}/{pattern}")

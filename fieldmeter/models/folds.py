@@ -23,7 +23,7 @@ def _fold(n_rows: Column, n_folds: int) -> Column:
 
 
 def with_folds(
-    examples: DataFrame, order: Sequence[str], within: Sequence[str] = (), n_folds: int = N_FOLDS
+    examples: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), n_folds: int = N_FOLDS
 ) -> DataFrame:
     """Add ``position``, ``n_examples`` and a ``fold`` from 0, which cuts each group into consecutive parts."""
     numbered = number_rows(examples, order, within)

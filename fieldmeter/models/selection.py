@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmeter.config import SEED
+from fieldmeter.functions.columns import row_hash
 from fieldmeter.functions.statistics import r2
-from fieldmeter.models.folds import N_FOLDS
+from fieldmeter.models.folds import N_FOLDS, with_folds
 from fieldmeter.workspace import small_table
 
 REPORT_SCHEMA = (
@@ -81,10 +82,13 @@ def evaluate_models(
 ) -> DataFrame:
     """One row per candidate with its best setting and its R2 on the training and on the test rows.
 
-    ``train`` needs the ``fold`` and ``position`` that ``with_folds`` or ``hold_out_latest`` add.
-    The test rows take no part in any fit. The candidates are tuned side by side.
+    Training rows are dealt into random folds unless they come from ``with_folds`` or
+    ``hold_out_latest``. The test rows take no part in any fit. The candidates are tuned side by side.
     """
     spark = train.sparkSession
+    if "fold" not in train.columns:
+        content = [F.col(name) for name in (*features, label)]
+        train = with_folds(train, [row_hash(content, SEED), *content], n_folds=n_folds)
     n_train, n_test = train.count(), test.count()
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
 

@@ -12,7 +12,7 @@ from fieldmeter.functions.times import MICROS_PER_DAY, epoch_micros
 from fieldmeter.operators.blocks import BLOCK, Blocks
 from fieldmeter.operators.joins import join_null_safe
 from fieldmeter.schema import SERIES, SERIES_ORDER
-from fieldmeter.workspace import settle
+from fieldmeter.workspace import settle, stage
 
 SERIES_DAY = (*SERIES, "date")
 
@@ -66,7 +66,7 @@ def add_daily_average(calibrated: DataFrame) -> DataFrame:
 
     An aggregate and a join, because adaptive execution can split a hot day in a join but not in a window.
     """
-    means = settle(calibrated.groupBy(*SERIES_DAY).agg(F.avg("calibrated_value").alias("_day_mean")))
+    means = stage(calibrated.groupBy(*SERIES_DAY).agg(F.avg("calibrated_value").alias("_day_mean")))
     return join_null_safe(calibrated, means, SERIES_DAY).withColumn("daily_avg", F.col("_day_mean")).drop("_day_mean")
 
 

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldmeter.filesystem import escape_glob
 from fieldmeter.operators.cleaning import nan_as_null
 from fieldmeter.operators.joins import join_null_safe
 from fieldmeter.schema import MEASURES, SERIES, SERIES_ORDER
-from fieldmeter.workspace import scratch_folder, settle
+from fieldmeter.workspace import settle, stage
 
 
 def _nulls_last(*names: str) -> list[Column]:
@@ -22,34 +21,31 @@ def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return tagged.repartitionByRange(*order, "_source").drop("_source").sortWithinPartitions(*order)
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), path: str | None = None
-) -> DataFrame:
-    """Add ``position``, which counts from 1 in ``order`` within each group of ``within``.
+def sort_series(readings: DataFrame) -> DataFrame:
+    """Readings by sensor, type, time, value and battery level, with nulls and NaN last in each."""
+    return sort_rows(nan_as_null(readings), _nulls_last(*SERIES, *SERIES_ORDER))
 
-    The rows are sorted into Parquet files at ``path`` (a scratch folder by default) which, taken
-    in name order, hold the total order. A row's position is then its index in its file plus the
-    rows of its group in earlier files, so one shuffle is enough.
+
+def with_positions(files: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``position``, counting from 1 in each group of ``within``, to a scan of written ``sort_rows`` output.
+
+    A row's position is its index in its file plus the rows of its group in earlier files, so the
+    rows need no second shuffle.
     """
-    spark = rows.sparkSession
-    path = path or f"{scratch_folder(spark, 'sorted')}/rows"
-    sort_rows(rows, [*within, *order]).write.mode("overwrite").parquet(path, compression="snappy")
-    stored = spark.read.schema(rows.schema).parquet(escape_glob(path))
-    stored = stored.withColumns({"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")})
-
-    # Part numbers outgrow their zero padding after 100,000 files, hence the length.
-    files = Window.partitionBy(*within).orderBy(F.length("_file"), "_file")
-    pieces = stored.groupBy(*within, "_file").agg(F.count("*").alias("_n"), F.min("_index").alias("_first"))
-    shift = F.sum("_n").over(files) - F.col("_n") - F.col("_first") + 1
+    located = files.withColumns({"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")})
+    pieces = located.groupBy(*within, "_file").agg(F.count("*").alias("_n"), F.min("_index").alias("_first"))
+
+    # A group has one row per file here. Part numbers outgrow their padding after 100,000 files, hence the length.
+    by_file = Window.partitionBy(*within).orderBy(F.length("_file"), "_file")
+    shift = F.sum("_n").over(by_file) - F.col("_n") - F.col("_first") + 1
     shifts = settle(pieces.select(*within, "_file", shift.alias("_shift")))
-    numbered = join_null_safe(stored, shifts, [*within, "_file"])
-    return numbered.select(*rows.columns, (F.col("_index") + F.col("_shift")).alias("position"))
+    numbered = join_null_safe(located, shifts, [*within, "_file"])
+    return numbered.withColumn("position", F.col("_index") + F.col("_shift")).drop("_file", "_index", "_shift")
 
 
-def export_sorted_series(readings: DataFrame, path: str) -> DataFrame:
-    """Write all readings to ``path`` ordered by sensor, type and time, and return them numbered."""
-    numbered = number_rows(nan_as_null(readings), _nulls_last(*SERIES, *SERIES_ORDER), path=path)
-    return numbered.select("position", *readings.columns)
+def number_rows(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+    """Add ``position``, which counts from 1 in ``order`` within each group of ``within``, however large."""
+    return with_positions(stage(sort_rows(rows, [*within, *order])), within)
 
 
 def series_by_type(readings: DataFrame) -> DataFrame:

@@ -32,12 +32,15 @@ def _unquote(text: Column) -> Column:
 def with_file_name(scan: DataFrame, folder: str) -> DataFrame:
     """Put ``file_name``, the entry of ``folder`` that a row came from, before the columns of a file scan."""
     system, location = filesystem.resolve(scan.sparkSession, folder)
+    if system.isFile(location):
+        location = system.makeQualified(location).getParent()
     root = system.makeQualified(location).toUri().getRawPath().rstrip("/") + "/"
     path = F.col("_metadata.file_path")
     below_root = F.substr(path, F.instr(path, root) + F.length(F.lit(root)))
     entry = F.col("_entry")
     unescaped = _unquote(F.substr(entry, F.lit(len(_FOLDER_PREFIX) + 1)))
-    name = F.when(entry.startswith(_FOLDER_PREFIX), unescaped).otherwise(entry)
+    is_unnamed = entry == filesystem.partition_name("file_name", "")
+    name = F.when(is_unnamed, "").when(entry.startswith(_FOLDER_PREFIX), unescaped).otherwise(entry)
     return (
         scan.withColumn("_entry", F.substring_index(below_root, "/", 1))
         .withColumn("_entry", _unquote(entry))

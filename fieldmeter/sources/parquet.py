@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldmeter.filesystem import escape_glob
+from fieldmeter.filesystem import check_replaceable, escape_glob
 from fieldmeter.functions.numbers import floor_div
 from fieldmeter.functions.times import from_epoch_micros
 from fieldmeter.session import session_options
@@ -40,6 +40,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Snappy Parquet table at ``path`` and return it as it reads back."""
+    check_replaceable(rows.sparkSession, path, "part-")
     rows.write.mode("overwrite").parquet(path, compression="snappy")
     return read_parquet(rows.sparkSession, path, rows.schema)
 
@@ -51,6 +52,8 @@ def write_folders(
 
     ``replace_written`` replaces only the folders that receive rows.
     """
+    if mode == "replace_all":
+        check_replaceable(rows.sparkSession, path, f"{folders[0]}=" if folders else "part-")
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if mode == "replace_written" else "static")
 
     # Creating a file costs more than a few rows do, so even a small write should use every core.

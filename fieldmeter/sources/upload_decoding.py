@@ -93,9 +93,6 @@ def _open_file(name: str, content: pa.Buffer, footer_only: bool) -> tuple[dict,
         table.validate(full=True)
         if table.num_rows != file.metadata.num_rows:
             raise ValueError(f"the footer promises {file.metadata.num_rows} rows but {table.num_rows} were read")
-    except MemoryError:
-        # A shortage of memory says nothing about the file, so the task should fail and be retried.
-        raise
     except (pa.ArrowException, OSError, ValueError) as error:
         return facts | {"error": str(error)}, None
 

@@ -14,7 +14,6 @@ from fieldmeter.filesystem import escape_glob
 from fieldmeter.functions.numbers import nan_to_null, parse_decimal
 from fieldmeter.functions.times import parse_time
 from fieldmeter.schema import MEASURES, READING_COLUMNS
-from fieldmeter.session import task_count
 from fieldmeter.sources import upload_decoding
 from fieldmeter.workspace import small_table, stage
 
@@ -54,10 +53,12 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _decode(files: DataFrame, footer_only: bool) -> DataFrame:
-    # Opening a file costs far more than its few bytes suggest, so files are spread by count.
-    spread = files.select("file_name", "content").repartition(task_count(files.sparkSession), "file_name")
+    files, cores = files.select("file_name", "content"), files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        # Opening a file costs far more than its few bytes suggest, so even a small table should use every core.
+        files = files.repartition(cores, "file_name")
     schema = from_arrow_schema(upload_decoding.DECODED_SCHEMA, prefer_timestamp_ntz=True)
-    return spread.mapInArrow(partial(upload_decoding.decode_files, footer_only=footer_only), schema)
+    return files.mapInArrow(partial(upload_decoding.decode_files, footer_only=footer_only), schema)
 
 
 def open_uploads(files: DataFrame) -> Uploads:

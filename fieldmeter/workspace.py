@@ -23,7 +23,7 @@ from fieldmeter.functions.columns import named
 
 MAX_LOCAL_ROWS = 10_000
 
-_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[tuple[Any, Any]] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +46,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     system.deleteOnExit(location)
     made_in_scope = _scope.get()
     if made_in_scope is not None:
-        made_in_scope.append(path)
+        made_in_scope.append((system, location))
     return path
 
 
@@ -57,14 +57,13 @@ def scratch_scope() -> Iterator[None]:
     Jobs that write their own outputs run in a scope, so that a long-lived application does not
     pile up intermediate results. DataFrames built inside the block must not be used after it.
     """
-    made_in_scope: list[str] = []
+    made_in_scope = []
     token = _scope.set(made_in_scope)
     try:
         yield
     finally:
         _scope.reset(token)
-        for path in made_in_scope:
-            system, location = filesystem.resolve(SparkSession.active(), path)
+        for system, location in made_in_scope:
             system.delete(location, True)
             system.cancelDeleteOnExit(location)
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fieldmeter.operators import copies
 from fieldmeter.operators.blocks import BLOCK, Blocks
-from fieldmeter.operators.ordering import number_rows
+from fieldmeter.operators.ordering import sort_rows, with_positions
 from fieldmeter.session import session_options
+from fieldmeter.sources.parquet import write_parquet
 from fieldmeter.workspace import small_table
 from tests.support import multiset
 
@@ -64,7 +65,7 @@ def test_positions_run_across_files_and_copies_are_spread(spark, rows, tmp_path)
     random.Random(2).shuffle(repeated)
     table = small_table(spark, repeated, "name string, place bigint").repartition(8)
     with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = number_rows(table, ["place"], ["name"], str(tmp_path / "sorted"))
+        numbered = with_positions(write_parquet(sort_rows(table, ["name", "place"]), str(tmp_path)), ["name"])
 
     expected = []
     for name in {row[0] for row in repeated}:
@@ -72,7 +73,7 @@ def test_positions_run_across_files_and_copies_are_spread(spark, rows, tmp_path)
         expected += [(name, place, position) for position, place in enumerate(places, start=1)]
     assert multiset(numbered) == multiset(expected)
 
-    files = [pq.read_table(path).to_pylist() for path in sorted((tmp_path / "sorted").glob("part-*"))]
+    files = [pq.read_table(path).to_pylist() for path in sorted(tmp_path.glob("part-*"))]
     in_name_order = [(row["name"] or "", row["place"]) for file in files for row in file]
     assert in_name_order == sorted(in_name_order)
     assert max(map(len, files)) < 2000

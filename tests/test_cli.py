@@ -34,7 +34,9 @@ def test_validating_appends_to_the_store(spark, tmp_path):
     readings, store = write_file(tmp_path / "readings.parquet", series_of([1.0, None])), tmp_path / "store"
     for _ in range(2):
         run("validate", "--input", readings, "--report", tmp_path / "report.csv", "--store", store)
-    run("compact", "--store", store)
+    run("compact", "--store", store, "--days", "2025-03-02")
+    assert len(list(store.rglob("part-*"))) == 2
+    run("compact", "--store", store, "--days", "2025-03-01")
     assert Store(spark, str(store)).read().count() == 4
     assert len(list(store.rglob("part-*"))) == 1
 

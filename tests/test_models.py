@@ -65,8 +65,9 @@ def test_the_search_picks_the_setting_that_fits(spark):
     train = with_folds(line(0, 29), ["x"])
     assert cells(train, "fold", order="x") == [0] * 10 + [1] * 10 + [2] * 9
     candidates = {"line": selection.Candidate(LinearRegression(), {"regParam": [1.0, 0.0]})}
-    report = selection.evaluate_models(train, line(29, 35), candidates, ["x"], "y").first()
-    assert tuple(report) == ("line", "regParam=0.0", 29, 6, approx(1), approx(1))
+    for examples in (train, line(0, 29)):
+        report = selection.evaluate_models(examples, line(29, 35), candidates, ["x"], "y").first()
+        assert tuple(report) == ("line", "regParam=0.0", 29, 6, approx(1), approx(1))
 
 
 def test_the_temperature_models_agree_with_numpy_and_between_runs(spark, larger_data_dir):
