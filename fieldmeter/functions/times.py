@@ -110,11 +110,6 @@ def day_of(utc: Column, zone: str = UTC) -> Column:
     return F.date_from_unix_date(F.floor(_clock_seconds(utc, zone) / SECONDS_PER_DAY).cast("int"))
 
 
-def first_hour_of(day: Column) -> Column:
-    """The ``hour_number`` of a day's midnight."""
-    return F.unix_date(day).cast("long") * HOURS_PER_DAY
-
-
 def hour_number(time: Column) -> Column:
     """Whole hours since 1970, which makes consecutive clock hours consecutive numbers."""
     return F.floor(_clock_seconds(time) / SECONDS_PER_HOUR)

@@ -38,9 +38,9 @@ def trim_until_stable(
     """
     fitted = F.struct(*named(fit))
     size = F.count("*") if weight is None else F.sum(weight)
-    survives = F.lit(True)
-    for index in range(max_passes):
-        survives &= ~F.coalesce(is_dropped(F.get("_fits", index)), F.lit(False))
+
+    # The fit after the last pass only describes what was kept.
+    survives = ~F.coalesce(F.exists(F.slice("_fits", 1, max_passes), is_dropped), F.lit(False))
 
     def survivors(groups: DataFrame, candidates: DataFrame) -> DataFrame:
         return join_null_safe(candidates, groups.select(key, "_fits"), [key], "inner").where(survives).drop("_fits")

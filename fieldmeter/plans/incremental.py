@@ -23,7 +23,7 @@ from fieldmeter.operators.joins import join_null_safe
 from fieldmeter.operators.rollups import daily_totals
 from fieldmeter.operators.timestamps import with_date
 from fieldmeter.schema import MEASURES, READING_COLUMNS, READING_DDL, SERIES, SERIES_DDL
-from fieldmeter.sources.batch_tables import BATCH, BatchTable, KeyedTable, touched_days
+from fieldmeter.sources.batch_tables import BATCH, BatchTable, KeyedTable, Lookup, touched_days
 from fieldmeter.workspace import scratch_scope, stage_measured
 
 
@@ -113,11 +113,8 @@ class DistinctReadings:
             self.table.append(batch_id, distinct, offered=total(COPIES), days=touched_days())
             return
         offered, seen = stage_measured(distinct, offered=total(COPIES), days=touched_days())
-
-        # Finding the known rows first lets a small batch be broadcast; the stored days are then only scanned.
-        stored = self.table.read(seen["days"]).select(*READING_COLUMNS)
-        known = join_null_safe(stored, offered.select(*READING_COLUMNS), READING_COLUMNS, "left_semi")
-        unseen = join_null_safe(offered, known, READING_COLUMNS, "left_anti")
+        stored = self.table.candidates(Lookup(offered.select(*READING_COLUMNS, "date"), seen["n_rows"], seen["days"]))
+        unseen = join_null_safe(offered, stored.select(*READING_COLUMNS), READING_COLUMNS, "left_anti")
         self.table.append(batch_id, unseen, offered=F.lit(seen["offered"]), days=touched_days())
 
 
@@ -149,7 +146,8 @@ class CurrentReadings:
         version = F.struct(*self.PRECEDENCE)
         offers = with_date(rows.where(~is_incomplete)).groupBy(*self.KEY)
         offers, seen = stage_measured(offers.agg(F.max(version).alias("_offered")), days=touched_days())
-        held = self.table.read(seen["days"], offers.select(*self.KEY)).select(*self.KEY, version.alias("_held"))
+        stored = self.table.candidates(Lookup(offers.select(*self.KEY), seen["n_rows"], seen["days"]))
+        held = stored.select(*self.KEY, version.alias("_held"))
         wins = F.isnull("_held") | (F.col("_offered") > F.col("_held"))
         winners = offers.join(held, list(self.KEY), "left").where(wins)
         self.table.upsert(batch_id, winners.select(*self.KEY, "_offered.*"))

@@ -7,6 +7,8 @@ same rows, and a table has one writer: which is what Structured Streaming guaran
 """
 
 from collections.abc import Collection, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +23,33 @@ from fieldmeter.workspace import measured, small_table
 BATCH = "batch"
 _WITHDRAWN = "withdrawn"
 
+# The most 8-byte key hashes that a lookup broadcasts.
+MAX_BROADCAST_KEYS = 5_000_000
+
+
+def _day_folder() -> Column:
+    return F.coalesce(F.col("date").cast("string"), F.lit(filesystem.NULL_PARTITION))
+
 
 def touched_days() -> Column:
     """An aggregate that lists the dates of some rows in the form in which ``read`` takes them."""
-    return F.collect_set(F.coalesce(F.col("date").cast("string"), F.lit(filesystem.NULL_PARTITION)))
+    return F.collect_set(_day_folder())
+
+
+class Lookup(NamedTuple):
+    """Staged ``keys`` to look for in a table, ``date`` among them, with their number and ``touched_days``."""
+
+    keys: DataFrame
+    n_keys: int
+    days: Collection[str]
+
+    def sparse_days(self) -> set[str]:
+        """The days with the fewest keys, as many of them as fit into one broadcast."""
+        if self.n_keys <= MAX_BROADCAST_KEYS:
+            return set(self.days)
+        counts = sorted((count, day) for day, count in self.keys.groupBy(_day_folder()).count().collect())
+        totals = accumulate(count for count, _ in counts)
+        return {day for (_, day), total in zip(counts, totals, strict=True) if total <= MAX_BROADCAST_KEYS}
 
 
 class BatchTable:
@@ -60,8 +85,12 @@ class BatchTable:
         self.commits.commit(batch_id, record)
         return record
 
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The committed rows. Only the folders of ``days`` are listed, if it is given."""
+        return self.read_batches(days).drop(BATCH)
+
     def read_batches(self, days: Collection[str] | None = None, first_batch: int = 0) -> DataFrame:
-        """Committed rows with their ``batch``. Only the folders of ``days`` are listed, if it is given."""
+        """Like ``read``, with each row's ``batch``, and without the batches before ``first_batch``."""
         last_batch = self.commits.last_id()
         names = filesystem.list_names(self.spark, self.path) if last_batch >= 0 else []
         if not self.is_dated:
@@ -74,8 +103,19 @@ class BatchTable:
         rows = reader.parquet(*(filesystem.escape_glob(f"{self.path}/{name}") for name in names))
         return rows.where(F.col(BATCH).between(first_batch, last_batch)).select(*self.columns, BATCH)
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        return self.read_batches(days).drop(BATCH)
+    def candidates(self, lookup: Lookup) -> DataFrame:
+        """Every stored row that has one of the lookup's keys, and some others, for an exact join to sort out.
+
+        A few late rows can touch weeks of history. Their days are scanned against a broadcast of
+        the keys' hashes, so that only the days for which there are many keys have to be shuffled.
+        """
+        sparse = lookup.sparse_days()
+        dense = set(lookup.days) - sparse
+        key_hash = F.xxhash64(*lookup.keys.columns)
+        sparse_keys = lookup.keys.where(~_day_folder().isin(list(dense))) if dense else lookup.keys
+        hashes = F.broadcast(sparse_keys.select(key_hash.alias("_hash")))
+        found = self.read_batches(sparse).join(hashes, key_hash == F.col("_hash"), "left_semi")
+        return found.unionByName(self.read_batches(dense)) if dense else found
 
 
 class KeyedTable:
@@ -111,14 +151,15 @@ class KeyedTable:
             changes, base = changes.unionByName(unchanged.withColumn(_WITHDRAWN, F.lit(False))), batch_id
         return self._versions.append(batch_id, changes, base_batch=F.lit(base), **aggregates)
 
-    def read(self, days: Collection[str] | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those of ``days`` whose key agrees with a row of ``matching``.
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all days or of the given ones."""
+        return self._current(self._versions.read_batches(days, self._base_batch()))
+
+    def candidates(self, lookup: Lookup) -> DataFrame:
+        """The current rows that have one of the lookup's keys, and some others. See ``BatchTable.candidates``."""
+        return self._current(self._versions.candidates(lookup))
 
-        ``matching`` holds some or all of the key columns.
-        """
-        versions = self._versions.read_batches(days, self._base_batch())
-        if matching is not None:
-            versions = join_null_safe(versions, matching, matching.columns, "left_semi")
+    def _current(self, versions: DataFrame) -> DataFrame:
         others = [name for name in self._versions.columns if name not in self.keys]
         newest = versions.groupBy(*self.keys).agg(*(F.max_by(name, BATCH).alias(name) for name in others))
         return newest.where(~F.col(_WITHDRAWN)).select(*self.columns)

@@ -1,6 +1,7 @@
 """Every query that has a SQL statement returns what the statement says."""
 
 import sys
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -53,9 +54,18 @@ NEED_STATISTICS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def fleet_runs(spark, data_dir, request) -> dict[str, Future]:
+    """The selected queries, run side by side in sessions of their own, because each one mostly waits."""
+    selected = [item for item in request.session.items if "fleet_runs" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(QUERIES[name], spark.newSession(), data_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_fleet_tables(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+def test_on_the_fleet_tables(fleet_runs, data_dir, name):
+    result = fleet_runs[name].result()
     plan = physical_plan(result)
     assert not any(node in plan for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython"))
     assert_same_rows(result, run_sql(STATEMENTS[name], data_dir))
