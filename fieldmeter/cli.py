@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldmeter import queries
 from fieldmeter.config import DEFAULT_SETTINGS, Settings
-from fieldmeter.plans import ingestion, processing, transformation, validation
+from fieldmeter.plans import backfills, exports, ingestion, learning, processing, transformation, validation
 from fieldmeter.schema import READING_SCHEMA, STAMPED_SCHEMA
 from fieldmeter.session import build_session
 from fieldmeter.sources.inbox import Inbox
@@ -84,6 +84,36 @@ def load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     ingestion.load_csv_exports(spark, args.input, args.output)
 
 
+def quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Route a Parquet table of readings to a valid table and a quarantine."""
+    ingestion.quarantine_invalid(read_parquet(spark, args.input), args.output)
+
+
+def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a new build of the processed table and its scaler, which becomes current once it is complete."""
+    processing.ProcessedBuilds(spark, args.output).rebuild(read_parquet(spark, args.input), args.settings)
+
+
+def rerun(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace whole days of a store of raw readings by the cleaned rows of a Parquet table."""
+    backfills.rerun_days(read_parquet(spark, args.input), Store(spark, args.store), args.days)
+
+
+def export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export a Parquet table of readings in one total order by sensor, type and time."""
+    exports.export_sorted_series(read_parquet(spark, args.input), args.output)
+
+
+def train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train sensor-error models on a Parquet table of spot checks and save them."""
+    learning.save_error_models(read_parquet(spark, args.checks), args.models)
+
+
+def correct(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correct a Parquet table of readings with saved sensor-error models."""
+    learning.correct_with_saved(read_parquet(spark, args.input), args.models, args.output)
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files of a store, or of some of its days."""
     Store(spark, args.store).compact(args.days)
@@ -91,8 +121,10 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on a folder of daily files, until it has caught up or for good."""
-    job = STREAMS[args.job](spark, args.output, args.settings)
-    if args.history and isinstance(job, alerts.OutlierAlerts):
+    job_type = STREAMS[args.job]
+    options = {"wall_clock": args.wall_clock} if job_type is alerts.OverdueSensors else {}
+    job = job_type(spark, args.output, args.settings, **options)
+    if args.history and job_type is alerts.OutlierAlerts:
         job.save_baselines(read_parquet(spark, args.history))
     schema = STAMPED_SCHEMA if job.NEEDS_ARRIVAL_TIMES else READING_SCHEMA
     inbox = Inbox(args.input, schema, args.nanosecond_times, args.files_per_batch)
@@ -126,23 +158,28 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for path in paths:
             subparser.add_argument(f"--{path}", required=True, metavar="PATH")
-        if run in (ingest, transform, process, stream):
+        if run in (ingest, transform, process, rebuild, stream):
             subparser.add_argument("--settings", type=_settings_file, default=DEFAULT_SETTINGS, metavar="JSON_FILE")
         if run in (process, stream):
             subparser.add_argument("--nanosecond-times", action="store_true", help="the files hold nanosecond times")
         return subparser
 
-    for run in (ingest, transform, process, load_csv):
+    for run in (ingest, transform, process, rebuild, quarantine, load_csv, export):
         command(run, "input", "output")
     command(validate, "input", "report").add_argument("--store", metavar="PATH")
     command(load_uploads, "input", "output").add_argument("--align", action="store_true", help="load drifted files too")
-    command(compact, "store").add_argument("--days", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    days = {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    command(rerun, "input", "store").add_argument("--days", required=True, **days)
+    command(compact, "store").add_argument("--days", **days)
+    command(train, "checks", "models")
+    command(correct, "input", "models", "output")
 
     streaming = command(stream, "input", "output")
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")
     streaming.add_argument("--files-per-batch", type=int, metavar="N")
     streaming.add_argument("--history", metavar="PATH", help="for outlier-alerts: readings to take new baselines from")
+    streaming.add_argument("--wall-clock", action="store_true", help="for overdue-sensors: judge by the present time")
 
     querying, by_name = command(query, "data-dir"), available_queries()
     querying.add_argument("name", choices=by_name, metavar="NAME")

@@ -15,7 +15,6 @@ from fieldmeter.operators.cleaning import nan_as_null
 from fieldmeter.operators.enrichment import calibrate_by_table, flag_anomalies
 from fieldmeter.operators.trimming import MAX_PASSES, trim_until_stable
 from fieldmeter.schema import SERIES
-from fieldmeter.workspace import settle
 
 LINE_COLUMNS = ("multiplier", "offset_value")
 
@@ -37,14 +36,9 @@ def fit_sensor_calibration(checks: DataFrame) -> DataFrame:
 
     Fewer than three different values are too few to trust a slope, and give only an offset.
     """
-    usable = usable_checks(checks).dropna(subset=list(SERIES))
-    value = F.col("value")
-
-    # A third value exists if one lies strictly between the extremes, which is cheaper than a distinct count.
-    extremes = settle(usable.groupBy(*SERIES).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi")))
-    has_third_value = F.bool_or((value > F.col("_lo")) & (value < F.col("_hi")))
-    line = _line(F.when(has_third_value, _error_slope()).otherwise(0.0))
-    return usable.join(extremes, list(SERIES)).groupBy(*SERIES).agg(F.count("*").alias("n_checks"), *named(line))
+    line = _line(F.when(F.count_distinct("value") >= 3, _error_slope()).otherwise(0.0))
+    by_series = usable_checks(checks).dropna(subset=list(SERIES)).groupBy(*SERIES)
+    return by_series.agg(F.count("*").alias("n_checks"), *named(line))
 
 
 def apply_sensor_calibration(

@@ -1 +1,6 @@
-"""Steps from DataFrames to DataFrames. They know nothing about where data is kept."""
+"""Steps from DataFrames to DataFrames. They know nothing about where data is kept.
+
+Unless an operator says otherwise, it expects the types of ``READING_SCHEMA``, which
+``conform.conform_readings`` produces from other tables. An operator that needs statistics of its
+input computes them when it is called; the rest of its work stays lazy.
+"""

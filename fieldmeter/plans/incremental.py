@@ -143,18 +143,20 @@ class CurrentReadings:
         is_incomplete = F.greatest(*(F.isnull(name) for name in (*SERIES, "timestamp", "value")))
         self.rejected.append(batch_id, rows.where(is_incomplete))
 
-        version = F.struct(*self.PRECEDENCE)
-        offers = with_date(rows.where(~is_incomplete)).groupBy(*self.KEY)
-        offers, seen = stage_measured(offers.agg(F.max(version).alias("_offered")), days=touched_days())
-        stored = self.table.candidates(Lookup(offers.select(*self.KEY), seen["n_rows"], seen["days"]))
-        held = stored.select(*self.KEY, version.alias("_held"))
-        wins = F.isnull("_held") | (F.col("_offered") > F.col("_held"))
-        winners = offers.join(held, list(self.KEY), "left").where(wins)
+        by_key = with_date(rows.where(~is_incomplete)).groupBy(*self.KEY)
+        offers = by_key.agg(F.max(F.struct(*self.PRECEDENCE)).alias("_offered"))
+        winners = self._better_than_stored(offers) if self.table.commits.last() else offers
         self.table.upsert(batch_id, winners.select(*self.KEY, "_offered.*"))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("date")
 
+    def _better_than_stored(self, offers: DataFrame) -> DataFrame:
+        offers, seen = stage_measured(offers, days=touched_days())
+        stored = self.table.candidates(Lookup(offers.select(*self.KEY), seen["n_rows"], seen["days"]))
+        held = stored.select(*self.KEY, F.struct(*self.PRECEDENCE).alias("_held"))
+        return offers.join(held, list(self.KEY), "left").where(F.isnull("_held") | (F.col("_offered") > F.col("_held")))
+
 
 def add_to_totals(table: KeyedTable, additions: DataFrame, days: Collection[str]) -> DataFrame:
     """``additions`` with the table's current ``n_readings`` and ``total`` of the same keys added on."""

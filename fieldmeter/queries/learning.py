@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldmeter.models import batteries, calibration, forecasting, selection, sensor_error
 from fieldmeter.models.checks import CHECK_ORDER, ERROR, score_calibration
 from fieldmeter.models.folds import hold_out_latest
+from fieldmeter.plans.learning import correct_with_saved, save_error_models, save_type_calibration
 from fieldmeter.queries import sql_fragments as sql
 from fieldmeter.queries.tables import read_table
 from fieldmeter.schema import MEASURES
@@ -53,10 +54,8 @@ R2_SCORE_SQL = f"""
 
 def fit_calibration_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive and save each type's calibration, refitting until outlying checks no longer distort it."""
-    lines = calibration.fit_calibration_trimmed(read_table(spark, data_dir, "spot_checks"))
     path = f"{scratch_folder(spark, 'calibration')}/calibration_params"
-    write_parquet(lines.select("reading_type", *calibration.LINE_COLUMNS), path)
-    return lines
+    return save_type_calibration(read_table(spark, data_dir, "spot_checks"), path)
 
 
 FIT_CALIBRATION_TRIMMED_SQL = f"""
@@ -166,10 +165,8 @@ CROSS_VALIDATE_ERROR_MODELS_SQL = f"""
 def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train sensor-error models on spot checks, save and reload them, and write the corrected archive."""
     folder = scratch_folder(spark, "models")
-    fitted = sensor_error.fit_error_models(read_table(spark, data_dir, "spot_checks"))
-    reloaded = write_parquet(fitted, f"{folder}/models")
-    corrected = sensor_error.correct_readings(read_table(spark, data_dir, "readings"), reloaded)
-    return write_parquet(corrected, f"{folder}/corrected")
+    save_error_models(read_table(spark, data_dir, "spot_checks"), f"{folder}/models")
+    return correct_with_saved(read_table(spark, data_dir, "readings"), f"{folder}/models", f"{folder}/corrected")
 
 
 SCORE_WITH_SAVED_MODELS_SQL = f"""

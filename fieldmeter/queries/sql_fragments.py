@@ -140,7 +140,7 @@ TIMED_SUBMISSIONS = r"""(
     FROM (
         SELECT *, regexp_extract(
             trim(timestamp, ' '),
-            '^(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)(Z|[+-]\d\d:?\d\d)?$',
+            '^(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)(Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?$',
             ['clock', 'zone']) AS parts
         FROM submissions
     )

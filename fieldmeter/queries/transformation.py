@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldmeter.operators import enrichment, outliers, scaling, timestamps
+from fieldmeter.operators import enrichment, outliers, timestamps
 from fieldmeter.operators.cleaning import nan_as_null, usable_readings
 from fieldmeter.operators.preparation import prepare_readings
+from fieldmeter.plans.learning import save_scaler, scale_with_saved
 from fieldmeter.plans.transformation import audit_cleaning, filter_outliers, transform
 from fieldmeter.queries import sql_fragments as sql
 from fieldmeter.queries.tables import read_table
@@ -177,10 +178,9 @@ LOCALIZE_TIMESTAMPS_SQL = f"""
 
 def scaler_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the filler and scaler on the archive, save and reload them, and scale the newly delivered readings."""
-    fitted = scaling.fit_scaler(read_table(spark, data_dir, "readings"), MEASURES)
-    reloaded = write_parquet(fitted, f"{scratch_folder(spark, 'scaler')}/scaler")
-    delivered = read_table(spark, data_dir, "daily_readings").select(*READING_COLUMNS)
-    return scaling.apply_scaler(delivered, reloaded, MEASURES)
+    scaler_path = f"{scratch_folder(spark, 'scaler')}/scaler"
+    save_scaler(read_table(spark, data_dir, "readings"), scaler_path)
+    return scale_with_saved(read_table(spark, data_dir, "daily_readings").select(*READING_COLUMNS), scaler_path)
 
 
 _FINITE_SQL = """sensor_id, timestamp, reading_type, if(isfinite(value), value, NULL) AS value,
@@ -206,10 +206,9 @@ SCALER_ROUNDTRIP_SQL = f"SELECT * EXCLUDE (fit) FROM {_standardized_sql(_ARCHIVE
 
 def standardize_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing numbers with exact medians and standardize them within each type, saving the statistics."""
-    readings = read_table(spark, data_dir, "readings")
-    scaler = scaling.fit_scaler(readings, MEASURES, by=["reading_type"])
-    write_parquet(scaler, f"{scratch_folder(spark, 'scaler')}/scaler")
-    return scaling.apply_scaler(readings, scaler, MEASURES)
+    readings, scaler_path = read_table(spark, data_dir, "readings"), f"{scratch_folder(spark, 'scaler')}/scaler"
+    save_scaler(readings, scaler_path, by=["reading_type"])
+    return scale_with_saved(readings, scaler_path)
 
 
 STANDARDIZE_BY_TYPE_SQL = f"SELECT * EXCLUDE (fit) FROM {_standardized_sql(_ARCHIVE_SQL, 'PARTITION BY reading_type')}"
@@ -217,5 +216,5 @@ STANDARDIZE_BY_TYPE_SQL = f"SELECT * EXCLUDE (fit) FROM {_standardized_sql(_ARCH
 
 def approx_fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the filler and scaler in a single scan, with approximate medians."""
-    scaler = scaling.fit_scaler(read_table(spark, data_dir, "readings"), MEASURES, median="approximate")
-    return write_parquet(scaler, f"{scratch_folder(spark, 'scaler')}/scaler")
+    scaler_path = f"{scratch_folder(spark, 'scaler')}/scaler"
+    return save_scaler(read_table(spark, data_dir, "readings"), scaler_path, median="approximate")

@@ -40,4 +40,5 @@ def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator
 
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which wide work should be spread on this cluster."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

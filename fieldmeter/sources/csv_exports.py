@@ -25,6 +25,20 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return with_file_name(text, folder).withColumnRenamed("value", "line_text")
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``_fields``: the five texts of a sound line, with empty ones as null, or null for any other line."""
+    line = F.col("line_text")
+    raw = F.when(line.rlike(_SOUND_LINE), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")))
+    texts = [_unquoted(F.get("_raw", index)).alias(name) for index, name in enumerate(READING_COLUMNS)]
+    fields = F.when(F.isnotnull("_raw"), F.struct(*texts))
+    return lines.withColumn("_raw", raw).withColumn("_fields", fields).drop("_raw")
+
+
 def _field(name: str) -> Column:
     return F.col(f"_fields.{name}")
 
@@ -36,10 +50,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     for five soundly quoted fields whose time and numbers are valid or empty (NaN counts as empty),
     and ``malformed`` for anything else.
     """
-    line = F.col("line_text")
-    as_text = ", ".join(f"{name} string" for name in READING_COLUMNS)
-    fields = F.when(line.rlike(_SOUND_LINE), F.from_csv(line, as_text, {"escape": '"'}))
-
     typed = {name: _field(name) for name in READING_COLUMNS}
     typed["timestamp"] = F.when(_field("timestamp").rlike(_TIME), _field("timestamp").try_cast("timestamp_ntz"))
     typed |= {name: parse_decimal(_field(name)) for name in MEASURES}
@@ -48,5 +58,5 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     is_reading = F.isnotnull("_fields") & (_field("timestamp").isNull() | F.isnotnull("timestamp"))
     for name in MEASURES:
         is_reading &= _field(name).isNull() | (_field(name) == "NaN") | F.isnotnull(name)
-    kind = F.when((line == "") | is_header, "skipped").when(is_reading, "reading").otherwise("malformed")
-    return lines.withColumn("_fields", fields).select("*", *named(typed)).withColumn("line_kind", kind).drop("_fields")
+    kind = F.when((F.col("line_text") == "") | is_header, "skipped").when(is_reading, "reading").otherwise("malformed")
+    return _with_fields(lines).select("*", *named(typed)).withColumn("line_kind", kind).drop("_fields")

@@ -1,6 +1,6 @@
 """Streams that raise alerts: unusual values, past pauses and sensors that are silent right now."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from fieldmeter.functions.times import duration, hour_number, time_literal
 from fieldmeter.operators.cleaning import usable_readings
 from fieldmeter.operators.joins import join_null_safe
 from fieldmeter.operators.outliers import baseline, is_outlier, z_score
+from fieldmeter.operators.timestamps import reading_time
 from fieldmeter.schema import SERIES
 from fieldmeter.sources.batch_tables import KeyedTable
 from fieldmeter.sources.parquet import read_parquet, write_parquet
@@ -113,6 +114,8 @@ class OverdueSensors(StreamJob):
     * otherwise after ``max_wait`` without another contact: the next file lacked it or never came.
 
     As long as files are processed in order of arrival, the alerts do not depend on the batches.
+    For a live fleet, set ``wall_clock``: a heartbeat then moves the clock, so that alerts open
+    even while no file arrives at all.
     """
 
     NEEDS_ARRIVAL_TIMES = True
@@ -124,17 +127,24 @@ class OverdueSensors(StreamJob):
         settings: Settings = DEFAULT_SETTINGS,
         max_age: timedelta = timedelta(hours=6),
         max_wait: timedelta = timedelta(hours=28),
+        wall_clock: bool = False,
     ) -> None:
         super().__init__(spark, path, settings)
         self.max_age = max_age
         self.max_wait = max_wait
+        self.wall_clock = wall_clock
         contact = "sensor_id string, last_seen timestamp_ntz, overdue_at timestamp_ntz"
         alert = f"{contact}, cleared_at timestamp_ntz"
         self.contacts = KeyedTable(spark, f"{path}/contacts", contact, ["sensor_id"])
         self.alerts = KeyedTable(spark, f"{path}/alerts", alert, ["sensor_id", "last_seen"])
 
     def sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"alerts": arrivals.select("sensor_id", "timestamp", "arrived_at").writeStream.foreachBatch(self.apply)}
+        events = arrivals.select("sensor_id", "timestamp", "arrived_at")
+        if self.wall_clock:
+            beats = self.spark.readStream.format("rate").option("numPartitions", 1).load()
+            beats = beats.select(reading_time(beats).utc.alias("arrived_at"))
+            events = events.unionByName(beats, allowMissingColumns=True)
+        return {"alerts": events.writeStream.foreachBatch(self.apply)}
 
     @scratch_scope()
     def apply(self, rows: DataFrame, batch_id: int) -> None:
@@ -144,21 +154,18 @@ class OverdueSensors(StreamJob):
         offers, seen = stage_measured(offers, clock=F.greatest(F.max(arrival), earlier_clock).cast("string"))
         contacts, clock = self._contacts(offers.dropna()), time_literal(seen["clock"])
 
-        # An alert that an earlier batch raised is written again only to clear it.
+        # An alert of an earlier batch is touched only to clear it, or to withdraw it if the contact was in time.
         overdue_at, is_latest = F.col("overdue_at"), F.isnull("cleared_at")
         was_raised = arrival.isNull() & (overdue_at <= earlier_clock)
         became_overdue = F.when(is_latest, overdue_at <= clock).otherwise(overdue_at < F.col("cleared_at"))
-        self.alerts.upsert(batch_id, contacts.where(F.when(was_raised, ~is_latest).otherwise(became_overdue)))
+        changed = contacts.where(became_overdue & ~(was_raised & is_latest))
+        self.alerts.upsert(batch_id, changed, withdrawn=contacts.where(was_raised & ~became_overdue))
         self.contacts.upsert(batch_id, contacts.where(is_latest & arrival.isNotNull()), clock=clock.cast("string"))
 
     def read(self) -> DataFrame:
         """Every alert so far, with the sensor's last reading before it. Open ones have no ``cleared_at``."""
         return self.alerts.read().withColumn("is_open", F.isnull("cleared_at"))
 
-    def overdue_at(self, now: datetime) -> DataFrame:
-        """The sensors overdue at a UTC time. Poll it to notice silence when no file arrives at all."""
-        return self.contacts.read().where(F.col("overdue_at") <= time_literal(now.isoformat()))
-
     def _contacts(self, offers: DataFrame) -> DataFrame:
         """Each sensor's stored contact and those among ``offers``, each ``cleared_at`` the next one's arrival."""
         arrival, last_seen = F.col("arrived_at"), F.col("last_seen")

@@ -3,6 +3,8 @@
 import json
 from datetime import date
 
+import pytest
+
 from fieldmeter import cli
 from fieldmeter.sources.parquet import read_parquet
 from fieldmeter.sources.store import Store
@@ -41,6 +43,15 @@ def test_validating_appends_to_the_store(spark, tmp_path):
     assert len(list(store.rglob("part-*"))) == 1
 
 
+def test_saved_models_correct_other_readings(spark, tmp_path, data_dir):
+    models, output = tmp_path / "models", tmp_path / "corrected"
+    readings = write_file(tmp_path / "new.parquet", series_of([20.0], "temperature") + series_of([3.0], "wind"))
+    run("train", "--checks", f"{data_dir}/spot_checks.parquet", "--models", models)
+    run("correct", "--input", readings, "--models", models, "--output", output)
+    corrected = cells(read_parquet(spark, str(output)), "corrected_value", order="reading_type")
+    assert corrected == [pytest.approx(20, abs=3), None]
+
+
 def test_a_stream_catches_up(spark, tmp_path):
     write_file(tmp_path / "inbox" / "day.parquet", series_of([1.0, 2.0]))
     run("stream", "latest-readings", "--input", tmp_path / "inbox", "--output", tmp_path / "latest")

@@ -62,6 +62,7 @@ def test_every_csv_line_is_returned_skipped_or_set_aside(spark, tmp_path):
         ' é\\ ,,"""",,': (" é\\ ", None, '"', None, None),
         '#1,,"\\",,""': ("#1", None, "\\", None, None),
         '"""""",," ",,': ('""', None, " ", None, None),
+        '"""\0",,\0,,': ('"\0', None, "\0", None, None),
         ",,,,": (None,) * 5,
     }
     header = "sensor_id,timestamp,reading_type,value,battery_level"

@@ -1,5 +1,6 @@
 """Streams over files whose rows are far out of order, stopped before every commit and resumed."""
 
+import time
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -117,4 +118,13 @@ def test_an_alert_is_open_while_the_sensor_is_silent(spark, tmp_path):
     assert deliver(2, steady=at(2), died=at(0, hours=9)) == died
     assert deliver(3, steady=at(3), died=at(300)) == died | {"paused": (at(2, hours=5), None)}
     assert deliver(4, steady=at(4), paused=at(4)) == died | {"paused": (at(2, hours=5), at(4, hours=1))}
-    assert job.overdue_at(at(9)).count() == 3
+
+
+def test_the_wall_clock_opens_alerts_while_no_file_arrives(spark, tmp_path):
+    inbox = Inbox(str(tmp_path / "inbox"), STAMPED_SCHEMA)
+    write_file(tmp_path / "inbox" / "last.parquet", [("a", at(), "light", 1.0, 1.0, at(hours=1))], STAMPED_SCHEMA)
+    job = OverdueSensors(spark, str(tmp_path / "job"), wall_clock=True)
+    job.catch_up(inbox)
+    time.sleep(1)
+    job.catch_up(inbox)
+    assert multiset(job.read()) == multiset([("a", at(), at(hours=29), None, True)])
