@@ -19,7 +19,7 @@ from fieldmeter.schema import READING_SCHEMA, STAMPED_SCHEMA
 from fieldmeter.session import build_session
 from fieldmeter.sources.inbox import Inbox
 from fieldmeter.sources.parquet import read_parquet, write_parquet
-from fieldmeter.sources.store import Store
+from fieldmeter.sources.store import BY_DATE, BY_DATE_AND_SENSOR, Store
 from fieldmeter.sources.uploads import read_drop_folder
 from fieldmeter.streaming import alerts, averages, landing, monitors
 
@@ -63,7 +63,7 @@ def transform(spark: SparkSession, args: argparse.Namespace) -> None:
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the quality report of a Parquet table as a CSV file and, on request, append its rows to a store."""
     if args.store:
-        validation.validate_and_store(spark, args.input, args.report, args.store)
+        validation.validate_and_store(spark, args.input, args.report, args.store, args.folders)
     else:
         validation.export_quality_report(read_parquet(spark, args.input), args.report)
 
@@ -71,7 +71,7 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
 def process(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, transform, validate and store a folder of daily files."""
     inbox = Inbox(args.input, nanosecond_times=args.nanosecond_times)
-    processing.process_daily_files(spark, inbox, args.output, args.settings)
+    processing.process_daily_files(spark, inbox, args.output, args.settings, args.folders)
 
 
 def load_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,6 +162,9 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument("--settings", type=_settings_file, default=DEFAULT_SETTINGS, metavar="JSON_FILE")
         if run in (process, stream):
             subparser.add_argument("--nanosecond-times", action="store_true", help="the files hold nanosecond times")
+        if run in (process, validate):
+            choice = {"action": "store_const", "const": BY_DATE, "default": BY_DATE_AND_SENSOR}
+            subparser.add_argument("--by-date", dest="folders", help="make no folders per sensor", **choice)
         return subparser
 
     for run in (ingest, transform, process, rebuild, quarantine, load_csv, export):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldmeter.operators.cleaning import nan_as_null
 from fieldmeter.operators.joins import join_null_safe
 from fieldmeter.schema import MEASURES, SERIES, SERIES_ORDER
+from fieldmeter.session import task_count
 from fieldmeter.workspace import settle, stage
 
 
@@ -16,9 +17,14 @@ def _nulls_last(*names: str) -> list[Column]:
 
 
 def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort globally. The source partition breaks ties, so copies of one row can span many tasks."""
+    """Sort globally, with the copies of a heavily repeated row spread over many tasks.
+
+    The source partition breaks their ties. The number of tasks is fixed, because copies compress
+    so well that adaptive execution would merge their ranges again.
+    """
     tagged = rows.withColumn("_source", F.spark_partition_id())
-    return tagged.repartitionByRange(*order, "_source").drop("_source").sortWithinPartitions(*order)
+    ranges = tagged.repartitionByRange(task_count(rows.sparkSession), *order, "_source")
+    return ranges.drop("_source").sortWithinPartitions(*order)
 
 
 def sort_series(readings: DataFrame) -> DataFrame:

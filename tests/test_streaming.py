@@ -1,5 +1,6 @@
 """Streams over files whose rows are far out of order, stopped before every commit and resumed."""
 
+import os
 import time
 from collections import defaultdict
 
@@ -88,6 +89,23 @@ def test_the_lander_takes_a_backlog_in_batches_and_logs_them(spark, tmp_path):
     assert lander.loads.commits.last_id() == 1
 
 
+def test_a_running_stream_takes_a_file_however_old_it_looks(spark, tmp_path):
+    write_file(tmp_path / "inbox" / "today.parquet", series_of([1.0]))
+    log = QualityLog(spark, str(tmp_path / "job"))
+    (query,) = log.start(Inbox(str(tmp_path / "inbox")), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        restored = write_file(tmp_path / "restored.parquet", series_of([1.0, 2.0]))
+        os.utime(restored, (time.time() - 30 * 86_400,) * 2)
+        os.rename(restored, tmp_path / "inbox" / "restored.parquet")
+        # The first wait can end with a look at the inbox that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert cells(log.read(), "total_records", order="file_name") == [2, 1]
+
+
 def test_a_late_row_revises_just_the_six_after_it(spark, tmp_path):
     job = RollingMeans(spark, str(tmp_path))
     job.apply(readings_of(spark, [("a", at(2 * day), "light", 0.0, 1.0) for day in range(20)]), 0)
