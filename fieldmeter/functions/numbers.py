@@ -46,12 +46,17 @@ def read_number(cell: Column, stored_as: DataType) -> Column:
 def json_number(document: Column, key: str) -> Column:
     """The number, or decimal text, under a top-level key of a well-formed JSON object.
 
-    Spark's JSON parser stops after the first value. Parsing the document as the only element of
-    an array makes it reject trailing junk as well.
+    Spark's JSON parser stops after the first value. Parsing the document as the first of exactly
+    two array elements makes it reject trailing junk as well.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    objects = F.from_json(F.concat(F.lit("["), document, F.lit(",{}]")), "array<map<string,string>>", strict)
-    return parse_decimal(F.when(F.size(objects) == 2, F.get(objects, 0)[key]))
+    parsed = F.from_json(F.concat(F.lit("["), document, F.lit(",{}]")), "array<map<string,string>>", strict)
+
+    def number(objects: Column) -> Column:
+        return parse_decimal(F.when(F.size(objects) == 2, F.get(objects, 0)[key]))
+
+    # Passing the document to a lambda parses it once; every mention of ``parsed`` would parse it again.
+    return F.get(F.transform(F.array(parsed), number), 0)
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -44,6 +44,7 @@ def outside_type_range(number: Column, ranges: Mapping[str, Range]) -> Column:
 
 
 def calibrated_value(calibration: Mapping[str, Calibration] = DEFAULT_CALIBRATION) -> Column:
+    """The value on its type's calibration line, or the raw value if the type has none."""
     value = F.col("value")
     lines = {name: value * multiplier + offset for name, (multiplier, offset) in calibration.items()}
     return _by_type(lines, value)
@@ -67,6 +68,7 @@ def is_implausible() -> Column:
 
 
 def has_invalid_battery() -> Column:
+    """The battery level is no percentage. A missing level is not invalid."""
     return outside(_number("battery_level"), *VALID_BATTERY)
 
 

@@ -17,6 +17,7 @@ def is_constant(number: Column) -> Column:
 
 
 def mean(number: Column) -> Column:
+    """The average, which for equal numbers is exactly that number."""
     return F.when(is_constant(number), F.min(number)).otherwise(F.avg(number))
 
 

@@ -47,6 +47,7 @@ def time_literal(text: str | None) -> Column:
 
 
 def duration(length: timedelta) -> Column:
+    """An interval literal."""
     return F.expr(f"INTERVAL '{length.total_seconds():f}' SECOND")
 
 
@@ -82,6 +83,7 @@ def read_time(column: Column, stored_as: DataType, zone: str = UTC) -> Time:
 
 
 def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970 of a zoneless time, which ``unix_micros`` does not accept."""
     elapsed = time - _epoch()
     seconds = elapsed.cast("long")
     fraction = elapsed - seconds.cast("interval second")
@@ -93,6 +95,7 @@ def from_epoch_micros(micros: Column) -> Column:
 
 
 def to_instant(utc: Column) -> Column:
+    """A zoneless UTC time as a ``timestamp``."""
     return F.timestamp_micros(epoch_micros(utc))
 
 

@@ -23,6 +23,8 @@ MIN_EXAMPLES = 10
 
 
 class Forecast(NamedTuple):
+    """A table of fitted models, ready to be saved, and their scores."""
+
     models: DataFrame
     scores: DataFrame
 

@@ -46,6 +46,7 @@ class R2Evaluator(Evaluator):
 
 
 def default_candidates(seed: int = SEED) -> dict[str, Candidate]:
+    """Least squares, a regression tree and a forest, each with a small grid."""
     return {
         "linear": Candidate(LinearRegression(solver="normal"), {"fitIntercept": [True, False]}),
         "tree": Candidate(DecisionTreeRegressor(seed=seed), {"maxDepth": [2, 4, 8]}),

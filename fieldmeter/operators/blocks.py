@@ -115,6 +115,7 @@ class Blocks:
         return cls(keys, order, _sample_cuts(rows, keys, order, lookback, block_rows) if n_rows > block_rows else None)
 
     def rows_of_cut_groups(self, rows: DataFrame) -> DataFrame:
+        """Only the rows of large groups. There must be cuts."""
         return join_null_safe(rows, F.broadcast(self.cuts.groups), self.keys, "left_semi")
 
     def with_lookback(self, rows: DataFrame, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:

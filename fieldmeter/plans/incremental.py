@@ -52,6 +52,7 @@ class TimestampLoader:
         self.table = BatchTable(spark, path, f"load_date date, {READING_DDL}")
 
     def mark(self) -> str | None:
+        """The mark as ISO text, or None before any row has been loaded."""
         return self.table.commits.last().get("mark")
 
     def run(self, source: DataFrame, load_date: date) -> int:
@@ -93,6 +94,7 @@ class DistinctReadings:
         return with_date(readings)
 
     def apply(self, rows: DataFrame, batch_id: int) -> Merged:
+        """Insert the rows that the table does not hold yet. A replay reports what the first run did."""
         if not self.table.has(batch_id):
             self._insert_unseen(rows, batch_id)
         record = self.table.commits.get(batch_id)
@@ -100,6 +102,7 @@ class DistinctReadings:
         return Merged(offered, inserted, offered - inserted, record["total_rows"], record["days"])
 
     def inserted_by(self, batch_id: int) -> DataFrame:
+        """The rows that a committed batch added, from which other tables can be brought up to date."""
         days = self.table.commits.get(batch_id)["days"]
         return self.table.read_batches(days).where(F.col(BATCH) == batch_id).drop(BATCH)
 

@@ -99,6 +99,7 @@ def processed(source: str = "readings", stored: bool = False) -> str:
 
 
 def daily_averages(source: str) -> str:
+    """Count and mean calibrated value of a source's usable readings per series and UTC day."""
     return f"""
         SELECT sensor_id, reading_type, timestamp::DATE AS date, count(*) AS n_readings,
                avg(calibrated_value) AS daily_avg

@@ -26,9 +26,11 @@ class CommitLog:
         return filesystem.read_json(self.spark, self._path(commit_id))
 
     def commit(self, commit_id: int, record: dict) -> None:
+        """Publish a record. It fails if the id is taken, which means that a second writer is at work."""
         filesystem.publish_json(self.spark, self._path(commit_id), record)
 
     def append(self, record: dict) -> None:
+        """Publish a record under the next free id."""
         self.commit(self.last_id() + 1, record)
 
     def _path(self, commit_id: int) -> str:

@@ -54,6 +54,8 @@ def file_date() -> Column:
 
 
 class DailyFile(NamedTuple):
+    """One delivery in an inbox."""
+
     name: str
     path: str
 

@@ -139,7 +139,7 @@ class OverdueSensors(StreamJob):
         self.alerts = KeyedTable(spark, f"{path}/alerts", alert, ["sensor_id", "last_seen"])
 
     def sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        events = arrivals.select("sensor_id", "timestamp", "arrived_at")
+        events = arrivals.select("file_name", "sensor_id", "timestamp", "arrived_at")
         if self.wall_clock:
             beats = self.spark.readStream.format("rate").option("numPartitions", 1).load()
             beats = beats.select(reading_time(beats).utc.alias("arrived_at"))
@@ -150,7 +150,8 @@ class OverdueSensors(StreamJob):
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         time, arrival = F.col("timestamp"), F.col("arrived_at")
         earlier_clock = time_literal(self.contacts.commits.last().get("clock"))
-        offers = rows.groupBy("sensor_id", arrival).agg(F.max(F.when(time <= arrival, time)).alias("last_seen"))
+        newest = F.max(F.when(time <= arrival, time)).alias("last_seen")
+        offers = rows.groupBy("file_name", "sensor_id").agg(F.max(arrival).alias("arrived_at"), newest)
         offers, seen = stage_measured(offers, clock=F.greatest(F.max(arrival), earlier_clock).cast("string"))
         contacts, clock = self._contacts(offers.dropna()), time_literal(seen["clock"])
 
@@ -172,8 +173,8 @@ class OverdueSensors(StreamJob):
         is_stale = arrival - last_seen > duration(self.max_age)
         overdue_at = F.when(is_stale, arrival).otherwise(arrival + duration(self.max_wait))
 
-        # A sensor has a row per delivery here. Its stored contact has no arrival, and so sorts first.
-        by_arrival = Window.partitionBy("sensor_id").orderBy(arrival)
+        # A sensor has one row per file here. Its stored contact has no arrival, and so sorts first.
+        by_arrival = Window.partitionBy("sensor_id").orderBy(arrival, last_seen.desc())
         seen_before = F.max(last_seen).over(by_arrival.rowsBetween(Window.unboundedPreceding, -1))
         return (
             offers.withColumn("overdue_at", overdue_at)

@@ -86,6 +86,7 @@ class HourlyStatistics(StreamJob):
         return self.hours.read()
 
     def late_rows(self) -> DataFrame:
+        """The side output: every row that was too late to count."""
         schema = f"file_name string, {READING_DDL}, arrived_at timestamp_ntz"
         return read_parquet(self.spark, f"{self.path}/late", schema)
 

@@ -127,8 +127,9 @@ def test_an_alert_is_open_while_the_sensor_is_silent(spark, tmp_path):
     job = OverdueSensors(spark, str(tmp_path))
 
     def deliver(day, **last_readings):
-        rows = [(sensor, time, None, None, None, at(day, hours=1)) for sensor, time in last_readings.items()]
-        job.apply(small_table(spark, rows, STAMPED_SCHEMA), day)
+        rows = [(str(day), sensor, taken, at(day, hours=1)) for sensor, taken in last_readings.items()]
+        schema = "file_name string, sensor_id string, timestamp timestamp_ntz, arrived_at timestamp_ntz"
+        job.apply(small_table(spark, rows, schema), day)
         return {row.sensor_id: (row.overdue_at, row.cleared_at) for row in job.read().collect()}
 
     died = {"died": (at(1, hours=1), None)}
