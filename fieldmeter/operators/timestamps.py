@@ -1,5 +1,7 @@
 """Bringing the ``timestamp`` column, whether text, zoneless or zoned, into standard forms."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,18 @@ def localize_timestamps(readings: DataFrame, input_zone: str = UTC, output_zone:
     return in_utc.withColumns({"timestamp": to_instant(utc), "timestamp_iso": iso_text(utc, output_zone)})
 
 
+def skip_other_days(readings: DataFrame, first_day: date, last_day: date | None = None) -> DataFrame:
+    """Leave out the ``date`` folders of a source, if it has any, that cannot hold readings of these UTC days.
+
+    Spark does not skip Parquet row groups by zoneless times, so a filter on ``timestamp`` alone
+    reads everything. A day is added on either side, because folders may follow a local clock.
+    """
+    if "date" not in readings.columns:
+        return readings
+    near = readings.where(F.col("date") >= first_day - timedelta(days=1))
+    return near.where(F.col("date") <= last_day + timedelta(days=1)) if last_day else near
+
+
 def with_date(readings: DataFrame, zone: str = UTC) -> DataFrame:
     """Set ``date`` to the day of ``timestamp`` in ``zone``, or to null for a row without a time."""
     return readings.withColumn("date", day_of(reading_time(readings).utc, zone))

@@ -11,7 +11,7 @@ from fieldmeter.functions.times import day_of
 from fieldmeter.operators.cleaning import usable_readings
 from fieldmeter.operators.enrichment import SERIES_DAY, add_daily_average, calibrate, calibrate_by_table, flag_anomalies
 from fieldmeter.operators.joins import join_null_safe
-from fieldmeter.operators.timestamps import with_date
+from fieldmeter.operators.timestamps import skip_other_days, with_date
 from fieldmeter.sources.store import Store
 from fieldmeter.workspace import scratch_scope, stage
 
@@ -23,13 +23,13 @@ def latest_days(readings: DataFrame, n_days: int) -> list[date]:
 
 
 def rerun_days(readings: DataFrame, store: Store, days: Sequence[date]) -> None:
-    """Replace whole UTC days of a store of raw readings by their usable rows. Repeating it changes nothing."""
-    if not days:
-        return
-    # Bounds on the column itself reach the Parquet scan, which a test on the derived date would not.
-    start, end = (F.lit(day).cast("timestamp_ntz") for day in (min(days), max(days) + timedelta(days=1)))
-    in_span = readings.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
-    store.replace_days(with_date(usable_readings(in_span)), days)
+    """Replace whole UTC days of a store of raw readings by their usable rows. Repeating it changes nothing.
+
+    ``readings`` must come from outside the store, so that a stopped rerun can be repeated from them.
+    """
+    if days:
+        near = skip_other_days(readings, min(days), max(days))
+        store.replace_days(with_date(usable_readings(near.where(day_of(F.col("timestamp")).isin(list(days))))), days)
 
 
 def store_calibrated(readings: DataFrame, store: Store, settings: Settings = DEFAULT_SETTINGS) -> None:

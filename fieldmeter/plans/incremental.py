@@ -6,7 +6,7 @@ batch again, after a stop or by mistake, changes nothing.
 """
 
 from collections.abc import Collection, Iterator, Sequence
-from datetime import date
+from datetime import date, datetime
 from math import ceil
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ from fieldmeter.operators.copies import COPIES, collapse_copies
 from fieldmeter.operators.enrichment import SERIES_DAY, calibrate
 from fieldmeter.operators.joins import join_null_safe
 from fieldmeter.operators.rollups import daily_totals
-from fieldmeter.operators.timestamps import with_date
+from fieldmeter.operators.timestamps import skip_other_days, with_date
 from fieldmeter.schema import MEASURES, READING_COLUMNS, READING_DDL, SERIES, SERIES_DDL
 from fieldmeter.sources.batch_tables import BATCH, BatchTable, KeyedTable, Lookup, touched_days
 from fieldmeter.workspace import scratch_scope, stage_measured
@@ -57,7 +57,10 @@ class TimestampLoader:
 
     def run(self, source: DataFrame, load_date: date) -> int:
         """Append the rows of ``source`` that are newer than the mark, and return how many there were."""
-        time, mark = F.col("timestamp"), time_literal(self.mark())
+        saved = self.mark()
+        if saved:
+            source = skip_other_days(source, datetime.fromisoformat(saved).date())
+        time, mark = F.col("timestamp"), time_literal(saved)
         newer = nan_as_null(source).where(time.isNotNull() & (mark.isNull() | (time > mark)))
         next_mark = F.coalesce(F.max(time), mark).cast("string")
         batch_id = self.table.commits.last_id() + 1

@@ -1,5 +1,6 @@
 """Every query that has a SQL statement returns what the statement says."""
 
+import re
 import sys
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -71,6 +72,22 @@ def test_on_the_fleet_tables(fleet_runs, data_dir, name):
     assert_same_rows(result, run_sql(STATEMENTS[name], data_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "columns", "n_shuffles"),
+    [
+        ("type_counts", ["reading_type"], 1),
+        ("gaps_by_sensor", ["sensor_id", "timestamp"], 2),
+        ("outage_intervals", ["sensor_id", "timestamp"], 2),
+        ("histograms", ["value", "battery_level"], 1),
+    ],
+)
+def test_plans_read_only_their_columns_and_only_once(spark, data_dir, name, columns, n_shuffles):
+    plan = physical_plan(QUERIES[name](spark, data_dir))
+    (scanned,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert re.findall(r"(\w+):", scanned) == columns
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == n_shuffles
+
+
 @pytest.mark.parametrize("name", DELICATE)
 def test_on_skewed_and_odd_rows(spark, hostile_dir, small_blocks, name):
     assert_same_rows(QUERIES[name](spark, hostile_dir), run_sql(STATEMENTS[name], hostile_dir))
