@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.ml.regression import LinearRegression
 from pytest import approx
 
@@ -13,6 +14,7 @@ from fieldmeter.models.ridge import Ridge
 from fieldmeter.queries import learning
 from fieldmeter.queries.tables import TABLE_SCHEMAS
 from fieldmeter.workspace import small_table
+from tests.fleet import write_tables
 from tests.support import at, cells, multiset, readings_of
 
 
@@ -90,5 +92,20 @@ def test_the_temperature_models_agree_with_numpy_and_between_runs(spark, larger_
     assert [linear.train_score, linear.test_score] == approx(scores)
 
 
+@pytest.mark.parametrize(
+    ("values", "errors", "train_score"),
+    [(range(10), [0.25] * 10, 1), ([20] * 10, [0.5, 0.25] * 5, 0)],
+    ids=["constant label", "constant features"],
+)
+def test_the_models_cope_with_constant_columns(spark, tmp_path, values, errors, train_score):
+    checks = [
+        (number, "a", at(number), "temperature", float(value), 50.0, value + error)
+        for number, (value, error) in enumerate(zip(values, errors, strict=True))
+    ]
+    report = learning.evaluate_models(spark, write_tables(tmp_path, spot_checks=checks))
+    scores = {row.model: row.train_score for row in report.collect()}
+    assert [scores["linear"], scores["tree"]] == approx([train_score] * 2, abs=1e-9)
+
+
 def test_too_few_checks_give_no_models(spark, empty_dir):
     assert learning.evaluate_models(spark, empty_dir).isEmpty()

@@ -1,8 +1,9 @@
 """Damaged and drifted uploads."""
 
 import io
+import math
 from collections import Counter
-from datetime import datetime
+from datetime import UTC, datetime
 from decimal import Decimal
 
 import pyarrow as pa
@@ -11,7 +12,8 @@ import pytest
 
 from fieldmeter.plans.ingestion import load_uploads
 from fieldmeter.queries import ingestion as queries
-from fieldmeter.sources.uploads import check_schemas, check_types, open_uploads, read_drop_folder
+from fieldmeter.schema import MEASURES, READING_COLUMNS
+from fieldmeter.sources.uploads import EXPECTED_TYPES, check_schemas, check_types, open_uploads, read_drop_folder
 from tests.support import NAN, arrow_table, at, multiset
 
 ROWS = [("a", at(), "light", 1.0, 50.0), ("a", None, "light", NAN, None)]
@@ -107,21 +109,39 @@ def test_types_are_checked_as_stored(files):
     assert not {"renamed", "damaged", "no bytes"} & set(found)
 
 
+def plain_cell(name, cell):
+    """What one stored cell should become, by Python's own conversions."""
+    try:
+        if name == "timestamp" and cell is not None:
+            time = datetime.fromisoformat(cell if isinstance(cell, str) else cell.isoformat())
+            return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+        if name in MEASURES and cell is not None:
+            return None if math.isnan(float(cell)) else float(cell)
+    except ValueError:
+        return None
+    return cell
+
+
 def test_the_fleet_uploads_against_reading_each_file(spark, larger_data_dir):
-    tables = {}
+    audit, columns, checks, rows = [], [], [], []
     for upload in pq.read_table(f"{larger_data_dir}/upload_files.parquet").to_pylist():
+        name = upload["file_name"]
         try:
-            tables[upload["file_name"]] = pq.read_table(pa.BufferReader(upload["content"]))
+            file = pq.ParquetFile(pa.BufferReader(upload["content"]))
+            types = {field.name: str(field.type).partition("[")[0] for field in file.schema_arrow}
+            types = {column: {"int32": "int", "int64": "bigint"}.get(kind, kind) for column, kind in types.items()}
+            columns += [(name, key, EXPECTED_TYPES.get(key), types.get(key)) for key in types | EXPECTED_TYPES]
+            stored = file.read().to_pylist()
         except (OSError, pa.ArrowInvalid):
-            tables[upload["file_name"]] = None
-    sizes = {name: None if table is None else table.num_rows for name, table in tables.items()}
-
-    assert {row.file_name: row.n_rows for row in queries.audit_upload_files(spark, larger_data_dir).collect()} == sizes
-    loaded = queries.ingest_mixed_schemas(spark, larger_data_dir).select("file_name", "sensor_id")
-    stored = [(name, sensor) for name, table in tables.items() if table for sensor in table["sensor_id"].to_pylist()]
-    assert multiset(loaded) == multiset(stored)
-    mistyped = {name for name, table in tables.items() if table and table["value"].type != pa.float64()}
-    checks = queries.type_check_files(spark, larger_data_dir).where("invalid_value_type > 0")
-    assert {row.file_name for row in checks.collect()} == mistyped
-    columns = queries.check_file_schemas(spark, larger_data_dir).where("column_name = 'value' AND status = 'mistyped'")
-    assert {row.file_name for row in columns.collect()} == mistyped
+            audit.append((name, "corrupt", None))
+            continue
+        plain = [(name, *(plain_cell(column, row.get(column)) for column in READING_COLUMNS)) for row in stored]
+        audit.append((name, "empty" if not plain else "ok" if types == EXPECTED_TYPES else "mismatched", len(plain)))
+        n_untimed = sum(row[2] is None for row in plain)
+        checks.append((name, len(plain), 0 if types["value"] == "double" else len(plain), n_untimed))
+        rows += plain
+
+    assert multiset(queries.audit_upload_files(spark, larger_data_dir).drop("detail")) == multiset(audit)
+    assert multiset(queries.check_file_schemas(spark, larger_data_dir).drop("status")) == multiset(columns)
+    assert multiset(queries.type_check_files(spark, larger_data_dir)) == multiset(checks)
+    assert multiset(queries.ingest_mixed_schemas(spark, larger_data_dir)) == multiset(rows)
