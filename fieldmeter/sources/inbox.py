@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from fieldmeter import filesystem
+from fieldmeter.functions.times import from_epoch_micros
 from fieldmeter.operators.cleaning import nan_as_null
 from fieldmeter.schema import READING_SCHEMA
 from fieldmeter.sources.parquet import nanos_to_times
@@ -74,7 +75,8 @@ class Inbox:
     """A folder of Parquet deliveries with a declared schema. Rows come with ``file_name``, and NaN as null.
 
     Set ``nanosecond_times`` for files whose times are stored in nanoseconds. ``files_per_batch``
-    limits how much of a backlog a stream takes on at once.
+    limits how much of a backlog a stream takes on at once. With ``STAMPED_SCHEMA``, a file that has
+    no ``arrived_at`` counts as having arrived at its modification time.
     """
 
     path: str
@@ -116,4 +118,8 @@ class Inbox:
         return StructType([as_numbers.get(column.name, column) for column in self.schema])
 
     def _finish(self, scan: DataFrame) -> DataFrame:
-        return nan_as_null(nanos_to_times(with_file_name(scan, self.path), self._nanosecond_columns()))
+        rows = nanos_to_times(scan, self._nanosecond_columns())
+        if "arrived_at" in self.schema.names:
+            modified = from_epoch_micros(F.unix_micros("_metadata.file_modification_time"))
+            rows = rows.withColumn("arrived_at", F.coalesce("arrived_at", modified))
+        return nan_as_null(with_file_name(rows, self.path))

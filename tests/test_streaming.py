@@ -3,6 +3,7 @@
 import os
 import time
 from collections import defaultdict
+from datetime import UTC, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -80,6 +81,15 @@ def test_a_batch_is_not_applied_twice_when_only_the_checkpoint_missed_it(spark,
     assert cells(job.late_rows(), "value") == [9.0]
 
 
+def test_an_unstamped_file_arrived_when_it_was_written(spark, tmp_path):
+    path = write_file(tmp_path / "inbox" / "plain.parquet", series_of([1.0, 2.0], step=timedelta(days=2)))
+    os.utime(path, (at(3).replace(tzinfo=UTC).timestamp(),) * 2)
+    job = HourlyStatistics(spark, str(tmp_path / "job"))
+    job.catch_up(Inbox(str(tmp_path / "inbox"), STAMPED_SCHEMA))
+    assert cells(job.read(), "n_late", order="hour_start") == [1, 0]
+    assert cells(job.late_rows(), "arrived_at") == [at(3)]
+
+
 def test_the_lander_takes_a_backlog_in_batches_and_logs_them(spark, tmp_path):
     for n_rows in (1, 2, 3):
         write_file(tmp_path / "inbox" / f"{n_rows}.parquet", series_of([1.0] * n_rows))
