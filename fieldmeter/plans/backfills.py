@@ -49,6 +49,8 @@ def recalibrate(store: Store, lines: DataFrame, ranges: Mapping[str, Range] = FL
     stored = store.read()
     if "rolling_7" in stored.columns:
         raise ValueError("a processed store has rolling and scaled columns too; rebuild it from the raw readings")
+    if not lines.groupBy("reading_type").count().where("count > 1").isEmpty():
+        raise ValueError("a reading type has several calibration lines, which would multiply its stored rows")
 
     previous = stored.withColumnsRenamed({"calibrated_value": "_before", "anomalous_reading": "_was_flagged"})
     redone = flag_anomalies(calibrate_by_table(previous.drop("daily_avg"), lines), ranges)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldmeter.operators import coverage, rollups
+from fieldmeter.operators import rollups
 from fieldmeter.operators.cleaning import usable_readings
+from fieldmeter.operators.coverage import Coverage
 from fieldmeter.operators.enrichment import calibrate, flag_anomalies
 from fieldmeter.operators.sketches import daily_coverage_sketches, estimate_coverage
 from fieldmeter.queries import sql_fragments as sql
@@ -18,7 +19,7 @@ def _calibrated_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gaps_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the hours that each sensor missed."""
-    return coverage.gaps_by_sensor(read_table(spark, data_dir, "readings"))
+    return Coverage(read_table(spark, data_dir, "readings")).gaps_by_sensor()
 
 
 GAPS_BY_SENSOR_SQL = f"SELECT sensor_id, count(*) AS missing_hours FROM {sql.missed_hours()} GROUP BY ALL"
@@ -26,7 +27,7 @@ GAPS_BY_SENSOR_SQL = f"SELECT sensor_id, count(*) AS missing_hours FROM {sql.mis
 
 def hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every hour, the whole last day included, what share of the fleet reported."""
-    return coverage.hourly_coverage(read_table(spark, data_dir, "readings"))
+    return Coverage(read_table(spark, data_dir, "readings"), full_last_day=True).by_hour()
 
 
 HOURLY_COVERAGE_SQL = f"""
@@ -42,7 +43,7 @@ HOURLY_COVERAGE_SQL = f"""
 
 def outage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join each sensor's missed hours into outages with a start, an end and a length."""
-    return coverage.outage_intervals(read_table(spark, data_dir, "readings"))
+    return Coverage(read_table(spark, data_dir, "readings"), full_last_day=True).outages()
 
 
 OUTAGE_INTERVALS_SQL = f"""

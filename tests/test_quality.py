@@ -5,7 +5,8 @@ from datetime import date
 
 import pytest
 
-from fieldmeter.operators import coverage, distributions, episodes, profiling
+from fieldmeter.operators import distributions, episodes, profiling
+from fieldmeter.operators.coverage import Coverage, Schedule
 from fieldmeter.operators.quality import check_quality
 from fieldmeter.plans import validation
 from fieldmeter.workspace import small_table
@@ -20,14 +21,14 @@ def visits(spark, rows):
 
 def test_the_schedule_ends_at_the_last_midnight_unless_asked(spark):
     readings = visits(spark, VISITS)
-    assert coverage.total_gaps(readings) == 24 + 24
-    assert coverage.total_gaps(readings, coverage.Schedule.spanning(readings, full_last_day=True)) == 46 + 47
-    assert coverage.total_gaps(visits(spark, [*VISITS, (None, at())])) == 48 + 25
+    assert Coverage(readings).total_gaps() == 24 + 24
+    assert Coverage(readings, full_last_day=True).total_gaps() == 46 + 47
+    assert Coverage(visits(spark, [*VISITS, (None, at())])).total_gaps() == 48 + 25
 
 
 def test_an_explicit_schedule_ignores_a_stray_clock(spark):
-    schedule = coverage.Schedule.between(date(2025, 3, 1), date(2025, 3, 1), full_last_day=True)
-    outages = coverage.outage_intervals(visits(spark, [*VISITS, ("c", at(-2000)), ("c", None)]), schedule)
+    schedule = Schedule.of_days(date(2025, 3, 1), date(2025, 3, 1))
+    outages = Coverage(visits(spark, [*VISITS, ("c", at(-2000)), ("c", None)]), schedule=schedule).outages()
     expected = [("a", at(hours=1), at(1), 23), ("b", at(), at(hours=12), 12), ("b", at(hours=13), at(1), 11)]
     assert multiset(outages) == multiset([*expected, ("c", at(), at(1), 24)])
 
@@ -37,7 +38,7 @@ def test_gaps_are_the_grid_without_the_reported_hours(spark):
     readings = readings_of(spark, rows)
     reported = {(row[0], row[1].replace(minute=0, second=0, microsecond=0)) for row in rows if None not in row[:2]}
     report, gaps = validation.validate(readings)
-    expected = multiset(coverage.expected_slots(readings)) - multiset(reported)
+    expected = multiset(Coverage(readings).expected_slots()) - multiset(reported)
     assert multiset(gaps) == expected
     assert report.where("check_type = 'coverage_gaps'").first().total_gaps == len(expected)
 

@@ -6,6 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from fieldmeter import workspace
 from fieldmeter.cli import available_queries
 from tests.support import assert_same_rows, physical_plan, run_sql
 
@@ -81,9 +82,18 @@ def test_on_the_fleet_tables(fleet_runs, data_dir, name):
         ("histograms", ["value", "battery_level"], 1),
     ],
 )
-def test_plans_read_only_their_columns_and_only_once(spark, data_dir, name, columns, n_shuffles):
-    plan = physical_plan(QUERIES[name](spark, data_dir))
-    (scanned,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
+def test_plans_prune_columns_and_shuffle_little(spark, data_dir, monkeypatch, name, columns, n_shuffles):
+    steps, real_stage = [], workspace.stage
+
+    def recording_stage(rows):
+        steps.append(rows)
+        return real_stage(rows)
+
+    monkeypatch.setattr(workspace, "stage", recording_stage)
+    steps.append(QUERIES[name](spark, data_dir))
+    (on_archive,) = [step for step in steps if any(path.endswith("/readings.parquet") for path in step.inputFiles())]
+    (scanned,) = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(on_archive))
+    plan = "".join(map(physical_plan, steps))
     assert re.findall(r"(\w+):", scanned) == columns
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == n_shuffles
 
