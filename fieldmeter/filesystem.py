@@ -73,24 +73,32 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     )
 
 
-def write_json(spark: SparkSession, path: str, record: dict) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     filesystem, location = resolve(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(json.dumps(record, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     filesystem, location = resolve(spark, path)
     stream = filesystem.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, record: dict) -> None:
+    write_bytes(spark, path, json.dumps(record, indent=2, default=str).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    return json.loads(read_bytes(spark, path))
+
+
 def publish_json(spark: SparkSession, path: str, record: dict) -> None:
     """Create a new JSON file through a rename, so that nobody ever sees a part of it."""
     draft = f"{path}.draft"
