@@ -129,7 +129,10 @@ class Tagger:
         return tagger
 
     def spans(self, texts: pa.StringArray, min_probability: float = 0.5) -> dict[int, list[Span]]:
-        """The spans of each text that has any, by the text's number: runs of tokens with the same likely label."""
+        """The spans of the texts that have any, by the text's number.
+
+        A span is a run of tokens with the same likely label. Single letters alone identify nobody and make none.
+        """
         tokens = _Tokens(texts)
         marginals = self._beliefs(tokens, tokens.features(self.lexicon)).marginals
         hits = np.flatnonzero(1 - marginals[OUTSIDE].take(tokens.real) > min_probability)
@@ -142,7 +145,7 @@ class Tagger:
             matches, spans = list(_TOKEN.finditer(texts[owner].as_py())), []
             for (kind, _), run in groupby(numbers, lambda number: (kinds[number], places[number] - number)):
                 cores = [core for number in run if (core := _core(matches[places[number]]))]
-                if cores:
+                if any(len(core) > 1 for core in cores):
                     spans.append(Span(self.kinds[kind], cores[0].start, cores[-1].stop))
             found[int(owner)] = spans
         return found
