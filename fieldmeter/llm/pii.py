@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fieldmeter.llm.documents import bounded_sample, whole_text
 from fieldmeter.llm.pii_examples import planted_examples
 from fieldmeter.llm.pii_patterns import Span, pattern_spans
-from fieldmeter.llm.pii_tagger import Tagger
+from fieldmeter.llm.pii_tagger import MIN_PROBABILITY, Tagger
 from fieldmeter.llm.tasks import per_text
 
 _SPANS = "array<struct<kind string, start long, end long, by_pattern boolean>>"
@@ -36,7 +36,7 @@ def fit_tagger(documents: DataFrame, n_examples: int = 3000, passage_chars: int
     return Tagger.fit(planted_examples([row.passage for row in sample.collect()], n_examples, seed))
 
 
-def find_personal_data(documents: DataFrame, tagger: Tagger, min_probability: float = 0.5) -> DataFrame:
+def find_personal_data(documents: DataFrame, tagger: Tagger, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """One row per document: ``doc_id, spans``. An empty text has an empty list.
 
     A span is ``(kind, start, end, by_pattern)``, in code points with the end excluded. Spans are ordered

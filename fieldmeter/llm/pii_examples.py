@@ -44,7 +44,7 @@ FORMS = {
 # What looks alike and is not personal: places, headings, dates, amounts, serial numbers and checksums.
 DECOYS = (
     "in @|from @|by @|to @ @|the @ @|is @|at @|of @|with @|@ @|@|@: @|in ####|on ####-##-##|##.##.####|page ###|"
-    "@ @ @|@ @ @ @ @ @ @ @|@. @. @. @.|^^^^ ^^^^^^^ ^^^|"
+    "@ @ @|@ @ @ @ @ @ @ @|@. @. @. @.|^^^^ ^^^^^^^ ^^^|^. @|^ @|"
     "## @|version #.#.#|$#,###.##|order ########|invoice #########|ISBN ###-#-##-######-#|################|"
     f"#######|#.#|^^^ ^^-^^ #.#|##.###.##.###|commit {'%' * 40}|checksum {'%' * 32}|size = ####|mode = \"@\""
 )
@@ -53,8 +53,9 @@ _FILLER = "It was late, and the rest of them went on with their work. Nothing mo
 
 
 def planted_examples(passages: Sequence[str], n_examples: int, seed: int) -> list[Example]:
-    """Make examples from ``passages``, which are taken to be free of personal data and are used in turn."""
-    random, passages = Random(seed), [passage for passage in passages if passage.strip()] or [_FILLER]
+    """Make examples from ``passages``, used in turn. Those with a digit or an at sign may hold real data, and are not."""
+    random = Random(seed)
+    passages = [passage for passage in passages if passage.strip() and not re.search("[0-9@]", passage)] or [_FILLER]
     return [_plant(passages[number % len(passages)], random) for number in range(n_examples)]
 
 
@@ -67,8 +68,9 @@ def _plant(passage: str, random: Random) -> Example:
     for _ in range(random.choice([0, 0, 1, 2, 3])):
         mention = random.choice([value, value.split()[-1], value.split()[0]]) if kind == "name" else value
         inserts.append((random.choice(["{}", "{}", "{},", "{}."]), random.choice([mention] * 5 + [mention.upper()]), kind))
-    for _ in range(2):
-        inserts += [("{}", _invent(DECOYS, random), None)] * random.choice([1, 1, 1, 2])
+    for _ in range(3):
+        decoy = " ".join([_invent(DECOYS, random)] * random.choice([1] * 9 + [6]))
+        inserts += [("{}", decoy, None)] * random.choice([1, 1, 1, 2])
 
     pieces = [("{}", word, None) for word in passage.split(" ")]
     gaps = random.sample(range(len(pieces) + 1), min(len(inserts), len(pieces) + 1))

@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched, groupby
+from itertools import batched, compress, groupby
 from string import digits, punctuation
 
 import numpy as np
@@ -25,6 +25,8 @@ from fieldmeter.llm.skip_chain import OUTSIDE, Beliefs, pair_gradient, propagate
 # A text with the spans that are known to be personal data.
 Example = tuple[str, Sequence[Span]]
 
+MIN_PROBABILITY = 0.8
+
 # Line breaks and equals signs are tokens of their own, and this sign stands in for a line break.
 _TOKEN = re.compile(f"[\n=]|[^{WHITE_SPACE}=]+")
 _LINE_BREAK = "¶"
@@ -36,6 +38,8 @@ _EDGE_SIGNS = punctuation.replace("=", "") + "«»“”„‘’¿¡…"
 _OFFSETS = (-2, -1, 0, 1)
 _BLANKS = 2
 
+_MIN_EXAMPLES, _COMMON_SHARE = 20, 0.04
+
 _DIGIT_STEPS, _LENGTH_STEPS = (1, 3, 4, 5, 7, 9, 10, 12, 20), (2, 6, 16)
 _INNER_SIGNS, _OPENERS, _CLOSERS = "-./@", "(+\"'", ".,:)\"'"
 _FORM_SHAPE = (4, len(_DIGIT_STEPS) + 1, len(_LENGTH_STEPS) + 1, len(_INNER_SIGNS) + 1)
@@ -103,20 +107,15 @@ class Tagger:
     skip: np.ndarray
 
     @classmethod
-    def fit(cls, examples: Sequence[Example], epochs: int = 6, min_word_count: int = 4) -> "Tagger":
-        """Maximize the likelihood that belief propagation estimates, by AdaGrad over small batches.
-
-        Words are features if they occur ``min_word_count`` times outside spans, so no name is memorized.
-        """
-        kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
-        batches, seen = [], Counter()
+    def fit(cls, examples: Sequence[Example], epochs: int = 6) -> "Tagger":
+        """Maximize the likelihood that belief propagation estimates, by AdaGrad over small batches."""
+        kinds, batches = tuple(sorted({span.kind for _, spans in examples for span in spans})), []
         for batch in batched(examples, 32):
             tokens = _Tokens(pa.array([text for text, _ in batch], pa.string()))
             labels = np.full(len(tokens.chain), OUTSIDE)
             labels[tokens.real] = [label for example in batch for label in _token_labels(example, kinds)]
-            seen.update(tokens.lowered.take(tokens.codes[labels[tokens.real] == OUTSIDE]).to_pylist())
             batches.append((tokens, labels))
-        lexicon = pa.array(sorted(word for word, count in seen.items() if count >= min_word_count), pa.string())
+        lexicon = _telling_words(batches, len(examples))
 
         n_labels = len(kinds) + 1
         unary = np.zeros((len(_OFFSETS), n_labels, 2 + _N_FORMS + _N_EDGES + len(lexicon)), np.float32)
@@ -128,14 +127,16 @@ class Tagger:
                 part += 0.5 * slope / np.sqrt(square)
         return tagger
 
-    def spans(self, texts: pa.StringArray, min_probability: float = 0.5) -> dict[int, list[Span]]:
+    def spans(self, texts: pa.StringArray, min_probability: float = MIN_PROBABILITY) -> dict[int, list[Span]]:
         """The spans of the texts that have any, by the text's number.
 
-        A span is a run of tokens with the same likely label. Single letters alone identify nobody and make none.
+        A span is a run of tokens that more likely than not have the same kind, one of them with
+        ``min_probability``. Single letters alone identify nobody and make no span.
         """
         tokens = _Tokens(texts)
         marginals = self._beliefs(tokens, tokens.features(self.lexicon)).marginals
-        hits = np.flatnonzero(1 - marginals[OUTSIDE].take(tokens.real) > min_probability)
+        chances = 1 - marginals[OUTSIDE].take(tokens.real)
+        hits = np.flatnonzero(chances > min(min_probability, 0.5))
         if not len(hits):
             return {}
         owners, kinds = tokens.words.owners[hits], marginals[1:, tokens.real[hits]].argmax(axis=0)
@@ -144,8 +145,9 @@ class Tagger:
         for owner, numbers in groupby(range(len(hits)), owners.__getitem__):
             matches, spans = list(_TOKEN.finditer(texts[owner].as_py())), []
             for (kind, _), run in groupby(numbers, lambda number: (kinds[number], places[number] - number)):
+                run = list(run)
                 cores = [core for number in run if (core := _core(matches[places[number]]))]
-                if any(len(core) > 1 for core in cores):
+                if chances[hits[run]].max() >= min_probability and any(len(core) > 1 for core in cores):
                     spans.append(Span(self.kinds[kind], cores[0].start, cores[-1].stop))
             found[int(owner)] = spans
         return found
@@ -170,6 +172,22 @@ class Tagger:
         return unary, chain, skip + skip.T
 
 
+def _telling_words(batches: Sequence[tuple[_Tokens, np.ndarray]], n_examples: int) -> pa.StringArray:
+    """The words that get features of their own: the common ones, and those that mostly announce or make up spans.
+
+    Each must occur in many examples, so neither a name nor a word that preceded one by chance is memorized.
+    """
+    anywhere, at_spans = Counter(), Counter()
+    for tokens, labels in batches:
+        is_near = np.any([np.roll(labels, offset) != OUTSIDE for offset in _OFFSETS], axis=0)[tokens.real]
+        uses = list(zip(tokens.words.owners.tolist(), tokens.lowered.take(tokens.codes).to_pylist(), strict=True))
+        anywhere.update(word for _, word in set(uses))
+        at_spans.update(word for _, word in set(compress(uses, is_near)))
+    frequent = ((word, count) for word, count in anywhere.items() if count >= _MIN_EXAMPLES)
+    telling = (word for word, count in frequent if count >= _COMMON_SHARE * n_examples or 2 * at_spans[word] > count)
+    return pa.array(sorted(telling), pa.string())
+
+
 def _core(token: re.Match) -> range:
     """Where the token lies without the signs at its edges."""
     signs = _EDGE_SIGNS + "\n="

@@ -16,7 +16,7 @@ CHAIN_SWEEPS, LOOPY_SWEEPS = 2, 3
 
 # Similar tokens are joined only if the chain alone gives one of them this chance of being an entity.
 # Otherwise they agree already, and mere repetition must not add up to evidence.
-MIN_SUSPICION = 0.3
+MIN_SUSPICION = 0.5
 
 # No potential is taken as smaller than exp(-20) of the best, which keeps 32-bit products above zero.
 _LOG_FLOOR = -20.0
@@ -84,11 +84,17 @@ def propagate(scores: np.ndarray, chain: np.ndarray, skip: np.ndarray, tokens: n
 
 
 def pair_gradient(log_potential: np.ndarray, ends: tuple[np.ndarray, ...], labels: tuple[np.ndarray, ...]) -> np.ndarray:
-    """The log-likelihood's slope for one kind of edge: how often each pair of labels is seen, less expected."""
+    """The log-likelihood's slope for one kind of edge: how often each pair of labels is seen, less expected.
+
+    Pairs with ``OUTSIDE`` keep the log potential 0. They would only duplicate the tokens' own scores,
+    and this way the messages of ordinary words are uniform, so that a few sweeps converge.
+    """
     potential, (first, second) = np.exp(log_potential), map(_normalized, ends)
     expected = potential * (first / (first * (potential @ second)).sum(axis=0) @ second.T)
     seen = np.bincount(labels[0] * len(potential) + labels[1], minlength=potential.size).reshape(potential.shape)
-    return seen - expected
+    slopes = seen - expected
+    slopes[OUTSIDE] = slopes[:, OUTSIDE] = 0
+    return slopes
 
 
 def _potentials(scores: np.ndarray) -> np.ndarray:
