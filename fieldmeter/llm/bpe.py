@@ -41,6 +41,7 @@ class Tokenizer:
     """A vocabulary in which a token's id is also its merge rank. It must hold all 256 single bytes.
 
     There are no special tokens: their spellings in a text are encoded like any other text.
+    The pattern's letters and digits are those of the Unicode version of the ``regex`` package.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
