@@ -26,12 +26,16 @@ from fieldmeter.functions.numbers import floor_div
 from fieldmeter.llm.documents import whole_text
 from fieldmeter.llm.joins import stage_lookup
 from fieldmeter.llm.tasks import per_partition
+from fieldmeter.operators.joins import join_null_safe
 
 # A block holds this many consecutive turn numbers of one conversation.
 BLOCK_TURNS = 128
 
 _ROWS_AT_ONCE = 256
 
+# What follows the escape sign in an escape sequence.
+_CODE_SIGNS = "0123456789abcdef;"
+
 
 class Segment(NamedTuple):
     text: str
@@ -70,7 +74,7 @@ class Template:
 
     def __post_init__(self) -> None:
         initials = [self.escape, *(marker[:1] for marker in (self.opener, self.role_end, self.closer, *self.reserved))]
-        if len(self.escape) != 1 or self.escape in initials[1:] or any(sign in "0123456789abcdef;" for sign in initials):
+        if len(self.escape) != 1 or self.escape in initials[1:] or any(sign in _CODE_SIGNS for sign in initials):
             raise ValueError("markers must not be empty or begin with a character of an escape sequence")
         targets = {state for moves in self.transitions.values() for state in moves.values()}
         if not self.transitions or not targets.union(self.final_states) <= set(self.transitions):
@@ -172,6 +176,8 @@ def _in_blocks(rows: DataFrame, *ties: str) -> DataFrame:
 
 def _block_entries(roles: DataFrame, template: Template) -> DataFrame:
     """The ``state`` and ``position`` at which each block begins, for all but a conversation's first."""
+    spans = roles.groupBy("conv_id").agg((F.min("block") < F.max("block")).alias("is_long"))
+    roles = join_null_safe(roles, stage_lookup(spans.where("is_long")), ["conv_id"], "left_semi")
     fields = "block long, n_turns long, exits array<string>"
     summaries = _per_group(_in_blocks(roles), ["conv_id", "block"], partial(_summarize_block, template), fields)
     ordered = summaries.repartition("conv_id").sortWithinPartitions("conv_id", "block")
@@ -225,7 +231,7 @@ def _per_group(
     row_type = pa.struct(to_arrow_schema(schema))
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
+        pieces = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
         groups = groupby((row for piece in pieces for row in piece.to_pylist()), lambda row: [row[key] for key in keys])
         results = ((key[0], *result) for key, rows in groups for result in scan(rows))
         for some in batched(results, _ROWS_AT_ONCE):
