@@ -25,6 +25,7 @@ UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 UNKNOWN_URL = "about:blank"
 
 _DIGEST_LABEL = "sha256:"
+_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n"
 
 
 @dataclass(frozen=True)
@@ -60,17 +61,14 @@ class Archive:
         The payload of an HTTP message is its body, and that of any other record is its whole block. A record
         whose length differs from what it declares fails the job.
         """
-        record = F.col("record")
-        block_start, block_end = _after_blank_line(record, F.lit(0)), F.octet_length(record) - len(BLANK_LINE)
-        fields = F.substring(record, 1, block_start)
-        is_sound = (_field(fields, "Content-Length").try_cast("long") == block_end - block_start) & F.endswith(
-            record, F.lit(BLANK_LINE)
-        )
-        cut = F.when(_field(fields, "Content-Type").startswith("application/http"), _after_blank_line(record, block_start))
-        cut = F.when(is_sound, F.least(F.coalesce(cut, block_start), block_end)).otherwise(
-            F.raise_error(F.lit("a record is cut off or is no WARC record"))
-        )
-        parts = records.where(record.isNotNull()).select(record, cut.alias("cut"))
+        record, fields = F.col("record"), F.col("fields")
+        block_start, block_end = F.octet_length(fields), F.octet_length(record) - len(BLANK_LINE)
+        has_its_length = _field(fields, "Content-Length").try_cast("long") == block_end - block_start
+        is_http = _field(fields, "Content-Type").startswith("application/http")
+        cut = F.least(F.when(is_http, _after_blank_line(record, block_start)).otherwise(block_start), block_end)
+        failure = F.raise_error(F.lit("a record is cut off or is no WARC record"))
+        cut = F.when(has_its_length & F.endswith(record, F.lit(BLANK_LINE)), cut).otherwise(failure)
+        parts = records.where(record.isNotNull()).select(record, _fields(record).alias("fields")).withColumn("cut", cut)
         rows = parts.select(
             F.substring(record, 1, F.col("cut")).alias("header"),
             F.substring(record, F.col("cut") + 1, block_end - F.col("cut")).alias("payload"),
@@ -88,13 +86,14 @@ class Archive:
         n_records = filesystem.read_json(self.spark, f"{self.path}/manifest.json")["n_records"]
         headers = read_parquet(self.spark, f"{self.path}/headers", "header binary, digest string, has_payload boolean")
         payloads = read_parquet(self.spark, f"{self.path}/payloads", "digest string, payload binary")
-        payloads = payloads.withColumns({"found": F.sha2("payload", 256), "n_bytes": F.octet_length("payload").cast("long")})
+        n_bytes = F.octet_length("payload").cast("long")
+        payloads = payloads.withColumns({"found": F.sha2("payload", 256), "n_bytes": n_bytes})
         joined = spread_join(headers, payloads, "digest", n_rows=n_records, spread_by="header", how="left")
         damage = F.raise_error(F.concat(F.lit("missing or damaged payload "), "digest"))
         verified = joined.where(F.when(F.col("found") == F.col("digest"), True).otherwise(damage))
 
         header = F.col("header")
-        fields = F.substring(header, 1, _after_blank_line(header, F.lit(0)))
+        fields = _fields(header)
         body = F.when(F.col("has_payload"), F.col("payload")).otherwise(F.lit(b""))
         return verified.select(
             F.concat(header, body, F.lit(BLANK_LINE)).alias("record"),
@@ -119,7 +118,7 @@ class Archive:
         if filesystem.exists(self.spark, self.path) and filesystem.list_names(self.spark, self.path):
             raise FileExistsError(f"{self.path} is not empty")
         counts, size = stage_measured(index.groupBy("digest").count(), n_repeated=F.count_if(F.col("count") > 1))
-        payloads, written = measured(_distinct_payloads(contents.select("digest", "payload"), counts, size["n_repeated"]))
+        payloads, written = measured(_distinct_payloads(contents, counts, size["n_repeated"]))
         payloads.write.parquet(f"{self.path}/payloads", compression="zstd")
         if written.get["n_rows"] != size["n_rows"]:
             raise ValueError("different payloads share a digest, or the input changed while it was stored")
@@ -131,17 +130,19 @@ class Archive:
 
 def _distinct_payloads(contents: DataFrame, counts: DataFrame, n_repeated: int) -> DataFrame:
     """Copies are compared byte for byte. While few digests repeat, the other payloads are not shuffled."""
+    contents = contents.select("digest", "payload")
     if n_repeated * 2 * ROW_BYTES > MAX_BROADCAST_BYTES:
         return contents.distinct()
     if not n_repeated:
         return contents
     repeated = F.broadcast(counts.where(F.col("count") > 1))
-    return contents.join(repeated, "digest", "left_anti").union(contents.join(repeated, "digest", "left_semi").distinct())
+    copies = contents.join(repeated, "digest", "left_semi")
+    return contents.join(repeated, "digest", "left_anti").union(copies.distinct())
 
 
 def _page_header(revisits: Column, crawled_at: str) -> Column:
     """The WARC and HTTP header lines of a page. A field whose value is null is left out."""
-    http = F.format_string("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %s\r\n\r\n", "n_bytes")
+    http = F.format_string(_HTTP_HEADER, "n_bytes")
     fields = {
         "WARC-Type": F.when(revisits, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(F.col("page")),
@@ -169,11 +170,16 @@ def _page_id(record_id: Column) -> Column:
     return F.regexp_extract(record_id, "^<urn:page:(-?[0-9]+):", 1).try_cast("long")
 
 
+def _fields(record: Column) -> Column:
+    """The WARC header at the start of a record, with its closing blank line."""
+    return F.substring(record, 1, _after_blank_line(record, F.lit(0)))
+
+
 def _field(fields: Column, name: str) -> Column:
     return F.nullif(F.regexp_extract(fields.cast("string"), rf"(?i)\r\n{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
 def _after_blank_line(content: Column, start: Column) -> Column:
-    """How many bytes lead up to the end of the first blank line after ``start`` bytes. Latin-1 keeps bytes and characters in step."""
+    """The offset after the first blank line from the offset ``start``. In Latin-1, each byte is one character."""
     found = F.position(F.lit(BLANK_LINE.decode()), F.decode(content, "ISO-8859-1"), start + 1)
     return F.when(found > 0, found + len(BLANK_LINE) - 1)

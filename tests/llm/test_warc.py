@@ -1,5 +1,6 @@
 """The content-addressed archive, checked by an independent reading of its records. All pages are made up."""
 
+import gzip
 import io
 from hashlib import sha256
 
@@ -9,6 +10,7 @@ import pytest
 
 from fieldmeter.llm import queries
 from fieldmeter.llm.warc import Archive
+from fieldmeter.llm.warc_files import read_warc_files
 from fieldmeter.workspace import small_table
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, multiset, run_sql
@@ -53,7 +55,10 @@ def test_payloads_are_stored_once_and_records_come_back_well_formed(spark, archi
     records = archive.records().collect()
     revisited = {3: 2, None: 2, 9: -8}
     assert multiset([(row.page_id, row.record_type, row.refers_to, row.payload) for row in records]) == multiset(
-        [(page, "revisit" if page in revisited else "response", revisited.get(page), (html or "").encode()) for page, _, html in PAGES]
+        [
+            (page, "revisit" if page in revisited else "response", revisited.get(page), (html or "").encode())
+            for page, _, html in PAGES
+        ]
     )
     assert pq.read_table(f"{archive.path}/payloads").num_rows == 4
     responses = {row.record_id for row in records if row.record_type == "response"}
@@ -66,7 +71,8 @@ def test_payloads_are_stored_once_and_records_come_back_well_formed(spark, archi
 
 def test_foreign_records_are_rebuilt_byte_for_byte(spark, archive, tmp_path):
     def record(kind, block):
-        return b"WARC/1.1\r\nX-Odd:  \xc3\xa9 \r\nContent-Type: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (kind, len(block), block)
+        header = b"WARC/1.1\r\nX-Odd:  \xc3\xa9 \r\nContent-Type: %s\r\nContent-Length: %d" % (kind, len(block))
+        return b"%s\r\n\r\n%s\r\n\r\n" % (header, block)
 
     image = bytes(range(256)) + b"\r\n\r\n\xff"
     records = [
@@ -86,6 +92,20 @@ def test_foreign_records_are_rebuilt_byte_for_byte(spark, archive, tmp_path):
         Archive(spark, str(tmp_path / "other")).store_records(small_table(spark, [[records[0][:-9]]], "record binary"))
 
 
+def test_exported_files_are_read_back_plain_or_compressed(spark, archive, tmp_path):
+    archive.store_pages(pages_of(spark, PAGES))
+    archive.export(str(tmp_path / "plain"))
+    records = multiset(archive.records().select("record"))
+    assert multiset(read_warc_files(spark, str(tmp_path / "plain"))) == records
+
+    packed = tmp_path / "packed.warc.gz"
+    packed.write_bytes(b"".join(gzip.compress(record) for (record,) in records.elements()))
+    assert multiset(read_warc_files(spark, str(packed))) == records
+    packed.write_bytes(packed.read_bytes()[:-30])
+    with pytest.raises(Exception, match="packed.warc.gz is cut off"):
+        read_warc_files(spark, str(packed)).count()
+
+
 @pytest.mark.parametrize("left", [[b"changed"], []])
 def test_a_damaged_or_missing_payload_is_noticed(spark, archive, tmp_path, left):
     archive.store_pages(pages_of(spark, PAGES[:1]).coalesce(1))
@@ -108,4 +128,5 @@ def test_the_query_matches_sql(spark, data_dir, tmp_path):
     distinct_ids = [page for page in dict.fromkeys(PAGES) if page[0] is not None]
     pq.write_table(pages_of(spark, distinct_ids).toArrow(), tmp_path / "pages.parquet")
     for folder in (data_dir, str(tmp_path)):
-        assert_same_rows(queries.archived_pages(spark, folder).drop("record_sha256"), run_sql(queries.ARCHIVED_PAGES_SQL, folder))
+        found = queries.archived_pages(spark, folder).drop("record_sha256")
+        assert_same_rows(found, run_sql(queries.ARCHIVED_PAGES_SQL, folder))
