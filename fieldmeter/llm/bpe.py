@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmeter import filesystem
-from fieldmeter.llm.arrays import as_lists, as_struct, flat_bytes, offsets_of
+from fieldmeter.llm.arrays import as_lists, as_struct, flat_bytes
 from fieldmeter.llm.perfect_hash import PerfectHash
 from fieldmeter.llm.tasks import per_text, ship_library
 
@@ -109,7 +109,9 @@ class Tokenizer:
         """
         rank_of, size = self._ranks.get, len(piece)
         following, preceding = list(range(1, size + 2)), list(range(-1, size))
-        heap = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
+        heap = [
+            (rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None
+        ]
         heapify(heap)
         while heap:
             _, left, right, end = heappop(heap)

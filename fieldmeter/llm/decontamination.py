@@ -7,7 +7,6 @@ join on seeds, and each pair that could reach the threshold is tiled.
 """
 
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -78,7 +77,7 @@ class Decontaminator:
         return scored.where(F.col("coverage") >= self.threshold)
 
     def report(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """One row per document: ``doc_id, contaminated, n_items``, and the ``item_id, coverage, n_tiles`` of its worst leak.
+        """One row per document: ``doc_id, contaminated, n_items``, and its worst leak's ``item_id, coverage, n_tiles``.
 
         The worst leak has the highest coverage, then the smallest item id. Without one, the id is null and the rest 0.
         """
@@ -116,7 +115,8 @@ class Decontaminator:
         has it with all of them. Where it is too short to make a leak alone, it is left out of the
         join and its share of the item is ``granted`` to every candidate, so no leak is missed.
         """
-        seeds = items.select("item_row", F.size("item_tokens").alias("n_words"), F.posexplode("seeds").alias("at", "seed"))
+        sized = items.withColumn("n_words", F.size("item_tokens"))
+        seeds = sized.select("item_row", "n_words", F.posexplode("seeds").alias("at", "seed"))
         spread = seeds.groupBy("seed").agg((F.min("item_row") < F.max("item_row")).alias("common"))
         seeds = stage(joins.spread_join(seeds, spread, "seed", n_rows=n_words, spread_by="item_row"))
         places = seeds.where("common").withColumn("at", F.explode(F.sequence("at", F.col("at") + self.min_match - 1)))
@@ -141,7 +141,8 @@ def _bloom_filter(seeds: DataFrame, n_seeds: int) -> np.ndarray:
     order = min(max(n_seeds, 1).bit_length() + 8, MAX_FILTER_ORDER)
     probes = F.array(*(F.shiftrightunsigned(F.shiftleft("seed", shift), 64 - order) for shift in _PROBE_SHIFTS))
     bits = seeds.select(F.explode(probes).alias("bit"))
-    words = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
+    merged = F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")
+    words = bits.groupBy(F.shiftright("bit", 6).alias("word")).agg(merged)
     filled, bloom = words.toArrow(), np.zeros(1 << order - 6, np.int64)
     bloom[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return bloom.view(np.uint64)

@@ -131,7 +131,7 @@ class Network:
     def _predict(
         self, weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The targets' log probabilities. With ``slopes``, also fill the output layer's and return the states' errors."""
+        """The targets' log probabilities. With ``slopes``, also fill the output layer's and give the states' errors."""
         class_of = np.repeat(np.arange(len(self.class_edges) - 1, dtype=np.uint16), np.diff(self.class_edges))
         order = np.argsort(class_of.take(targets.ravel()), kind="stable")
         symbols = targets.ravel().take(order)
@@ -154,7 +154,9 @@ class Network:
         back = back.reshape(targets.shape)
         return found.take(back), slopes and errors.take(back, axis=0)[..., :-1].transpose(0, 2, 1)
 
-    def _backward(self, weights: Weights, trace: _Trace, inputs: np.ndarray, errors: np.ndarray, slopes: Weights) -> None:
+    def _backward(
+        self, weights: Weights, trace: _Trace, inputs: np.ndarray, errors: np.ndarray, slopes: Weights
+    ) -> None:
         units, flowing = self.units, 0
         at_gates, at_embedding = np.empty_like(trace.gates[0]), np.empty_like(trace.embedded)
         for step in reversed(range(len(inputs))):

@@ -202,9 +202,11 @@ def _frequent_words(counts: DataFrame, settings: Settings) -> Lexicon:
         if (room := room - n_words) < 0:
             break
         cutoff = one_level
-    table = words.where(level >= cutoff).select("token", "n").toArrow().sort_by([("n", "descending"), ("token", "ascending")])
+    table = words.where(level >= cutoff).select("token", "n").toArrow()
+    table = table.sort_by([("n", "descending"), ("token", "ascending")])
     n_words = min(settings.n_words, table.num_rows)
-    return Lexicon(table["token"].cast(pa.string()).combine_chunks(), table["n"].to_numpy(), n_words, settings.n_spellings)
+    tokens = table["token"].cast(pa.string()).combine_chunks()
+    return Lexicon(tokens, table["n"].to_numpy(), n_words, settings.n_spellings)
 
 
 def _symbol_masses(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:

@@ -87,7 +87,8 @@ def known_texts() -> Iterator[tuple[str, str]]:
     """Each identifier with each wording by which it is recognized."""
     yield ALL_RIGHTS_RESERVED, "All rights reserved."
     for license_id, title, text in FULL_TEXTS:
-        for heading, reservation in product(("", title, f"The {title}", f"The {title} ({license_id})"), ("", "All rights reserved.")):
+        headings = ("", title, f"The {title}", f"The {title} ({license_id})")
+        for heading, reservation in product(headings, ("", "All rights reserved.")):
             yield license_id, f"{heading}\n{reservation}\n{text}"
     for (short, family, versions), work in product(GNU_LICENSES, ("program", "library")):
         for version in versions.split():

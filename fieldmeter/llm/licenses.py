@@ -56,7 +56,8 @@ def default_catalog(spark: SparkSession) -> DataFrame:
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """A catalog from a folder with one file per licence, named by its identifier and perhaps ".txt"."""
     files = spark.read.text(escape_glob(folder), wholetext=True)
-    return files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license_id"), F.col("value").alias("text"))
+    license_id = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return files.select(license_id.alias("license_id"), F.col("value").alias("text"))
 
 
 def canonical_digest(text: Column) -> Column:

@@ -53,7 +53,7 @@ _FILLER = "It was late, and the rest of them went on with their work. Nothing mo
 
 
 def planted_examples(passages: Sequence[str], n_examples: int, seed: int) -> list[Example]:
-    """Make examples from ``passages``, used in turn. Those with a digit or an at sign may hold real data, and are not."""
+    """Make examples from ``passages`` in turn. Those with a digit or an at sign may hold real data and are left out."""
     random = Random(seed)
     passages = [passage for passage in passages if passage.strip() and not re.search("[0-9@]", passage)] or [_FILLER]
     return [_plant(passages[number % len(passages)], random) for number in range(n_examples)]
@@ -67,7 +67,8 @@ def _plant(passage: str, random: Random) -> Example:
     inserts = [(random.choice([cue, cue[0].upper() + cue[1:]]), value, kind)]
     for _ in range(random.choice([0, 0, 1, 2, 3])):
         mention = random.choice([value, value.split()[-1], value.split()[0]]) if kind == "name" else value
-        inserts.append((random.choice(["{}", "{}", "{},", "{}."]), random.choice([mention] * 5 + [mention.upper()]), kind))
+        mention = random.choice([mention] * 5 + [mention.upper()])
+        inserts.append((random.choice(["{}", "{}", "{},", "{}."]), mention, kind))
     for _ in range(3):
         decoy = " ".join([_invent(DECOYS, random)] * random.choice([1] * 9 + [6]))
         inserts += [("{}", decoy, None)] * random.choice([1, 1, 1, 2])
@@ -89,7 +90,8 @@ def _plant(passage: str, random: Random) -> Example:
 def _invent(forms: str, random: Random) -> str:
     def fill(slot: re.Match) -> str:
         if slot.group() == "@":
-            syllables = (random.choice("bcdfghklmnprstvwz") + random.choice("aeiou") for _ in range(random.randint(2, 4)))
+            consonants = random.choices("bcdfghklmnprstvwz", k=random.randint(2, 4))
+            syllables = (consonant + random.choice("aeiou") for consonant in consonants)
             return "".join(syllables).capitalize()
         choices = {"#": digits, "^": ascii_uppercase, "%": digits + "abcdef", "?": ascii_letters + digits}
         return random.choice(choices[slot.group()])

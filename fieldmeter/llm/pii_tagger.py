@@ -121,7 +121,8 @@ class Tagger:
         unary = np.zeros((len(_OFFSETS), n_labels, 2 + _N_FORMS + _N_EDGES + len(lexicon)), np.float32)
         weights = (unary, *np.zeros((2, n_labels, n_labels), np.float32))
         tagger, squares = cls(kinds, lexicon, *weights), [np.ones_like(part) for part in weights]
-        for tokens, features, labels in [(tokens, tokens.features(lexicon), labels) for tokens, labels in batches] * epochs:
+        prepared = [(tokens, tokens.features(lexicon), labels) for tokens, labels in batches]
+        for tokens, features, labels in prepared * epochs:
             for part, square, slope in zip(weights, squares, tagger._gradient(tokens, features, labels), strict=True):
                 square += slope * slope
                 part += 0.5 * slope / np.sqrt(square)
@@ -168,7 +169,8 @@ class Tagger:
             active = features.take(np.roll(tokens.chain, -offset), axis=1).ravel()
             slopes[:] = [np.bincount(active, np.tile(error, len(features)), slopes.shape[1]) for error in errors]
         chain = pair_gradient(self.chain, beliefs.chain_ends, (labels[:-1], labels[1:]))
-        skip = pair_gradient(self.skip, beliefs.skip_ends, (labels[edges.hubs].repeat(edges.degrees), labels[edges.spokes]))
+        hub_labels = labels[edges.hubs].repeat(edges.degrees)
+        skip = pair_gradient(self.skip, beliefs.skip_ends, (hub_labels, labels[edges.spokes]))
         return unary, chain, skip + skip.T
 
 

@@ -69,14 +69,17 @@ class QualityModel:
         texts = documents.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
         texts = texts.groupBy(F.xxhash64(F.lit(seed), "doc_id").alias("draw"), "good").agg(F.min("text").alias("text"))
         set_aside = F.pmod("draw", _CALIBRATION_ONE_IN) == 0
-        sample, size = stage_measured(texts, n_good=F.sum("good"), n_bytes=F.sum(F.when(~set_aside, F.octet_length("text"))))
+        training_bytes = F.sum(F.when(~set_aside, F.octet_length("text")))
+        sample, size = stage_measured(texts, n_good=F.sum("good"), n_bytes=training_bytes)
         if not 0 < (size["n_good"] or 0) < size["n_rows"] or size["n_bytes"] is None:
             return cls(np.zeros(N_WEIGHTS, np.float32))
 
         spark = documents.sparkSession
         ship_library(spark)
-        shard = F.pmod(F.xxhash64("draw"), size["n_bytes"] // SHARD_BYTES + 1)
-        shards = sample.where(~set_aside).withColumn("shard", shard).repartition(size["n_bytes"] // SHARD_BYTES * 4 + 1, "shard")
+        n_shards = size["n_bytes"] // SHARD_BYTES + 1
+        shard = F.pmod(F.xxhash64("draw"), n_shards)
+        # Spare partitions make it rare for two shards to meet in one task.
+        shards = sample.where(~set_aside).withColumn("shard", shard).repartition(4 * n_shards - 3, "shard")
         weights = average_weights(shards.groupBy("shard").applyInArrow(_fit_shard, WEIGHTS_SCHEMA), size["n_rows"])
 
         margin = per_text(spark, lambda some: pa.array(_margins(weights, some, Words.split(some))), "double")
@@ -124,23 +127,29 @@ def _features(texts: pa.StringArray, words: Words) -> Iterator[tuple[np.ndarray,
     key_type = np.uint32 if len(texts) < 1 << 32 - HASH_BITS else np.uint64
     text_keys = np.arange(len(texts) + 1, dtype=key_type) << HASH_BITS
     for family, (units, offsets, order) in enumerate(families):
+        # A key is a text's number followed by an n-gram's hash, so sorting lines up the repeats within each text.
         lengths = np.diff(offsets)
         keys = np.repeat(text_keys[:-1], lengths)
         cells = window_hashes(units, order) >> 64 - HASH_BITS
         keys[: len(cells)] |= cells.astype(key_type)
+        # N-grams that run into the next text get the highest key and are cut off.
         for from_end in range(1, order):
             keys[offsets[1:][lengths >= from_end] - from_end] = text_keys[-1]
         keys.sort()
         n_grams = np.maximum(lengths - order + 1, 0)
         keys = keys[: n_grams.sum()]
-        firsts = np.flatnonzero(np.concatenate([keys[:1] == keys[:1], keys[1:] != keys[:-1]]))
+        is_first = np.ones(len(keys), bool)
+        is_first[1:] = keys[1:] != keys[:-1]
+        firsts = np.flatnonzero(is_first)
         rows = np.searchsorted(firsts, offsets_of(n_grams))
-        shares = np.diff(firsts, append=len(keys)).astype(np.float32) / np.repeat(n_grams.astype(np.float32), np.diff(rows))
+        counts = np.diff(firsts, append=len(keys)).astype(np.float32)
+        shares = counts / np.repeat(n_grams.astype(np.float32), np.diff(rows))
         yield (keys[firsts] & (1 << HASH_BITS) - 1).astype(np.int32) + (family << HASH_BITS), np.sqrt(shares), rows
 
 
 def _margins(weights: np.ndarray, texts: pa.StringArray, words: Words) -> np.ndarray:
-    parts = (run_sums(weights.take(cells) * values, rows, np.float64) for cells, values, rows in _features(texts, words))
+    families = _features(texts, words)
+    parts = (run_sums(weights.take(cells) * values, rows, np.float64) for cells, values, rows in families)
     return sum(parts) + weights[-1]
 
 
@@ -150,8 +159,9 @@ def _fit_shard(shard: pa.Table) -> pa.Table:
     for texts in slices(shard["text"].chunks, SLICE_BYTES):
         families = list(_features(texts, Words.split(texts)))
         for row in range(len(texts)):
-            own = [(cells[rows[row] : rows[row + 1]], values[rows[row] : rows[row + 1]]) for cells, values, rows in families]
-            examples.append([np.concatenate(parts) for parts in zip(*own, strict=True)])
+            parts = [(cells, values, slice(rows[row], rows[row + 1])) for cells, values, rows in families]
+            own = [(cells[part], values[part]) for cells, values, part in parts]
+            examples.append([np.concatenate(side) for side in zip(*own, strict=True)])
     weights, good = np.zeros(N_WEIGHTS, np.float32), shard["good"].to_pylist()
     for epoch in range(_EPOCHS):
         for row in np.random.default_rng(epoch).permutation(len(examples)):

@@ -117,7 +117,8 @@ def _uncrowded(entries: DataFrame, max_distance: int) -> DataFrame:
             return reduce(DataFrame.union, finished, entries)
         finished.append(entries.join(crowded, _BUCKET, "left_anti"))
         finer = [(mask, mask | block) for mask in masks for block in _blocks(~mask, max_distance + 1)]
-        split = entries.join(crowded, _BUCKET, "left_semi").join(small_table(spark, finer, "mask long, finer long"), "mask")
+        members = entries.join(crowded, _BUCKET, "left_semi")
+        split = members.join(small_table(spark, finer, "mask long, finer long"), "mask")
         entries = stage(_bucketed(split.select("fingerprint", F.col("finer").alias("mask")).distinct()))
 
 

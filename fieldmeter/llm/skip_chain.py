@@ -4,6 +4,7 @@ Tokens form a chain, and *skip edges* also join distant tokens that should agree
 out as (label, token), and each sweep updates all messages at once.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,7 +53,9 @@ class Beliefs:
     skip_ends: tuple[np.ndarray, np.ndarray]
 
 
-def propagate(scores: np.ndarray, chain: np.ndarray, skip: np.ndarray, tokens: np.ndarray, groups: np.ndarray) -> Beliefs:
+def propagate(
+    scores: np.ndarray, chain: np.ndarray, skip: np.ndarray, tokens: np.ndarray, groups: np.ndarray
+) -> Beliefs:
     """Sum-product inference from log potentials: per token, per (left, right) neighbours and per (hub, spoke).
 
     Those of the ``tokens`` that have equal ``groups`` are similar.
@@ -83,7 +86,7 @@ def propagate(scores: np.ndarray, chain: np.ndarray, skip: np.ndarray, tokens: n
     return Beliefs(_normalized(local * from_left * from_right), edges, chain_ends, (hub_ends, spoke_ends))
 
 
-def pair_gradient(log_potential: np.ndarray, ends: tuple[np.ndarray, ...], labels: tuple[np.ndarray, ...]) -> np.ndarray:
+def pair_gradient(log_potential: np.ndarray, ends: Sequence[np.ndarray], labels: Sequence[np.ndarray]) -> np.ndarray:
     """The log-likelihood's slope for one kind of edge: how often each pair of labels is seen, less expected.
 
     Pairs with ``OUTSIDE`` keep the log potential 0. They would only duplicate the tokens' own scores,

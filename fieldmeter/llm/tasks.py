@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fieldmeter import filesystem
 from fieldmeter.llm.arrays import slices
@@ -58,8 +59,9 @@ def per_text(
 
 
 def per_partition(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
+    """``mapInArrow`` for a function that needs this library."""
     ship_library(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 

@@ -51,6 +51,7 @@ def _repeated_words(words: Words) -> np.ndarray:
     starts = starts[pc.is_in(hashes, twice).to_numpy(zero_copy_only=False)]
 
     windows = np.column_stack([words.owners[starts], codes[starts[:, None] + np.arange(REPEAT_WINDOW)]])
-    as_bytes = pa.Array.from_buffers(pa.binary(8 * windows.shape[1]), len(windows), [None, pa.py_buffer(windows.tobytes())])
+    packed = pa.py_buffer(windows.tobytes())
+    as_bytes = pa.Array.from_buffers(pa.binary(windows.itemsize * windows.shape[1]), len(windows), [None, packed])
     kinds = as_bytes.dictionary_encode().indices.to_numpy()
     return run_sums(words.covered(starts[np.bincount(kinds)[kinds] > 1], REPEAT_WINDOW), words.offsets)

@@ -85,7 +85,8 @@ def test_odd_rows_come_back_exactly_without_a_shuffle(spark, tokenizer):
 
 def test_bad_ids_decode_to_null_and_half_a_character_to_a_replacement(spark, tokenizer, ranks):
     lists = [None, [1, None], [-1], [10**6], [], [ranks[b"\xc3"]]]
-    decoded = decode_documents(small_table(spark, list(enumerate(lists)), "doc_id long, ids array<int>").coalesce(1), tokenizer)
+    encoded = small_table(spark, list(enumerate(lists)), "doc_id long, ids array<int>")
+    decoded = decode_documents(encoded.coalesce(1), tokenizer)
     assert [row.text for row in sorted(decoded.collect())] == [None, None, None, None, "", "�"]
 
 

@@ -14,7 +14,8 @@ from tests.llm.corpus import with_clashing_columns
 from tests.support import multiset
 
 HEADINGS = Template(opener="### ", role_end=": ", closer="\n\n", separator="", escape="%")
-TRICKY = st.lists(st.sampled_from([*"\\<>#% :\n;a", "5c", "<turn>", "</turn>", "### ", "<|endoftext|>"]), max_size=8).map("".join)
+PIECES = [*"\\<>#% :\n;a", "5c", "<turn>", "</turn>", "### ", "<|endoftext|>"]
+TRICKY = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
 
 
 def turns_of(spark, rows):
@@ -30,7 +31,8 @@ def digest(text):
 def test_any_turns_are_read_back_and_none_forges_a_marker(template, turns):
     segments = [template.segments(role, text) for role, text in turns]
     assert list(template.parse("".join(segment.text for turn in segments for segment in turn))) == turns
-    assert not any(marker in turn[1].text for turn in segments for marker in (template.opener, template.closer, *template.reserved))
+    markers = (template.opener, template.closer, *template.reserved)
+    assert not any(marker in turn[1].text for turn in segments for marker in markers)
 
 
 def test_the_loss_covers_what_the_template_declares():
@@ -56,9 +58,10 @@ def test_turn_order_is_judged_alike_in_one_block_or_many(spark, monkeypatch, as_
     monkeypatch.setattr(chat, "BLOCK_TURNS", block_turns)
     roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
     in_place = {"suata": 5, "uau": 3, "a": 0, "uauuaua": 3, "uasua": 2, "ua" * 300: 600}
-    rows = [(number, turn - 3, roles[sign], "hi") for number, signs in enumerate(in_place) for turn, sign in enumerate(signs)]
+    turns = [(number, signs, at) for number, signs in enumerate(in_place) for at in range(len(signs))]
+    rows = [(number, at - 3, roles[signs[at]], "hi") for number, signs, at in turns]
     formatted = format_conversations(turns_of(spark, reversed(rows)))
-    expected = [(number, at, at < count) for number, (signs, count) in enumerate(in_place.items()) for at in range(len(signs))]
+    expected = [(number, at, at < in_place[signs]) for number, signs, at in turns]
     assert multiset(formatted.selectExpr("conv_id", "position", "state IS NOT NULL")) == multiset(expected)
     verdicts = [(row.in_order, row.complete) for row in sorted(read_back(formatted).collect())]
     assert verdicts == [(True, True), (True, False), (False, False), (False, False), (False, False), (True, True)]

@@ -25,7 +25,7 @@ def tiles_by_definition(item, text, min_match):
 
     def run(start, at):
         length = 0
-        while start + length < len(item) and at + length < len(text) and None is not item[start + length] == text[at + length]:
+        while length < min(len(item) - start, len(text) - at) and None is not item[start + length] == text[at + length]:
             length += 1
         return length
 
@@ -41,7 +41,8 @@ def tiles_by_definition(item, text, min_match):
 @settings(max_examples=300)
 @given(st.lists(st.integers(-1, 1), max_size=45), st.data(), st.integers(1, 5))
 def test_tiling_equals_its_definition(item, data, min_match):
-    cuts = data.draw(st.lists(st.tuples(st.integers(0, 45), st.integers(0, 30), st.sampled_from([None, 0])), max_size=4))
+    cut = st.tuples(st.integers(0, 45), st.integers(0, 30), st.sampled_from([None, 0]))
+    cuts = data.draw(st.lists(cut, max_size=4))
     text = [token for start, length, between in cuts for token in (*item[start : start + length], between)]
     assert greedy_tiles(item, text, min_match) == tiles_by_definition(item, text, min_match)
 
@@ -77,17 +78,19 @@ def test_shared_wording_is_no_leak_alone_but_counts_towards_one(spark, monkeypat
     # A filter of 64 bits lets nearly every seed through.
     monkeypatch.setattr(decontamination, "MAX_FILTER_ORDER", 6)
     wording = "answer the following question in one word"
-    items = [(number, f"{wording} {prose(13, seed=number, line_words=99)}") for number in range(30)] + [(30, wording + " now")]
+    items = [(number, f"{wording} {prose(13, seed=number)}") for number in range(30)] + [(30, f"{wording} now")]
     texts = [(1, wording), (2, f"{' '.join(items[4][1].split()[-5:])} so {wording}"), (3, prose(200, seed=77))]
     leaks = Decontaminator().leaks(documents_of(spark, texts), benchmark_of(spark, items))
-    assert multiset(leaks.select("doc_id", "item_id", "coverage")) == multiset([(1, 30, 7 / 8), (2, 30, 7 / 8), (2, 4, 0.6)])
+    expected = [(1, 30, 7 / 8), (2, 30, 7 / 8), (2, 4, 0.6)]
+    assert multiset(leaks.select("doc_id", "item_id", "coverage")) == multiset(expected)
 
 
 def test_odd_rows_are_judged_one_by_one(spark):
     leaky = [(None, " ".join(ITEM)), (4, " ".join(ITEM)), (4, " ".join(ITEM))]
     documents = with_clashing_columns(documents_of(spark, ODD_ROWS + leaky))
     benchmark = benchmark_of(spark, [(2, " ".join(ITEM)), (1, " ".join(ITEM))])
-    expected = [(doc_id, False, 0, None, 0.0, 0) for doc_id, _ in ODD_ROWS] + [(doc_id, True, 2, 1, 1.0, 1) for doc_id, _ in leaky]
+    expected = [(doc_id, False, 0, None, 0.0, 0) for doc_id, _ in ODD_ROWS]
+    expected += [(doc_id, True, 2, 1, 1.0, 1) for doc_id, _ in leaky]
     assert multiset(Decontaminator().report(documents, benchmark)) == multiset(expected)
     clean = Decontaminator().clean(documents, benchmark)
     assert multiset(clean) == multiset(with_clashing_columns(documents_of(spark, ODD_ROWS)))
@@ -109,4 +112,5 @@ def test_the_query_flags_just_the_documents_that_quote_an_item(spark, larger_dat
     texts = {doc_id: plain(text) for doc_id, text in table_rows(larger_data_dir, "documents")}
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts.items()]
     assert any(quotes for _, quotes in expected)
-    assert multiset(queries.benchmark_leaks(spark, larger_data_dir).select("doc_id", "contaminated")) == multiset(expected)
+    found = queries.benchmark_leaks(spark, larger_data_dir)
+    assert multiset(found.select("doc_id", "contaminated")) == multiset(expected)

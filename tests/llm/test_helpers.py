@@ -44,7 +44,7 @@ def test_a_hot_key_is_spread_and_the_join_stays_exact(spark):
     table = spark.range(-1, 400).select(F.col("id").alias("key"), (F.col("id") * 2).alias("double"))
     hot = joins.hot_keys(rows, "key", 6000)
     assert [row.key for row in hot.collect()] == [-1]
-    assert joins.with_slice(rows, "key", hot, "id").groupBy("key", "slice").count().agg(F.max("count")).first()[0] < 1200
+    assert max(multiset(joins.with_slice(rows, "key", hot, "id").select("key", "slice")).values()) < 1200
     for how in ("inner", "left"):
         spread = joins.spread_join(rows, table, "key", n_rows=6000, spread_by="id", how=how)
         assert multiset(spread) == multiset(rows.join(table, "key", how))

@@ -38,7 +38,8 @@ def base_scores(training_texts, rows):
 
 def assert_base_scores(scored, expected):
     found = [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in scored]
-    for got, wanted in zip(*(sorted(rows, key=lambda row: (str(row[0]), row[1:])) for rows in (found, expected)), strict=True):
+    in_order = (sorted(rows, key=lambda row: (str(row[0]), row[1:])) for rows in (found, expected))
+    for got, wanted in zip(*in_order, strict=True):
         assert got == (*wanted[:3], pytest.approx(wanted[3], rel=1e-9))
 
 
@@ -46,7 +47,8 @@ def test_backpropagation_matches_finite_differences(network, weights):
     draw = np.random.default_rng(1)
     window = draw.integers(0, 7, (6, 4)), draw.integers(0, 7, (6, 4)), draw.uniform(-1, 1, (3, 4))
     nudges = 1e-6 * np.eye(len(weights))
-    slopes = [(network.gradient(weights + nudge, *window)[0] - network.gradient(weights - nudge, *window)[0]) / 2e-6 for nudge in nudges]
+    up, down = ([network.gradient(moved, *window)[0] for moved in weights + sign * nudges] for sign in (1, -1))
+    slopes = np.subtract(up, down) / 2e-6
     np.testing.assert_allclose(network.gradient(weights, *window)[1], slopes, atol=1e-6)
 
 

@@ -25,7 +25,8 @@ def test_insignificant_differences_do_not_hide_a_licence(spark):
         f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2019-2024 Ada Quill\r\n© Quill & Sons\r\n\r\n{mit.upper()}",
         "/*\n * Copyright 2020 Quill Ltd.\n" + textwrap.indent(textwrap.fill(mit, 31), " * ") + "\n */",
         mit.replace('"', "“").replace("sublicense", "sub-licence").replace(" and ", " & ").replace("HOLDERS", "owners"),
-        "Copyright [year] [name]. All rights reserved.\n" + bsd.replace("1. ", "* ").replace("2. ", "(b) ").replace("3. ", "iii) "),
+        "Copyright [year] [name]. All rights reserved.\n"
+        + bsd.replace("1. ", "* ").replace("2. ", "(b) ").replace("3. ", "iii) "),
     ]
     assert scanned(spark, variants) == [("text", ["MIT"])] * 3 + [("text", ["BSD-3-Clause"])]
 
@@ -44,7 +45,8 @@ def test_paragraphs_and_lines_are_looked_up_whole(spark):
 
 
 def test_no_two_built_in_licences_share_a_digest(spark):
-    digests = default_catalog(spark).groupBy(canonical_digest(F.col("text"))).agg(F.count_distinct("license_id").alias("n"))
+    by_digest = default_catalog(spark).groupBy(canonical_digest(F.col("text")))
+    digests = by_digest.agg(F.count_distinct("license_id").alias("n"))
     assert digests.where("n > 1").isEmpty()
 
 
@@ -52,7 +54,8 @@ def test_a_catalog_of_ones_own(spark, tmp_path, as_if_large):
     (tmp_path / "Own-1.0.txt").write_text("Do as you like,\nwhilst being kind.")
     odd = small_table(spark, [(None, "a"), ("Blank", "..."), ("Null", None)], "license_id string, text string")
     catalog = read_catalog(spark, str(tmp_path)).union(odd)
-    assert scanned(spark, ["do as you like while being kind", "a", ""], catalog) == [("text", ["Own-1.0"]), (None, []), (None, [])]
+    found = scanned(spark, ["do as you like while being kind", "a", ""], catalog)
+    assert found == [("text", ["Own-1.0"]), (None, []), (None, [])]
 
 
 def test_odd_rows_and_no_rows(spark):

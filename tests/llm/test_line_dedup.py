@@ -34,7 +34,7 @@ def by_a_plain_loop(rows, min_chars=40, min_documents=5):
 def test_a_shared_line_stays_only_in_the_largest_id(spark):
     texts = [f"a\nb\n{FOOTER}\nc", FOOTER.upper(), f"\t{FOOTER} \r\n", f"{FOOTER}\n{FOOTER}\nd", f"{FOOTER}\n{FOOTER}"]
     documents = documents_of(spark, enumerate(texts))
-    bitmaps = {row.doc_id: (row.n_dropped, list(map(tuple, row.keep_runs))) for row in keep_bitmaps(documents).collect()}
+    bitmaps = {row.doc_id: (row.n_dropped, row.keep_runs) for row in keep_bitmaps(documents).collect()}
     assert bitmaps == {0: (1, [(0, 2), (3, 1)]), 1: (1, []), 2: (1, [(1, 1)]), 3: (2, [(2, 1)])}
     assert keep_bitmaps(documents.where("doc_id > 0")).isEmpty()
 

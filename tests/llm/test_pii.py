@@ -20,6 +20,8 @@ from fieldmeter.queries.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents_of, prose, table_rows, with_clashing_columns
 from tests.support import multiset, physical_plan
 
+PIECES = [*"a@.-+ (0é٣", "b.c", "a@b.c", "1.2", "256", "0255.", "4242 4242", "+49 30 "]
+
 
 def plain_spans(text):
     def figures(match):
@@ -34,7 +36,8 @@ def plain_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", lambda match: 12 <= len(figures(match)) <= 19 and passes_luhn(figures(match))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(figures(match)) <= 15),
     }
-    return [(kind, *match.span()) for kind, (form, holds) in rules.items() for match in re.finditer(form, text) if holds(match[0])]
+    matches = ((kind, match, holds) for kind, (form, holds) in rules.items() for match in re.finditer(form, text))
+    return [(kind, *match.span()) for kind, match, holds in matches if holds(match[0])]
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +51,7 @@ def tagged(tagger, *texts):
 
 
 @settings(max_examples=1500)
-@given(st.lists(st.sampled_from([*"a@.-+ (0é٣", "b.c", "a@b.c", "1.2", "256", "0255.", "4242 4242", "+49 30 "]), max_size=16).map("".join))
+@given(st.lists(st.sampled_from(PIECES), max_size=16).map("".join))
 def test_the_linear_searches_equal_the_plain_patterns(text):
     assert pattern_spans(text) == plain_spans(text)
 
@@ -64,7 +67,8 @@ def test_message_passing_is_close_to_exact_inference():
     scores[1, 0] += 4
     exact = np.zeros_like(scores)
     for labels in map(np.array, product(range(2), repeat=7)):
-        energy = scores[labels, range(7)].sum() + chain[labels[:-1], labels[1:]].sum() + skip[labels[0], labels[[3, 6]]].sum()
+        energy = scores[labels, range(7)].sum() + chain[labels[:-1], labels[1:]].sum()
+        energy += skip[labels[0], labels[[3, 6]]].sum()
         exact[labels, range(7)] += np.exp(energy)
     beliefs = propagate(scores, chain, skip, tokens=np.array([0, 3, 6]), groups=np.zeros(3, int))
     np.testing.assert_allclose(beliefs.marginals, exact / exact.sum(axis=0), atol=0.02)
@@ -81,7 +85,8 @@ def test_one_cue_marks_all_mentions_in_its_document_and_in_no_other(tagger):
 def test_context_separates_personal_data_from_lookalikes(tagger):
     personal = "Dear Anna Meier, call me at 555-867-5309 or ship to 12 Baker Street. My password=hunter22 works."
     harmless = "We met in Berlin on 2024-05-17 about order 55586753 and commit " + "3f9a" * 10 + " of the Blue Lagoon."
-    expected = [("name", "Anna Meier"), ("phone", "555-867-5309"), ("address", "12 Baker Street"), ("secret", "hunter22")]
+    expected = [("name", "Anna Meier"), ("phone", "555-867-5309")]
+    expected += [("address", "12 Baker Street"), ("secret", "hunter22")]
     assert tagged(tagger, personal, harmless) == [expected, []]
 
 

@@ -17,6 +17,8 @@ from fieldmeter.workspace import small_table
 from tests.llm.corpus import ODD_ROWS, ascii_words, documents_of, prose, table_rows, with_clashing_columns
 from tests.support import multiset, physical_plan
 
+PIECES = ["a ", "a a a a ", "é#", "\n", "\r", " |"]
+
 
 def labels_of(spark, rows):
     return small_table(spark, list(rows), "doc_id long, quality int")
@@ -38,7 +40,7 @@ def with_base_verdict(rows):
 
 
 @settings(max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(["a ", "a a a a ", "é#", "\n", "\r", " |"]), max_size=25).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1))
 def test_statistics_equal_plain_loops(texts):
     array = pa.array(texts, pa.string())
     found = text_statistics(array, Words.split(array))
@@ -76,7 +78,8 @@ def test_calibration_recovers_the_true_probabilities():
 def test_odd_rows_and_odd_labels(spark):
     # Made up for the test: every third labelled text is spoiled with symbols.
     labelled = [(100 + n, prose(60, seed=100 + n).replace(" ", " " if n % 3 else "$$$ ")) for n in range(60)]
-    labels = [(100 + n, int(n % 3 > 0)) for n in range(60)] + [(None, 1), (1, None), (2, 7), (4, 0), (4, 1), (3, 0), (3, 0)]
+    labels = [(100 + n, int(n % 3 > 0)) for n in range(60)]
+    labels += [(None, 1), (1, None), (2, 7), (4, 0), (4, 1), (3, 0), (3, 0)]
     documents = with_clashing_columns(documents_of(spark, ODD_ROWS + labelled))
     model = QualityModel.fit(documents, labels_of(spark, labels), max_rows=50)
     verdicts = model.assess(documents)
@@ -91,7 +94,8 @@ def test_odd_rows_and_odd_labels(spark):
 def test_without_both_labels_only_the_rules_decide(spark, labels):
     documents = documents_of(spark, [(1, prose(20, seed=1)), (2, prose(19, seed=1))])
     model = QualityModel.fit(documents, labels_of(spark, labels))
-    assert multiset(model.assess(documents).select("doc_id", "kept", "probability")) == multiset([(1, True, 0.5), (2, False, 0.5)])
+    verdicts = model.assess(documents).select("doc_id", "kept", "probability")
+    assert multiset(verdicts) == multiset([(1, True, 0.5), (2, False, 0.5)])
     assert model.assess(documents.limit(0)).isEmpty()
 
 

@@ -40,18 +40,20 @@ def test_the_query_matches_brute_force(spark, data_dir, tmp_path):
     prints = {doc_id: fingerprint_of(text) for doc_id, text in rows}
     links = [pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= 2]
     assert any(prints[first] != prints[second] for first, second in links)
-    expected = [(doc_id, f"{prints[doc_id]:016x}", first) for doc_id, first in smallest_reachable(prints, links).items()]
+    firsts = smallest_reachable(prints, links)
+    expected = [(doc_id, f"{value:016x}", firsts[doc_id]) for doc_id, value in prints.items()]
     assert multiset(queries.near_duplicate_groups(spark, str(tmp_path))) == multiset(expected)
 
 
 @pytest.mark.parametrize(("max_bucket", "claimed_rows", "distance"), [(1024, 1, 2), (40, 1, 2), (1024, 10**11, 3)])
-def test_no_close_pair_is_lost_in_crowded_buckets_or_with_more_blocks(spark, monkeypatch, max_bucket, claimed_rows, distance):
+def test_crowded_buckets_and_more_blocks_lose_no_pair(spark, monkeypatch, max_bucket, claimed_rows, distance):
     monkeypatch.setattr(simhash, "MAX_BUCKET", max_bucket)
     draw, prints = random.Random(1), {0, 2**64 - 1}
     while len(prints) < 300:
         prints.add(draw.choice(sorted(prints)[:40]) ^ 1 << draw.randrange(64) ^ 1 << draw.choice([0, 1, 2, 63]))
     table = small_table(spark, [[signed(value)] for value in prints], "fingerprint long")
-    expected = {tuple(sorted(map(signed, pair))) for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance}
+    close = (pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    expected = {tuple(sorted(map(signed, pair))) for pair in close}
     assert set(multiset(close_pairs(table, claimed_rows, distance))) == expected
 
 
