@@ -2,8 +2,10 @@
 
 import json
 import re
+from functools import cache
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 # What Spark names the partition folder of a null, and the signs that it escapes in other names.
@@ -13,12 +15,23 @@ ESCAPED_IN_PARTITIONS = r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]"""
 _GLOB_SIGNS = re.compile(r"[\\{}\[\]*?]")
 
 
+@cache
+def _jvm_class(context: SparkContext, name: str) -> Any:
+    return getattr(context._jvm, name)
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _jvm_class(spark.sparkContext, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, escaped as in a URI."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def escape_glob(path: str) -> str:
     """Quote the signs that Spark's readers would take for wildcards."""
     return _GLOB_SIGNS.sub(r"\\\g<0>", path)
@@ -35,11 +48,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, location = resolve(spark, path)
+    filesystem.mkdirs(location)
+
+
+def _names(spark: SparkSession, statuses: Any) -> list[str]:
+    """The sorted names in a listing. They leave the JVM as one text, not with several calls each."""
+    paths = _jvm_class(spark.sparkContext, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = _jvm_class(spark.sparkContext, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries, without those that Spark's readers treat as hidden."""
     filesystem, location = resolve(spark, folder)
-    names = (status.getPath().getName() for status in filesystem.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return [name for name in _names(spark, filesystem.listStatus(location)) if not name.startswith(("_", "."))]
+
+
+def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Sorted names in ``folder`` that match the glob ``pattern``. A missing folder has none."""
+    filesystem, location = resolve(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    matches = _jvm_class(spark.sparkContext, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return _names(spark, filesystem.listStatus(location, matches))
 
 
 def check_replaceable(spark: SparkSession, path: str, prefix: str) -> None:
@@ -49,16 +82,10 @@ def check_replaceable(spark: SparkSession, path: str, prefix: str) -> None:
         raise FileExistsError(f"will not replace {path}: {foreign[0]!r} is not part of an earlier output")
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The greatest name in ``folder`` that matches the glob ``pattern``, if there is one."""
-    filesystem, location = resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    matches = filesystem.globStatus(location)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that is still free."""
+    """Rename a file or folder to a path that is still free, whose parent is made if need be."""
     filesystem, location = resolve(spark, target)
+    filesystem.mkdirs(location.getParent())
     if filesystem.exists(location) or not filesystem.rename(resolve(spark, source)[1], location):
         raise OSError(f"could not move {source} to {target}; is another writer running?")
 

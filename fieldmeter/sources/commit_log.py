@@ -4,6 +4,9 @@ from pyspark.sql import SparkSession
 
 from fieldmeter import filesystem
 
+# Records are filed this many to a folder, so that finding the last one never lists them all.
+RECORDS_PER_FOLDER = 500
+
 
 class CommitLog:
     """Numbered JSON records in a folder, each of which appears completely or not at all."""
@@ -14,8 +17,10 @@ class CommitLog:
 
     def last_id(self) -> int:
         """The highest committed id, or -1."""
-        name = filesystem.last_name(self.spark, self.folder, "*.json")
-        return int(name.removesuffix(".json")) if name else -1
+        for subfolder in reversed(filesystem.matching_names(self.spark, self.folder, "from-*")):
+            if names := filesystem.matching_names(self.spark, f"{self.folder}/{subfolder}", "*.json"):
+                return int(names[-1].removesuffix(".json"))
+        return -1
 
     def last(self) -> dict:
         """The record with the highest id, or an empty one."""
@@ -34,4 +39,4 @@ class CommitLog:
         self.commit(self.last_id() + 1, record)
 
     def _path(self, commit_id: int) -> str:
-        return f"{self.folder}/{commit_id:012d}.json"
+        return f"{self.folder}/from-{commit_id - commit_id % RECORDS_PER_FOLDER:012d}/{commit_id:012d}.json"

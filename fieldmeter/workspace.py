@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from fieldmeter import filesystem
 from fieldmeter.functions.columns import named
+from fieldmeter.session import session_options
 
 MAX_LOCAL_ROWS = 10_000
 
@@ -95,12 +96,17 @@ def settle(summary: DataFrame) -> DataFrame:
     """Compute a table that is usually tiny, such as statistics per reading type, ahead of its use.
 
     It becomes a local table if it proves to have at most ``MAX_LOCAL_ROWS`` rows and is staged
-    otherwise. Either way its size is known, so a join broadcasts it only if it really is small.
+    otherwise. Either way it is computed once and its size is known, so a join broadcasts it only if
+    it really is small.
     """
-    head = summary.limit(MAX_LOCAL_ROWS + 1).toArrow()
-    if head.num_rows > MAX_LOCAL_ROWS:
-        return stage(summary)
-    return summary.sparkSession.createDataFrame(head, summary.schema)
+    spark = summary.sparkSession
+    with session_options(spark, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        summary.persist()
+    try:
+        head = summary.limit(MAX_LOCAL_ROWS + 1).toArrow()
+        return stage(summary) if head.num_rows > MAX_LOCAL_ROWS else spark.createDataFrame(head, summary.schema)
+    finally:
+        summary.unpersist()
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:

@@ -3,9 +3,10 @@
 import io
 import math
 import random
+import uuid
 from collections import Counter
-from collections.abc import Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -83,6 +84,22 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def counted_rows(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, how many rows its Spark jobs have ``read``, ``shuffled`` and ``written``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage_id in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+        totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def run_sql(statement: str, data_dir: str | Path | None = None, **tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder and over the given ones."""
     with duckdb.connect() as connection:

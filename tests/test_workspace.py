@@ -5,11 +5,12 @@ from types import SimpleNamespace
 from zoneinfo import ZoneInfoNotFoundError
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldmeter import filesystem, workspace
 from fieldmeter.config import Calibration, Range, Settings
 from fieldmeter.session import session_options
-from tests.support import multiset
+from tests.support import counted_rows, multiset
 
 
 def session_like(master, configured=None):
@@ -43,6 +44,13 @@ def test_a_summary_that_proves_large_is_staged_not_collected(spark, monkeypatch)
     assert multiset(large) == multiset(spark.range(6))
 
 
+def test_a_large_summary_is_computed_once(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_LOCAL_ROWS", 5)
+    with counted_rows(spark) as rows:
+        workspace.settle(spark.range(100).groupBy(-F.col("id")).count())
+    assert rows["shuffled"] < 200
+
+
 def test_session_options_are_put_back(spark):
     options = {"spark.sql.shuffle.partitions": "99", "spark.sql.legacy.parquet.nanosAsLong": "true"}
     before = [spark.conf.get(name) for name in options]
