@@ -47,13 +47,17 @@ def json_number(document: Column, key: str) -> Column:
     """The number, or decimal text, under a top-level key of a well-formed JSON object.
 
     Spark's JSON parser stops after the first value. Parsing the document as the first of exactly
-    two array elements makes it reject trailing junk as well.
+    two array elements makes it reject trailing junk as well. The second holds the document's hash,
+    so a document cannot supply that element itself and close the array early.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(F.concat(F.lit("["), document, F.lit(",{}]")), "array<map<string,string>>", strict)
+    seal = F.xxhash64(document).cast("string")
+    sealed = F.concat(F.lit("["), document, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(sealed, "array<map<string,string>>", strict)
 
     def number(objects: Column) -> Column:
-        return parse_decimal(F.when(F.size(objects) == 2, F.get(objects, 0)[key]))
+        is_whole = (F.size(objects) == 2) & (F.get(objects, 1)["seal"] == seal)
+        return parse_decimal(F.when(is_whole, F.get(objects, 0)[key]))
 
     # Passing the document to a lambda parses it once; every mention of ``parsed`` would parse it again.
     return F.get(F.transform(F.array(parsed), number), 0)

@@ -14,26 +14,32 @@ MIN_DRAIN = 1e-6
 def battery_outlook(readings: DataFrame, min_rise: float = 10.0) -> DataFrame:
     """Per sensor, the straight-line drain of its present battery and the days until that line reaches 0.
 
-    A battery counts as changed in an hour whose mean level is over ``min_rise`` points above that
-    of the hour before. The line is fitted to the hourly means after the last change. Levels of
-    exactly 0 or 100 are left out, since failed measurements are clamped to them. ``days_left``
-    counts from the sensor's last hour, and is null unless the level is falling.
+    A battery counts as changed in an hour whose level is over ``min_rise`` points above that of the
+    hour before, and the line is fitted to the hours after the last change. A jump that the next hour
+    takes back is a failed measurement and is ignored, and so is a rise that no later hour confirms yet.
+    ``days_left`` counts from the last hour. It is 0 for an empty battery, and null unless the level is falling.
     """
     battery, hour, level = F.col("battery_level"), F.col("_hour"), F.col("_level")
-    sound = readings.where((battery > VALID_BATTERY.lo) & (battery < VALID_BATTERY.hi))
+    # Failed measurements are clamped to the ends of the range, so those count only in hours without other levels.
+    unclamped = F.when((battery > VALID_BATTERY.lo) & (battery < VALID_BATTERY.hi), battery)
     hours = (
-        sound.dropna(subset=["sensor_id", "timestamp"])
+        readings.where(battery.between(*VALID_BATTERY))
+        .dropna(subset=["sensor_id", "timestamp"])
         .groupBy("sensor_id", hour_number(F.col("timestamp")).alias("_hour"))
-        .agg(F.avg(battery).alias("_level"))
+        .agg(F.coalesce(F.avg(unclamped), F.avg(battery)).alias("_level"))
     )
 
     # A sensor has at most one row per hour here, however often it reports.
     of_sensor = Window.partitionBy("sensor_id")
-    rose = level - F.lag(level).over(of_sensor.orderBy(hour)) > min_rise
-    hours = hours.withColumn("_rose", rose).withColumn("_change", F.max(F.when(F.col("_rose"), hour)).over(of_sensor))
-
-    # The hour of the change mixes both batteries.
-    is_present = F.isnull("_change") | (hour > F.col("_change"))
+    before, after = (neighbour(level).over(of_sensor.orderBy(hour)) for neighbour in (F.lag, F.lead))
+    jump = F.least(F.abs(level - before), F.abs(level - after))
+    taken_back = (jump > min_rise) & (jump > F.abs(after - before))
+    is_stray = F.when(after.isNull(), level - before > min_rise).otherwise(taken_back)
+    hours = hours.withColumn("_stray", is_stray).where(~F.col("_stray").eqNullSafe(True)).withColumn("_before", before)
+    hours = hours.withColumn("_change", F.max(F.when(level - F.col("_before") > min_rise, hour)).over(of_sensor))
+
+    # The hour of the change mixes both batteries, and one that is empty already drains no further.
+    is_present = (F.isnull("_change") | (hour > F.col("_change"))) & ~F.col("_before").eqNullSafe(VALID_BATTERY.lo)
     x, y = F.when(is_present, hour), F.when(is_present, level)
     outlook = hours.groupBy("sensor_id").agg(
         hour_start(F.max("_change")).alias("changed_at"),
@@ -42,4 +48,5 @@ def battery_outlook(readings: DataFrame, min_rise: float = 10.0) -> DataFrame:
         (-HOURS_PER_DAY * F.try_divide(covariance(x, y), covariance(x, x))).alias("drain_per_day"),
     )
     drain = F.col("drain_per_day")
-    return outlook.withColumn("days_left", F.when(drain > MIN_DRAIN, battery / drain))
+    days_left = F.when(battery == VALID_BATTERY.lo, 0.0).when(drain > MIN_DRAIN, battery / drain)
+    return outlook.withColumn("days_left", days_left)

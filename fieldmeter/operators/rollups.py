@@ -77,7 +77,7 @@ def fill_hourly_gaps(calibrated: DataFrame) -> DataFrame:
             "_rise": F.lead(mean).over(in_series) - mean,
         }
     )
-    return explode_range(stretches, F.lit(0), F.col("_length") - 1, "_step").select(
+    return explode_range(stretches, F.lit(0), F.col("_length") - 1, "_step", spread=True).select(
         *SERIES,
         hour_start(hour + step).alias("hour_start"),
         F.when(step == 0, F.col("_n")).otherwise(0).alias("n_readings"),

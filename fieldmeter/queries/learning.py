@@ -113,20 +113,26 @@ def battery_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BATTERY_OUTLOOK_SQL = """
     WITH hours AS (
-        SELECT sensor_id, date_trunc('hour', timestamp) AS hour, avg(battery_level) AS level,
-               level - lag(level) OVER (PARTITION BY sensor_id ORDER BY hour) AS rise
-        FROM readings
-        WHERE sensor_id IS NOT NULL AND timestamp IS NOT NULL AND battery_level > 0 AND battery_level < 100
-          AND NOT isnan(battery_level)
+        SELECT sensor_id, date_trunc('hour', timestamp) AS hour,
+               coalesce(avg(battery_level) FILTER (battery_level NOT IN (0, 100)), avg(battery_level)) AS level,
+               level - lag(level) OVER (PARTITION BY sensor_id ORDER BY hour) AS rise,
+               lead(level) OVER (PARTITION BY sensor_id ORDER BY hour) - level AS next_rise
+        FROM readings WHERE sensor_id IS NOT NULL AND timestamp IS NOT NULL AND battery_level BETWEEN 0 AND 100
         GROUP BY sensor_id, hour
+    ), lasting AS (
+        SELECT sensor_id, hour, level, lag(level) OVER (PARTITION BY sensor_id ORDER BY hour) AS before FROM hours
+        WHERE if(next_rise IS NULL, rise > 10, least(abs(rise), abs(next_rise)) > greatest(10, abs(rise + next_rise)))
+              IS NOT TRUE OR rise IS NULL
     )
     SELECT sensor_id, changed_at, max(hour) AS last_hour, arg_max(level, hour) AS battery_level,
            CASE WHEN count(day) > 1 THEN -regr_slope(level, day) END AS drain_per_day,
-           CASE WHEN drain_per_day > 1e-6 THEN battery_level / drain_per_day END AS days_left
+           CASE WHEN battery_level = 0 THEN 0 WHEN drain_per_day > 1e-6 THEN battery_level / drain_per_day END
+               AS days_left
     FROM (
-        SELECT *, max(hour) FILTER (rise > 10) OVER (PARTITION BY sensor_id) AS changed_at,
-               CASE WHEN changed_at IS NULL OR hour > changed_at THEN epoch(hour - min(hour) OVER ()) / 86400 END AS day
-        FROM hours
+        SELECT *, max(hour) FILTER (level - before > 10) OVER (PARTITION BY sensor_id) AS changed_at,
+               CASE WHEN (changed_at IS NULL OR hour > changed_at) AND before IS DISTINCT FROM 0
+                    THEN epoch(hour - min(hour) OVER ()) / 86400 END AS day
+        FROM lasting
     )
     GROUP BY sensor_id, changed_at"""
 

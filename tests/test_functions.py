@@ -79,6 +79,7 @@ def test_json_number_needs_a_well_formed_object(spark):
     expected = {'{"k": 69}': 69.0, ' {"a": {"k": 1}, "k": "2.5"} ': 2.5, '{"k": -1e2, "b": [1]}': -100.0}
     unusable = ['{"K": 1}', '{"a": {"k": 1}}', '{"k": true}', '{"k": [1]}', '{"k": "x"}', '{"k": null}', "5", None]
     malformed = ['{"k": 1', '{"k": 1} x', '{"k": 1}]', '{"k": 1},{"k": 2}', "{'k': 1}", '[{"k": 1}]', ""]
+    malformed += ['{"k":1},{}] junk', '{"k":1},{"seal":"0"}] junk']
     expected |= dict.fromkeys(unusable + malformed)
     found = evaluate(spark, "string", expected, lambda text: json_number(text, "k"))
     assert dict(zip(expected, found, strict=True)) == expected

@@ -60,6 +60,22 @@ def test_the_outlook_starts_anew_when_the_battery_is_changed(spark):
     assert (outlook.battery_level, outlook.drain_per_day, outlook.days_left) == approx((84, 2, 42))
 
 
+def test_empty_and_full_batteries_count_and_stray_levels_do_not(spark):
+    histories = {
+        "empty": [15, 10, 5, 0, 0, 0],
+        "new": [20, 15, 10, 5, 100, 100],
+        "stray": [80, 78, 76, 5, 72, 70],
+        "unconfirmed": [40, 38, 36, 100],
+    }
+    rows = [(name, at(day), None, None, level) for name in histories for day, level in enumerate(histories[name])]
+    assert [tuple(row) for row in sorted(batteries.battery_outlook(readings_of(spark, rows)).collect())] == [
+        ("empty", None, at(5), 0, approx(5), 0),
+        ("new", at(4), at(5), 100, None, None),
+        ("stray", None, at(5), 70, approx(2), approx(35)),
+        ("unconfirmed", None, at(2), 36, approx(2), approx(18)),
+    ]
+
+
 def test_the_search_picks_the_setting_that_fits(spark):
     def line(start, stop):
         return small_table(spark, [(x, 2 * x + 1) for x in range(start, stop)], "x double, y double")
