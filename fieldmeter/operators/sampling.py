@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldmeter.config import SEED, TEST_FRACTION
-from fieldmeter.functions.columns import all_columns, row_hash
+from fieldmeter.functions.columns import all_columns, column, row_hash
 from fieldmeter.functions.numbers import floor_div, is_finite
 from fieldmeter.functions.statistics import total
-from fieldmeter.operators.copies import COPIES, collapse_copies, expand_copies
+from fieldmeter.operators.copies import COPIES, collapse_copies, expand_copies, explode_range
 from fieldmeter.workspace import settle, stage, stage_measured
 
 _DRAW_BITS = 60
@@ -23,9 +23,16 @@ _HISTOGRAM_BITS = 12
 # The most rows that are compared with each other to settle the exact cutoff of a split.
 MAX_CONTENDERS = 10_000
 
+# Row hashes are counted in buckets that hold at most this many rows on average. By chance alone a
+# bucket is crowded once in tens of millions, so a crowded one holds a heavily repeated row.
+_BUCKET_ROWS, _CROWDED_ROWS = 16, 40
 
-def _is_among_lowest(candidates: DataFrame, n_wanted: int, tie_breakers: list[Column]) -> Column:
-    """A condition that exactly ``n_wanted`` candidates meet: those with the lowest ``_draw``.
+# The cutoff is first sought within this many standard deviations of where it is expected.
+CUTOFF_DEVIATIONS = 8
+
+
+def _is_among_lowest(candidates: DataFrame, n_wanted: int, size: int, tie_breakers: list[Column]) -> Column:
+    """A condition that exactly ``n_wanted`` of the ``size`` candidates meet: those with the lowest ``_draw``.
 
     Histograms of the draw's leading bits narrow down where the cutoff lies, by a factor of 4,096
     per scan, until few enough rows are left to sort. The table itself is never sorted.
@@ -33,44 +40,85 @@ def _is_among_lowest(candidates: DataFrame, n_wanted: int, tie_breakers: list[Co
     if n_wanted == 0:
         return F.lit(False)
     for shift in range(_DRAW_BITS - _HISTOGRAM_BITS, -1, -_HISTOGRAM_BITS):
+        if size <= MAX_CONTENDERS:
+            break
         prefix = F.shiftright("_draw", shift)
         for bucket, size in sorted(candidates.groupBy(prefix).count().collect()):
             if size >= n_wanted:
                 break
             n_wanted -= size
         candidates = candidates.where(prefix == bucket)
-        if size <= MAX_CONTENDERS:
-            break
     place = F.struct("_draw", *tie_breakers)
     winners = candidates.select(place.alias("_place")).orderBy("_place").limit(n_wanted)
     return place <= settle(winners.agg(F.max("_place").alias("_cutoff"))).scalar()
 
 
-def train_test_split(rows: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
+def train_test_split(
+    rows: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED, n_rows: int | None = None
+) -> DataFrame:
     """Add ``split``, which is ``test`` for exactly ``ceil(test_fraction * n)`` rows and ``train`` for the rest.
 
-    The copies of one row are shared out in proportion, so a heavily repeated row cannot tilt
-    either set. Each distinct row is owed the whole part of its share. The remaining places are
-    drawn by lot, with the share's fractional part as the row's chance.
+    The rows with the lowest hashes are the test set. For nearly all rows the hash alone says on which
+    side of the cutoff they lie, and they are never shuffled. Only those close to the cutoff and the
+    heavily repeated ones are gathered. ``rows`` is scanned several times, once less if ``n_rows`` is given.
     """
     if not 0 <= test_fraction <= 1:
         raise ValueError(f"test_fraction must lie between 0 and 1, not {test_fraction}")
     fraction = Fraction(test_fraction).limit_denominator(1_000_000)
-    content = all_columns(rows)
-    share = F.col(COPIES) * fraction.numerator
-    owed = floor_div(share, fraction.denominator)
-    chance = (share % fraction.denominator) * (2**_DRAW_BITS // fraction.denominator)
-    draw = F.when(chance > 0, F.shiftrightunsigned(row_hash(content, seed), 64 - _DRAW_BITS) - chance)
+    n_rows, content = rows.count() if n_rows is None else n_rows, all_columns(rows)
+    hashed = rows.withColumn("_hash", F.shiftrightunsigned(row_hash(content, seed), 64 - _DRAW_BITS))
+    marked = _with_crowding(hashed, n_rows)
+
+    draw = F.col("_hash") - fraction.numerator * (2**_DRAW_BITS // fraction.denominator)
+    margin = min(math.ceil(2**_DRAW_BITS * CUTOFF_DEVIATIONS / (2 * math.sqrt(n_rows + 1))), 2**_DRAW_BITS)
+    while True:
+        is_open = F.col("_crowded") | (F.abs(draw) <= margin)
+        gathered, n_sure, n_lots = _gather(marked.where(is_open | (draw < 0)), is_open, fraction)
+        open_places = math.ceil(fraction * n_rows) - n_sure
+        if 0 <= open_places <= n_lots:
+            break
+        if margin == 2**_DRAW_BITS:
+            raise ValueError(f"the table does not have {n_rows} rows, or changed while it was split")
+        margin = min(4 * margin, 2**_DRAW_BITS)
+
+    copy, owed, last_lot = F.col("_copy"), F.col("_owed"), F.col("_owed") + F.col("_lots")
+    wins = _is_among_lowest(explode_range(gathered, owed + 1, last_lot, "_copy"), open_places, n_lots, [*content, copy])
+
+    def labelled(some: DataFrame, is_test: Column) -> DataFrame:
+        return some.select(*content, F.when(is_test, "test").otherwise("train").alias("split"))
+
+    decided = labelled(expand_copies(gathered, "_copy"), (copy <= owed) | (copy <= last_lot) & wins)
+    return labelled(marked.where(~is_open), draw < 0).union(decided)
 
-    drawn = collapse_copies(rows).withColumn("_draw", draw)
-    drawn, seen = stage_measured(drawn, n_copies=total(COPIES), n_owed=total(owed))
-    open_places = math.ceil(fraction * seen["n_copies"]) - seen["n_owed"]
-    in_draw = F.isnotnull("_draw")
-    wins = in_draw & _is_among_lowest(drawn.where(in_draw), open_places, content)
 
-    copies = expand_copies(drawn.withColumn("_n_test", owed + wins.cast("long")), "_copy")
-    split = F.when(F.col("_copy") <= F.col("_n_test"), "test").otherwise("train")
-    return copies.select(*content, split.alias("split"))
+def _gather(marked: DataFrame, is_open: Column, fraction: Fraction) -> tuple[DataFrame, int, int]:
+    """Stage the distinct open rows with their ``_owed`` places, ``_lots`` and ``_draw``, and total the first two.
+
+    A crowded row is owed the whole part of its share, so it cannot tilt either set, and holds one lot
+    with the fractional part as its chance. Other open rows hold a lot for each copy. The rows that
+    are not open are sure of their place, so they are only counted, as one group with all cells null.
+    """
+    crowded, copies, is_gathered = F.col("_crowded"), F.col(COPIES), F.isnotnull("_hash")
+    share = F.when(crowded, copies).otherwise(1) * fraction.numerator
+    whole = floor_div(share, fraction.denominator)
+    chance = (share % fraction.denominator) * (2**_DRAW_BITS // fraction.denominator)
+    claims = {
+        "_owed": F.when(~is_gathered, copies).when(crowded, whole).otherwise(whole * copies),
+        "_lots": F.when(~is_gathered | (chance == 0), 0).when(crowded, 1).otherwise(copies),
+        "_draw": F.col("_hash") - chance,
+    }
+    groups = collapse_copies(marked.select(*(F.when(is_open, column(name)).alias(name) for name in marked.columns)))
+    groups, seen = stage_measured(groups.withColumns(claims), n_sure=total("_owed"), n_lots=total("_lots"))
+    return groups.where(is_gathered), seen["n_sure"], seen["n_lots"]
+
+
+def _with_crowding(hashed: DataFrame, n_rows: int) -> DataFrame:
+    """Add ``_crowded``, from a histogram of the hashes. Only its counts are shuffled to find the crowded buckets."""
+    bucket = F.shiftright("_hash", _DRAW_BITS - (n_rows // _BUCKET_ROWS).bit_length())
+    sizes = hashed.groupBy(bucket.alias("_bucket")).count()
+    crowded = settle(sizes.where(F.col("count") > _CROWDED_ROWS).drop("count"))
+    joined = hashed.join(crowded, bucket == F.col("_bucket"), "left")
+    return joined.withColumn("_crowded", F.isnotnull("_bucket")).drop("_bucket")
 
 
 def scatter_sample(readings: DataFrame, size: int = 1000, seed: int = SEED) -> DataFrame:
