@@ -7,14 +7,24 @@ import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldmeter import queries
 from fieldmeter.config import DEFAULT_SETTINGS, Settings
-from fieldmeter.plans import backfills, exports, ingestion, learning, processing, transformation, validation
+from fieldmeter.operators.timestamps import DayColumn
+from fieldmeter.plans import (
+    backfills,
+    exports,
+    incremental,
+    ingestion,
+    learning,
+    processing,
+    transformation,
+    validation,
+)
 from fieldmeter.schema import READING_SCHEMA, STAMPED_SCHEMA
 from fieldmeter.session import build_session
 from fieldmeter.sources.inbox import Inbox
@@ -22,6 +32,7 @@ from fieldmeter.sources.parquet import read_parquet, write_parquet
 from fieldmeter.sources.store import BY_DATE, BY_DATE_AND_SENSOR, Store
 from fieldmeter.sources.uploads import read_drop_folder
 from fieldmeter.streaming import alerts, averages, landing, monitors
+from fieldmeter.streaming.nightly import NightlyUpdate
 
 STREAMS = {
     "land": landing.FileLander,
@@ -70,10 +81,55 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def process(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest, transform, validate and store a folder of daily files."""
-    inbox = Inbox(args.input, nanosecond_times=args.nanosecond_times)
+    inbox = Inbox(args.input, trusted=args.trusted)
     processing.process_daily_files(spark, inbox, args.output, args.settings, args.folders)
 
 
+def update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry what is new in a folder of daily files into the processed store, which the first run builds."""
+    job = NightlyUpdate(spark, args.checkpoint, Store(spark, args.store, args.folders), args.settings)
+    inbox = Inbox(args.input, trusted=args.trusted)
+    if args.archive:
+        job.build(read_parquet(spark, args.archive))
+    if args.track == "name":
+        job.catch_up(inbox)
+    else:
+        job.add_newer(ingestion.open_audited(spark, inbox, f"{args.checkpoint}/last_audit"))
+
+
+def load_days(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the daily files that are named for a range of days."""
+    inbox, n_days = Inbox(args.input, trusted=args.trusted), (args.last_day - args.first_day).days + 1
+    rows = ingestion.load_days(spark, inbox, n_days, args.last_day, f"{args.output}/files.json", f"{args.output}/audit")
+    write_parquet(rows, f"{args.output}/raw")
+
+
+def load_newer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the rows of a Parquet table that are newer than all that were loaded before."""
+    loader = incremental.TimestampLoader(spark, args.table)
+    loader.run(read_parquet(spark, args.input), datetime.now(UTC).date(), _day_column(args))
+
+
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a Parquet table of readings into a duplicate-free table, as the given batch."""
+    incremental.DistinctReadings(spark, args.table).apply(read_parquet(spark, args.input), args.batch)
+
+
+def upsert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Let a Parquet table of readings correct a table of current readings, as the given batch."""
+    incremental.CurrentReadings(spark, args.table).apply(read_parquet(spark, args.input), args.batch)
+
+
+def calibrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace a store by the usable rows of a Parquet table, with calibrated values, daily averages and flags."""
+    backfills.store_calibrated(read_parquet(spark, args.input), Store(spark, args.store, args.folders), args.settings)
+
+
+def recalibrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Redo a calibrated store with a Parquet table of calibration lines, and write how averages and flags moved."""
+    write_parquet(backfills.recalibrate(Store(spark, args.store), read_parquet(spark, args.lines)), args.output)
+
+
 def load_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Audit a drop folder of uploaded files and load the sound ones."""
     ingestion.load_uploads(read_drop_folder(spark, args.input), args.output, args.align)
@@ -96,7 +152,7 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def rerun(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace whole days of a store of raw readings by the cleaned rows of a Parquet table."""
-    backfills.rerun_days(read_parquet(spark, args.input), Store(spark, args.store), args.days)
+    backfills.rerun_days(read_parquet(spark, args.input), Store(spark, args.store), args.days, _day_column(args))
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,7 +183,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.history and job_type is alerts.OutlierAlerts:
         job.save_baselines(read_parquet(spark, args.history))
     schema = STAMPED_SCHEMA if job.NEEDS_ARRIVAL_TIMES else READING_SCHEMA
-    inbox = Inbox(args.input, schema, args.nanosecond_times, args.files_per_batch)
+    inbox = Inbox(args.input, schema, args.trusted, args.files_per_batch)
     if args.every:
         job.start(inbox, args.every)
         spark.streams.awaitAnyTermination()
@@ -144,6 +200,10 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _day_column(args: argparse.Namespace) -> DayColumn | None:
+    return DayColumn(args.day_column, args.day_zone) if args.day_column else None
+
+
 def _settings_file(path: str) -> Settings:
     return Settings.from_dict(json.loads(Path(path).read_text(encoding="utf-8")))
 
@@ -158,11 +218,14 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         for path in paths:
             subparser.add_argument(f"--{path}", required=True, metavar="PATH")
-        if run in (ingest, transform, process, rebuild, stream):
+        if run in (ingest, transform, process, update, calibrate, rebuild, stream):
             subparser.add_argument("--settings", type=_settings_file, default=DEFAULT_SETTINGS, metavar="JSON_FILE")
-        if run in (process, stream):
-            subparser.add_argument("--nanosecond-times", action="store_true", help="the files hold nanosecond times")
-        if run in (process, validate):
+        if run in (process, update, load_days, stream):
+            subparser.add_argument("--trusted", action="store_true", help="do not check the files for damage or drift")
+        if run in (rerun, load_newer):
+            subparser.add_argument("--day-column", metavar="NAME", help="the input's column with each timestamp's day")
+            subparser.add_argument("--day-zone", default="UTC", metavar="ZONE", help="the zone of that day")
+        if run in (process, update, calibrate, validate):
             choice = {"action": "store_const", "const": BY_DATE, "default": BY_DATE_AND_SENSOR}
             subparser.add_argument("--by-date", dest="folders", help="make no folders per sensor", **choice)
         return subparser
@@ -174,6 +237,18 @@ def build_parser() -> argparse.ArgumentParser:
     days = {"nargs": "+", "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     command(rerun, "input", "store").add_argument("--days", required=True, **days)
     command(compact, "store").add_argument("--days", **days)
+    loading = command(load_days, "input", "output")
+    for end in ("--first-day", "--last-day"):
+        loading.add_argument(end, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    command(load_newer, "input", "table")
+    for run in (merge, upsert):
+        numbered = {"type": int, "metavar": "N", "help": "above every earlier batch's number; reuse it to retry"}
+        command(run, "input", "table").add_argument("--batch", required=True, **numbered)
+    command(calibrate, "input", "store")
+    command(recalibrate, "store", "lines", "output")
+    updating = command(update, "input", "store", "checkpoint")
+    updating.add_argument("--archive", metavar="PATH", help="readings to build the store from, if it is not built yet")
+    updating.add_argument("--track", choices=("name", "timestamp"), default="name", help="how new input is recognized")
     command(train, "checks", "models")
     command(correct, "input", "models", "output")
 

@@ -113,6 +113,11 @@ def day_of(utc: Column, zone: str = UTC) -> Column:
     return F.date_from_unix_date(F.floor(_clock_seconds(utc, zone) / SECONDS_PER_DAY).cast("int"))
 
 
+def minute_number(time: Column) -> Column:
+    """Whole minutes since 1970."""
+    return F.floor(_clock_seconds(time) / 60)
+
+
 def hour_number(time: Column) -> Column:
     """Whole hours since 1970, which makes consecutive clock hours consecutive numbers."""
     return F.floor(_clock_seconds(time) / SECONDS_PER_HOUR)

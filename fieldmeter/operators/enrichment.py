@@ -71,11 +71,19 @@ def add_daily_average(calibrated: DataFrame) -> DataFrame:
 
 
 def add_series_averages(
-    calibrated: DataFrame, order: Sequence[str] = SERIES_ORDER, n_rows: int | None = None
+    calibrated: DataFrame, order: Sequence[str] = SERIES_ORDER, n_rows: int | None = None, mark: str | None = None
 ) -> DataFrame:
-    """Add ``daily_avg`` and ``rolling_7`` in a single shuffle. ``n_rows`` is the table's size, if known."""
+    """Add ``daily_avg`` and ``rolling_7`` in a single shuffle. ``n_rows`` is about the table's size, if known.
+
+    With the boolean column ``mark``, ``<mark>_in_window`` says whether a marked row went into ``rolling_7``.
+    """
+
+    def windowed(in_series: WindowSpec) -> dict[str, Column]:
+        marks = {f"{mark}_in_window": F.max(mark).over(in_series.rowsBetween(1 - ROLLING_ROWS, 0))} if mark else {}
+        return {"rolling_7": rolling_mean(in_series), **marks}
+
     blocks = Blocks.plan(calibrated, SERIES, order, lookback=ROLLING_ROWS - 1, n_rows=n_rows)
-    rolled = blocks.with_lookback(calibrated, lambda in_series: {"rolling_7": rolling_mean(in_series)})
+    rolled = blocks.with_lookback(calibrated, windowed)
     same_day = Window.partitionBy(*SERIES, BLOCK, "date")
     averaged = rolled.withColumn("daily_avg", F.avg("calibrated_value").over(same_day)).drop(BLOCK)
     if blocks.cuts is None:
@@ -88,6 +96,32 @@ def add_series_averages(
     return joined.withColumn("daily_avg", F.coalesce("_day_mean", "daily_avg")).drop("_day_mean")
 
 
+def days_in_reach(day_counts: DataFrame, is_new: Column) -> DataFrame:
+    """The days of each series that new readings were added to, and those within a rolling window of them.
+
+    ``day_counts`` has any number of rows with ``n_readings`` per series and ``day``, of which ``is_new``
+    picks the additions. Other series are left out before anything is grouped or sorted. The result has
+    the series, ``date``, ``n_readings`` and ``has_new``.
+    """
+    days = (
+        day_counts.join(day_counts.where(is_new).select(*SERIES), list(SERIES), "left_semi")
+        .groupBy(*SERIES, F.col("day").alias("date"))
+        .agg(F.sum("n_readings").alias("n_readings"), F.bool_or(is_new).alias("has_new"))
+    )
+    forwards = Window.partitionBy(*SERIES).orderBy("date")
+    backwards = Window.partitionBy(*SERIES).orderBy(F.desc("date"))
+    last_row = F.col("_last_row")
+    first_row = last_row - F.col("n_readings") + 1
+    rows_since = first_row - F.max(F.when(F.col("has_new"), last_row)).over(forwards)
+    rows_until = F.min(F.when(F.col("has_new"), first_row)).over(backwards) - last_row
+    return (
+        days.withColumn("_last_row", F.sum("n_readings").over(forwards))
+        .withColumn("_distance", F.least(rows_since, rows_until))
+        .where(F.col("_distance") < ROLLING_ROWS)
+        .select(*SERIES_DAY, "n_readings", "has_new")
+    )
+
+
 def add_rolling_days(calibrated: DataFrame, days: int = 7, n_rows: int | None = None) -> DataFrame:
     """Add ``window_rows`` and ``rolling_<days>d``: size and mean of the series over ``(t - days, t]``.
 

@@ -1,12 +1,14 @@
 """Bringing the ``timestamp`` column, whether text, zoneless or zoned, into standard forms."""
 
-from datetime import date, timedelta
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmeter.config import OUTPUT_ZONE, UTC
-from fieldmeter.functions.times import Time, day_of, iso_text, read_time, to_instant
+from fieldmeter.functions.columns import column
+from fieldmeter.functions.times import Time, day_of, iso_text, read_time, time_literal, to_instant
 
 
 def reading_time(readings: DataFrame, input_zone: str = UTC) -> Time:
@@ -30,16 +32,23 @@ def localize_timestamps(readings: DataFrame, input_zone: str = UTC, output_zone:
     return in_utc.withColumns({"timestamp": to_instant(utc), "timestamp_iso": iso_text(utc, output_zone)})
 
 
-def skip_other_days(readings: DataFrame, first_day: date, last_day: date | None = None) -> DataFrame:
-    """Leave out the ``date`` folders of a source, if it has any, that cannot hold readings of these UTC days.
+class DayColumn(NamedTuple):
+    """A caller's promise that the column ``name`` holds the day of ``timestamp`` in ``zone``, or null.
 
-    Spark does not skip Parquet row groups by zoneless times, so a filter on ``timestamp`` alone
-    reads everything. A day is added on either side, because folders may follow a local clock.
+    Spark does not skip Parquet row groups by zoneless times, so a filter on ``timestamp`` alone reads
+    everything. A column is never taken for such a day by its name: it might be the day of delivery.
     """
-    if "date" not in readings.columns:
-        return readings
-    near = readings.where(F.col("date") >= first_day - timedelta(days=1))
-    return near.where(F.col("date") <= last_day + timedelta(days=1)) if last_day else near
+
+    name: str = "date"
+    zone: str = UTC
+
+    def prune(self, readings: DataFrame, earliest: datetime, latest: datetime | None = None) -> DataFrame:
+        """Leave out the days that cannot hold a reading between these UTC times. Null days always stay."""
+        day = column(self.name)
+        possible = day >= day_of(time_literal(earliest.isoformat()), self.zone)
+        if latest:
+            possible &= day <= day_of(time_literal(latest.isoformat()), self.zone)
+        return readings.where(day.isNull() | possible)
 
 
 def with_date(readings: DataFrame, zone: str = UTC) -> DataFrame:

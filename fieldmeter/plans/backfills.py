@@ -1,7 +1,7 @@
 """Jobs that redo stored data after a fix or a change of rules."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from fieldmeter.functions.times import day_of
 from fieldmeter.operators.cleaning import usable_readings
 from fieldmeter.operators.enrichment import SERIES_DAY, add_daily_average, calibrate, calibrate_by_table, flag_anomalies
 from fieldmeter.operators.joins import join_null_safe
-from fieldmeter.operators.timestamps import skip_other_days, with_date
+from fieldmeter.operators.timestamps import DayColumn, with_date
 from fieldmeter.sources.store import Store
 from fieldmeter.workspace import scratch_scope, stage
 
@@ -22,14 +22,17 @@ def latest_days(readings: DataFrame, n_days: int) -> list[date]:
     return [last_day - timedelta(days=back) for back in reversed(range(n_days))] if last_day else []
 
 
-def rerun_days(readings: DataFrame, store: Store, days: Sequence[date]) -> None:
+def rerun_days(readings: DataFrame, store: Store, days: Sequence[date], day_column: DayColumn | None = None) -> None:
     """Replace whole UTC days of a store of raw readings by their usable rows. Repeating it changes nothing.
 
-    ``readings`` must come from outside the store, so that a stopped rerun can be repeated from them.
+    ``readings`` may be the store's own rows. All of them are scanned unless a ``day_column`` is declared.
     """
-    if days:
-        near = skip_other_days(readings, min(days), max(days))
-        store.replace_days(with_date(usable_readings(near.where(day_of(F.col("timestamp")).isin(list(days))))), days)
+    if not days:
+        return
+    if day_column:
+        span = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
+        readings = day_column.prune(readings, *span)
+    store.replace_days(with_date(usable_readings(readings.where(day_of(F.col("timestamp")).isin(list(days))))), days)
 
 
 def store_calibrated(readings: DataFrame, store: Store, settings: Settings = DEFAULT_SETTINGS) -> None:
@@ -45,7 +48,7 @@ def recalibrate(store: Store, lines: DataFrame, ranges: Mapping[str, Range] = FL
     Returns how each series' daily average and flags moved. Everything is derived from the raw
     values, which stay as they are, so repeating the backfill leaves the store unchanged.
     """
-    store.finish_rewrite()
+    store.finish_moves()
     stored = store.read()
     if "rolling_7" in stored.columns:
         raise ValueError("a processed store has rolling and scaled columns too; rebuild it from the raw readings")

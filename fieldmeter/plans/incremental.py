@@ -10,7 +10,7 @@ from datetime import date, datetime
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmeter.config import DEFAULT_SETTINGS, Settings
@@ -21,10 +21,11 @@ from fieldmeter.operators.copies import COPIES, collapse_copies
 from fieldmeter.operators.enrichment import SERIES_DAY, calibrate
 from fieldmeter.operators.joins import join_null_safe
 from fieldmeter.operators.rollups import daily_totals
-from fieldmeter.operators.timestamps import skip_other_days, with_date
+from fieldmeter.operators.timestamps import DayColumn, with_date
 from fieldmeter.schema import MEASURES, READING_COLUMNS, READING_DDL, SERIES, SERIES_DDL
-from fieldmeter.sources.batch_tables import BATCH, BatchTable, KeyedTable, Lookup, touched_days
-from fieldmeter.workspace import scratch_scope, stage_measured
+from fieldmeter.sources.batch_tables import BATCH, BatchTable, KeyedTable, touched_days
+from fieldmeter.sources.parquet import read_parquet, write_folders
+from fieldmeter.workspace import scratch_folder, scratch_scope, stage, stage_measured
 
 
 def arrival_days(deliveries: DataFrame) -> list[date]:
@@ -32,13 +33,24 @@ def arrival_days(deliveries: DataFrame) -> list[date]:
     return sorted(day for (day,) in deliveries.select(day_of(F.col("arrived_at"))).distinct().collect())
 
 
+def land_by_day(rows: DataFrame, day: Column) -> DataFrame:
+    """Stage rows in a folder per ``day``, which becomes the column ``date``, for runs that each need a few days."""
+    spark, dated = rows.sparkSession, rows.withColumn("date", day)
+    folder = scratch_folder(spark, "landed")
+    write_folders(dated.hint("rebalance", "date"), folder, ["date"], "append")
+    return read_parquet(spark, folder, dated.schema)
+
+
 def arrival_batches(deliveries: DataFrame, n_batches: int | None = None) -> Iterator[tuple[date, DataFrame]]:
-    """Deliveries in order of arrival, a day at a time or in about ``n_batches``, each with its last day."""
-    days = arrival_days(deliveries)
+    """Deliveries in order of arrival, a day at a time or in about ``n_batches``, each with its last day.
+
+    They are landed by day once, so that each batch reads only its own rows.
+    """
+    days, landed = arrival_days(deliveries), land_by_day(deliveries, day_of(F.col("arrived_at")))
     days_per_batch = max(1, ceil(len(days) / n_batches)) if n_batches else 1
     for start in range(0, len(days), days_per_batch):
         span = days[start : start + days_per_batch]
-        yield span[-1], deliveries.where(day_of(F.col("arrived_at")).between(span[0], span[-1]))
+        yield span[-1], landed.where(F.col("date").between(span[0], span[-1])).drop("date")
 
 
 class TimestampLoader:
@@ -55,11 +67,14 @@ class TimestampLoader:
         """The mark as ISO text, or None before any row has been loaded."""
         return self.table.commits.last().get("mark")
 
-    def run(self, source: DataFrame, load_date: date) -> int:
-        """Append the rows of ``source`` that are newer than the mark, and return how many there were."""
+    def run(self, source: DataFrame, load_date: date, day_column: DayColumn | None = None) -> int:
+        """Append the rows of ``source`` that are newer than the mark, and return how many there were.
+
+        With a declared ``day_column``, the source's days before the mark are not read.
+        """
         saved = self.mark()
-        if saved:
-            source = skip_other_days(source, datetime.fromisoformat(saved).date())
+        if saved and day_column:
+            source = day_column.prune(source, datetime.fromisoformat(saved))
         time, mark = F.col("timestamp"), time_literal(saved)
         newer = nan_as_null(source).where(time.isNotNull() & (mark.isNull() | (time > mark)))
         next_mark = F.coalesce(F.max(time), mark).cast("string")
@@ -83,8 +98,8 @@ class Merged(NamedTuple):
 class DistinctReadings:
     """Every distinct reading exactly once, however late or often it is sent. Null equals null.
 
-    The table is its own memory of what has been seen: a batch is compared with just the days that
-    it touches, so no state grows with the history. Subclasses may store more columns.
+    The table is its own memory of what has been seen: a batch is compared with just the minutes
+    that it touches, so no state grows with the history. Subclasses may store more columns.
     """
 
     EXTRA_DDL = "date date"
@@ -118,8 +133,8 @@ class DistinctReadings:
         if not self.table.commits.last():
             self.table.append(batch_id, distinct, offered=total(COPIES), days=touched_days())
             return
-        offered, seen = stage_measured(distinct, offered=total(COPIES), days=touched_days())
-        stored = self.table.candidates(Lookup(offered.select(*READING_COLUMNS, "date"), seen["n_rows"], seen["days"]))
+        offered, seen = stage_measured(distinct, offered=total(COPIES))
+        stored = self.table.candidates(offered.select(*READING_COLUMNS, "date"))
         unseen = join_null_safe(offered, stored.select(*READING_COLUMNS), READING_COLUMNS, "left_anti")
         self.table.append(batch_id, unseen, offered=F.lit(seen["offered"]), days=touched_days())
 
@@ -158,8 +173,8 @@ class CurrentReadings:
         return self.table.read().drop("date")
 
     def _better_than_stored(self, offers: DataFrame) -> DataFrame:
-        offers, seen = stage_measured(offers, days=touched_days())
-        stored = self.table.candidates(Lookup(offers.select(*self.KEY), seen["n_rows"], seen["days"]))
+        offers = stage(offers)
+        stored = self.table.candidates(offers.select(*self.KEY))
         held = stored.select(*self.KEY, F.struct(*self.PRECEDENCE).alias("_held"))
         return offers.join(held, list(self.KEY), "left").where(F.isnull("_held") | (F.col("_offered") > F.col("_held")))
 

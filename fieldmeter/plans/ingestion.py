@@ -1,6 +1,7 @@
 """Jobs that bring raw readings in from Parquet, daily files, uploads and CSV exports."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -8,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmeter.config import DEFAULT_SETTINGS, Settings
-from fieldmeter.filesystem import write_json
+from fieldmeter.filesystem import check_replaceable, exists, write_json
 from fieldmeter.functions.rules import ingestion_faults
 from fieldmeter.operators.cleaning import split_invalid
 from fieldmeter.operators.profiling import column_types
 from fieldmeter.operators.quality import ingestion_counters
 from fieldmeter.operators.sampling import train_test_split
 from fieldmeter.schema import READING_COLUMNS
+from fieldmeter.session import session_options
 from fieldmeter.sources.csv_exports import parse_lines, read_lines
-from fieldmeter.sources.inbox import Inbox, file_date
+from fieldmeter.sources.inbox import DailyFile, Inbox, file_date
 from fieldmeter.sources.parquet import read_parquet, write_parquet
 from fieldmeter.sources.uploads import audit_files, open_uploads
 from fieldmeter.workspace import measured, scratch_scope, stage
@@ -41,22 +43,27 @@ class Loaded(NamedTuple):
 
 
 def snapshot_readings(readings: DataFrame, output_dir: str, settings: Settings = DEFAULT_SETTINGS) -> Snapshots:
-    """Write the readings unchanged as ``raw``, and split into ``train`` and ``test``, replacing earlier ones.
+    """Write the readings unchanged as ``raw``, and their train and test sets under ``splits``, replacing earlier ones.
 
     The columns and the counts of missing and invalid cells go to ``ingestion.json``. Nothing is rejected.
     """
-    train_path, test_path, raw_path = (f"{output_dir}/{name}" for name in ("train", "test", "raw"))
+    spark, raw_path, splits = readings.sparkSession, f"{output_dir}/raw", f"{output_dir}/splits"
+    train_path, test_path = f"{splits}/split=train", f"{splits}/split=test"
     counters = ingestion_counters()
     checked, observation = measured(readings, **counters)
     raw = write_parquet(checked, raw_path)
     checks = {name: count for name, count in observation.get.items() if name in counters}
-    write_json(raw.sparkSession, f"{output_dir}/ingestion.json", {"columns": column_types(raw), "checks": checks})
+    write_json(spark, f"{output_dir}/ingestion.json", {"columns": column_types(raw), "checks": checks})
     logger.info("Ingested into %s: %s", raw_path, checks)
 
-    with scratch_scope():
-        labelled = train_test_split(raw, settings.test_fraction, settings.seed)
-        for label, path in (("train", train_path), ("test", test_path)):
-            write_parquet(labelled.where(F.col("split") == label).drop("split"), path)
+    check_replaceable(spark, splits, "split=")
+    # With a file of each set open at once, a task need not sort its rows by set.
+    with scratch_scope(), session_options(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        labelled = train_test_split(raw, settings.test_fraction, settings.seed, observation.get["n_rows"])
+        labelled.write.option("partitionOverwriteMode", "static").parquet(splits, "overwrite", "split", "snappy")
+    for path in (train_path, test_path):
+        if not exists(spark, path):
+            write_parquet(raw.limit(0), path)
     return Snapshots(train_path, test_path, raw_path, checks)
 
 
@@ -65,13 +72,29 @@ def ingest(spark: SparkSession, input_path: str, output_dir: str, settings: Sett
     return snapshot_readings(read_parquet(spark, input_path), output_dir, settings)
 
 
+def open_audited(
+    spark: SparkSession, inbox: Inbox, audit_path: str | None, files: Sequence[DailyFile] | None = None
+) -> DataFrame:
+    """The rows of an inbox. Unless it is trusted, the audit of its files replaces the Parquet table ``audit_path``."""
+    rows, audit = inbox.open(spark, files)
+    if audit_path and audit is not None:
+        write_parquet(audit, audit_path)
+    return rows
+
+
 def load_days(
-    spark: SparkSession, inbox: Inbox, n_days: int = 7, last_day: date | None = None, report_path: str | None = None
+    spark: SparkSession,
+    inbox: Inbox,
+    n_days: int = 7,
+    last_day: date | None = None,
+    report_path: str | None = None,
+    audit_path: str | None = None,
 ) -> DataFrame:
     """Read the files named for the ``n_days`` days that end with ``last_day``, by default the latest one.
 
     The name alone decides, so no other file is opened. Files without a valid date in their name
-    are logged, and listed in the JSON file ``report_path`` if it is given.
+    are logged, and listed in the JSON file ``report_path`` if it is given. The audit of the files
+    that were opened goes to the Parquet table ``audit_path``.
     """
     files = inbox.files(spark)
     dated = [file for file in files if file.day]
@@ -80,10 +103,11 @@ def load_days(
 
     undated = [file.name for file in files if not file.day]
     if undated:
-        logger.warning("Not loaded, for lack of a valid date in the name: %s", ", ".join(undated))
+        logger.warning("Not loaded, for lack of a valid date in the name: %d files like %s", len(undated), undated[0])
     if report_path:
-        write_json(spark, report_path, {"loaded": [file.name for file in chosen], "undated": undated})
-    return inbox.read(spark, chosen).select("file_name", file_date().alias("file_date"), *inbox.schema.names)
+        write_json(spark, report_path, {"n_chosen": len(chosen), "undated": undated})
+    rows = open_audited(spark, inbox, audit_path, chosen)
+    return rows.select("file_name", file_date().alias("file_date"), *inbox.schema.names)
 
 
 def quarantine_invalid(readings: DataFrame, output_dir: str) -> Loaded:
@@ -108,7 +132,7 @@ def load_uploads(files: DataFrame, output_dir: str, align: bool = False) -> Load
     """
     with scratch_scope():
         uploads = open_uploads(files)
-        audit = write_parquet(audit_files(uploads), f"{output_dir}/audit")
+        audit = write_parquet(audit_files(uploads.files), f"{output_dir}/audit")
         rows = uploads.rows if align else uploads.rows.join(audit.where("status = 'ok'"), "file_name", "left_semi")
         return Loaded(write_parquet(rows, f"{output_dir}/raw"), audit)
 

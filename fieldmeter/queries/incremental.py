@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmeter.functions.times import day_of
+from fieldmeter.operators.timestamps import DayColumn
 from fieldmeter.plans.incremental import (
     CurrentReadings,
     DailyAverages,
@@ -11,6 +12,7 @@ from fieldmeter.plans.incremental import (
     TimestampLoader,
     arrival_batches,
     arrival_days,
+    land_by_day,
 )
 from fieldmeter.plans.processing import ProcessedBuilds
 from fieldmeter.queries import sql_fragments as sql
@@ -36,8 +38,9 @@ def incremental_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a daily load of the readings newer than a saved mark; return what it loaded, and on which day."""
     deliveries = read_table(spark, data_dir, "daily_readings")
     loader = TimestampLoader(spark, scratch_folder(spark, "loaded"))
+    source = land_by_day(deliveries.withColumn("arrived_on", day_of(F.col("arrived_at"))), day_of(F.col("timestamp")))
     for day in arrival_days(deliveries):
-        loader.run(deliveries.where(day_of(F.col("arrived_at")) <= day), day)
+        loader.run(source.where(F.col("arrived_on") <= day), day, DayColumn("date"))
     return loader.read()
 
 
@@ -97,7 +100,7 @@ REFRESH_DAILY_AVERAGES_SQL = sql.daily_averages(sql.EVERYTHING_LANDED)
 def rebuild_after_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the processed table from the archive, rebuild it once the daily files have landed, and compare by day."""
     folder = scratch_folder(spark, "builds")
-    builds, inbox = ProcessedBuilds(spark, f"{folder}/builds"), Inbox(f"{folder}/inbox")
+    builds, inbox = ProcessedBuilds(spark, f"{folder}/builds"), Inbox(f"{folder}/inbox", trusted=True)
     archive = read_table(spark, data_dir, "readings")
     before = builds.rebuild(archive)
     deliver_files(read_table(spark, data_dir, "daily_readings"), inbox)

@@ -57,7 +57,7 @@ QUARANTINE_INVALID_SQL = f"""
 def load_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest seven days of daily files, chosen by the date in their names."""
     folder = scratch_folder(spark, "daily")
-    inbox = Inbox(f"{folder}/inbox")
+    inbox = Inbox(f"{folder}/inbox", trusted=True)
     deliver_files(read_table(spark, data_dir, "daily_readings"), inbox)
     return ingestion.load_days(spark, inbox, n_days=7, report_path=f"{folder}/files.json")
 

@@ -7,14 +7,15 @@ same rows, and a table has one writer: which is what Structured Streaming guaran
 """
 
 from collections.abc import Collection, Sequence
+from functools import reduce
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fieldmeter import filesystem
+from fieldmeter.functions.times import minute_number
 from fieldmeter.operators.joins import join_null_safe
 from fieldmeter.sources.commit_log import CommitLog
 from fieldmeter.sources.parquet import write_folders
@@ -26,6 +27,13 @@ _WITHDRAWN = "withdrawn"
 # The most 8-byte key hashes that a lookup broadcasts.
 MAX_BROADCAST_KEYS = 5_000_000
 
+# Dated readings are stored in order of this whole number, the minute of their time. Parquet keeps its
+# range for every file and page, which lets a lookup skip the others. Spark cannot do that by the time itself.
+_MINUTE = "minute"
+
+# A day of which a lookup touches more minutes than this is scanned whole.
+MAX_PROBED_MINUTES = 240
+
 
 def _day_folder() -> Column:
     return F.coalesce(F.col("date").cast("string"), F.lit(filesystem.NULL_PARTITION))
@@ -36,22 +44,6 @@ def touched_days() -> Column:
     return F.collect_set(_day_folder())
 
 
-class Lookup(NamedTuple):
-    """Staged ``keys`` to look for in a table, ``date`` among them, with their number and ``touched_days``."""
-
-    keys: DataFrame
-    n_keys: int
-    days: Collection[str]
-
-    def sparse_days(self) -> set[str]:
-        """The days with the fewest keys, as many of them as fit into one broadcast."""
-        if self.n_keys <= MAX_BROADCAST_KEYS:
-            return set(self.days)
-        counts = sorted((count, day) for day, count in self.keys.groupBy(_day_folder()).count().collect())
-        totals = accumulate(count for count, _ in counts)
-        return {day for (_, day), total in zip(counts, totals, strict=True) if total <= MAX_BROADCAST_KEYS}
-
-
 class BatchTable:
     """A table that batches append to. It has folders by day if its schema has a ``date``."""
 
@@ -61,7 +53,8 @@ class BatchTable:
         self.columns = StructType.fromDDL(schema).names
         self.is_dated = "date" in self.columns
         self.commits = CommitLog(spark, f"{path}/_commits")
-        self._stored_schema = f"{schema}, {BATCH} bigint"
+        self._is_timed = self.is_dated and "timestamp" in self.columns
+        self._stored_schema = f"{schema}, {BATCH} bigint" + (f", {_MINUTE} bigint" if self._is_timed else "")
 
     def has(self, batch_id: int) -> bool:
         return batch_id <= self.commits.last_id()
@@ -77,7 +70,11 @@ class BatchTable:
         rows, observation = measured(rows.hint("rebalance", "date") if self.is_dated else rows, **aggregates)
         rows = rows.select(*self.columns)
         if self.is_dated:
-            write_folders(rows.withColumn(BATCH, F.lit(batch_id)), self.path, ["date", BATCH], "replace_written")
+            rows = rows.withColumn(BATCH, F.lit(batch_id))
+            if self._is_timed:
+                rows = rows.withColumn(_MINUTE, minute_number(F.col("timestamp")))
+                rows = rows.sortWithinPartitions("date", BATCH, _MINUTE)
+            write_folders(rows, self.path, ["date", BATCH], "replace_written")
         else:
             rows.write.parquet(f"{self.path}/{BATCH}={batch_id}", "overwrite", compression="snappy")
         record = observation.get
@@ -91,6 +88,31 @@ class BatchTable:
 
     def read_batches(self, days: Collection[str] | None = None, first_batch: int = 0) -> DataFrame:
         """Like ``read``, with each row's ``batch``, and without the batches before ``first_batch``."""
+        return self._scan(days, first_batch).select(*self.columns, BATCH)
+
+    def candidates(self, keys: DataFrame) -> DataFrame:
+        """Every stored row that has one of the staged ``keys``, and some others, for an exact join to sort out.
+
+        The keys include ``date`` and ``timestamp``. A few late rows can touch weeks of history, but of
+        their days only the pages of their minutes are read. The days with the fewest keys are also
+        filtered by a broadcast of the keys' hashes, so that only days with many keys have to be shuffled.
+        """
+        minutes = F.collect_set(minute_number(F.col("timestamp")))
+        few_minutes = F.when(F.size(minutes) <= MAX_PROBED_MINUTES, minutes)
+        days = sorted(keys.groupBy(_day_folder()).agg(F.count("*"), few_minutes).collect(), key=lambda day: day[1])
+        n_sparse = sum(n_keys <= MAX_BROADCAST_KEYS for n_keys in accumulate(n_keys for _, n_keys, _ in days))
+        sparse, dense = {day: probed for day, _, probed in days[:n_sparse]}, [day for day, *_ in days[n_sparse:]]
+
+        scans = [self._scan([day for day, probed in sparse.items() if not probed])]
+        if probes := [minute for probed in sparse.values() for minute in probed or ()]:
+            probed_days = self._scan([day for day, probed in sparse.items() if probed])
+            scans.append(probed_days.where(f"{_MINUTE} IN ({', '.join(map(str, probes))})"))
+        key_hash = F.xxhash64(*keys.columns)
+        hashes = F.broadcast(keys.where(~_day_folder().isin(dense)).select(key_hash.alias("_hash")))
+        found = reduce(DataFrame.unionByName, scans).join(hashes, key_hash == F.col("_hash"), "left_semi")
+        return (found.unionByName(self._scan(dense)) if dense else found).select(*self.columns, BATCH)
+
+    def _scan(self, days: Collection[str] | None, first_batch: int = 0) -> DataFrame:
         last_batch = self.commits.last_id()
         names = filesystem.list_names(self.spark, self.path) if last_batch >= 0 else []
         if not self.is_dated:
@@ -101,21 +123,7 @@ class BatchTable:
             return small_table(self.spark, [], self._stored_schema)
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
         rows = reader.parquet(*(filesystem.escape_glob(f"{self.path}/{name}") for name in names))
-        return rows.where(F.col(BATCH).between(first_batch, last_batch)).select(*self.columns, BATCH)
-
-    def candidates(self, lookup: Lookup) -> DataFrame:
-        """Every stored row that has one of the lookup's keys, and some others, for an exact join to sort out.
-
-        A few late rows can touch weeks of history. Their days are scanned against a broadcast of
-        the keys' hashes, so that only the days for which there are many keys have to be shuffled.
-        """
-        sparse = lookup.sparse_days()
-        dense = set(lookup.days) - sparse
-        key_hash = F.xxhash64(*lookup.keys.columns)
-        sparse_keys = lookup.keys.where(~_day_folder().isin(list(dense))) if dense else lookup.keys
-        hashes = F.broadcast(sparse_keys.select(key_hash.alias("_hash")))
-        found = self.read_batches(sparse).join(hashes, key_hash == F.col("_hash"), "left_semi")
-        return found.unionByName(self.read_batches(dense)) if dense else found
+        return rows.where(F.col(BATCH).between(first_batch, last_batch))
 
 
 class KeyedTable:
@@ -153,11 +161,30 @@ class KeyedTable:
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all days or of the given ones."""
-        return self._current(self._versions.read_batches(days, self._base_batch()))
-
-    def candidates(self, lookup: Lookup) -> DataFrame:
-        """The current rows that have one of the lookup's keys, and some others. See ``BatchTable.candidates``."""
-        return self._current(self._versions.candidates(lookup))
+        versions = self._versions.read_batches(days, self._base_batch())
+        return self._patched(versions) if self._versions.is_dated and days is None else self._current(versions)
+
+    def read_matching(self, some_keys: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``some_keys``, a table of some key columns. No others are merged."""
+        versions = self._versions.read_batches(first_batch=self._base_batch())
+        return self._current(versions.join(some_keys, some_keys.columns, "left_semi"))
+
+    def candidates(self, keys: DataFrame) -> DataFrame:
+        """The current rows that have one of the ``keys``, and some others. See ``BatchTable.candidates``."""
+        return self._current(self._versions.candidates(keys))
+
+    def _patched(self, versions: DataFrame) -> DataFrame:
+        """Like ``_current``, but each day's largest batch is a base whose untouched rows pass without a shuffle."""
+        folder = F.concat_ws("/", _day_folder(), BATCH)
+        sizes = sorted(versions.groupBy(_day_folder(), folder).count().collect(), key=lambda size: size["count"])
+        bases = {day: (name, n_rows) for day, name, n_rows in sizes}
+        if sum(size["count"] for size in sizes) - sum(n_rows for _, n_rows in bases.values()) > MAX_BROADCAST_KEYS:
+            return self._current(versions)
+        is_base = folder.isin([name for name, _ in bases.values()])
+        base, patches, key_hash = versions.where(is_base), versions.where(~is_base), F.xxhash64(*self.keys)
+        hashes, is_patched = F.broadcast(patches.select(key_hash.alias("_hash"))), key_hash == F.col("_hash")
+        untouched = base.join(hashes, is_patched, "left_anti").where(~F.col(_WITHDRAWN)).select(*self.columns)
+        return untouched.unionByName(self._current(base.join(hashes, is_patched, "left_semi").unionByName(patches)))
 
     def _current(self, versions: DataFrame) -> DataFrame:
         others = [name for name in self._versions.columns if name not in self.keys]

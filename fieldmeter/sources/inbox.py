@@ -2,6 +2,7 @@
 
 An entry of the folder is one delivery: a file, or a folder of part files if it is too large for
 one. Such a folder may be named ``file_name=<name>``, as Spark's partitioned writer names it.
+Deliveries may be grouped in folders named ``arrival=<anything>``.
 """
 
 import re
@@ -9,46 +10,52 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib import parse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from fieldmeter import filesystem
 from fieldmeter.functions.times import from_epoch_micros
 from fieldmeter.operators.cleaning import nan_as_null
-from fieldmeter.schema import READING_SCHEMA
-from fieldmeter.sources.parquet import nanos_to_times
-from fieldmeter.workspace import small_table
+from fieldmeter.schema import READING_SCHEMA, STAMPED_SCHEMA
+from fieldmeter.sources.uploads import Uploads, audit_files, blank_paths, decode, hidden_files, unquote
+from fieldmeter.workspace import small_table, stage
 
-_FOLDER_PREFIX = "file_name="
-_DATE_IN_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+GROUP_COLUMN = "arrival"
 
+AUDIT_DDL = "file_name string, status string, n_rows bigint, detail string"
 
-def _unquote(text: Column) -> Column:
-    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+# The most files that Spark's scan is told to leave out. With more, all rows come from the checking tasks.
+MAX_EXCLUDED_FILES = 10_000
 
+_FOLDER_PREFIX = "file_name="
+_DATE_IN_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
-def with_file_name(scan: DataFrame, folder: str) -> DataFrame:
+
+def with_file_name(scan: DataFrame, folder: str, path: str = "_metadata.file_path") -> DataFrame:
     """Put ``file_name``, the entry of ``folder`` that a row came from, before the columns of a file scan."""
     system, location = filesystem.resolve(scan.sparkSession, folder)
     if system.isFile(location):
         location = system.makeQualified(location).getParent()
     root = system.makeQualified(location).toUri().getRawPath().rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
-    below_root = F.substr(path, F.instr(path, root) + F.length(F.lit(root)))
     entry = F.col("_entry")
-    unescaped = _unquote(F.substr(entry, F.lit(len(_FOLDER_PREFIX) + 1)))
+    unescaped = unquote(F.substr(entry, F.lit(len(_FOLDER_PREFIX) + 1)))
     is_unnamed = entry == filesystem.partition_name("file_name", "")
     name = F.when(is_unnamed, "").when(entry.startswith(_FOLDER_PREFIX), unescaped).otherwise(entry)
     return (
-        scan.withColumn("_entry", F.substring_index(below_root, "/", 1))
-        .withColumn("_entry", _unquote(entry))
+        scan.withColumn("_entry", F.substr(path, F.instr(path, root) + F.length(F.lit(root))))
+        .withColumn("_entry", F.split_part(entry, F.lit("/"), entry.startswith(f"{GROUP_COLUMN}=").cast("int") + 1))
+        .withColumn("_entry", unquote(entry))
         .select(name.alias("file_name"), *scan.columns)
     )
 
 
+def _modified_at() -> Column:
+    return from_epoch_micros(F.unix_micros("_metadata.file_modification_time"))
+
+
 def file_date() -> Column:
     """The day in ``file_name``, by the same rule as ``DailyFile.day``."""
     return F.regexp_extract("file_name", _DATE_IN_NAME, 0).try_cast("date")
@@ -70,56 +77,114 @@ class DailyFile(NamedTuple):
             return None
 
 
+class Delivered(NamedTuple):
+    """The rows of some deliveries, and the ``audit`` of their files unless the inbox is trusted."""
+
+    rows: DataFrame
+    audit: DataFrame | None
+
+
 @dataclass(frozen=True)
 class Inbox:
     """A folder of Parquet deliveries with a declared schema. Rows come with ``file_name``, and NaN as null.
 
-    Set ``nanosecond_times`` for files whose times are stored in nanoseconds. ``files_per_batch``
-    limits how much of a backlog a stream takes on at once. With ``STAMPED_SCHEMA``, a file that has
-    no ``arrived_at`` counts as having arrived at its modification time.
+    Each file is first read in full by a task, whose memory it must fit. A damaged file gives no rows, one
+    with other columns, types or time units is aligned, and neither affects any other. Set ``trusted``
+    to skip that check for files that certainly have the schema, such as those that Spark wrote.
+
+    ``files_per_batch`` limits how much of a backlog a stream takes on at once. With
+    ``STAMPED_SCHEMA``, a file that has no ``arrived_at`` counts as having arrived at its modification time.
     """
 
     path: str
     schema: StructType = field(default_factory=lambda: READING_SCHEMA)
-    nanosecond_times: bool = False
+    trusted: bool = False
     files_per_batch: int | None = None
 
+    def __post_init__(self) -> None:
+        if not self.trusted and not set(self.schema) <= set(STAMPED_SCHEMA):
+            raise ValueError("only the reading columns and arrived_at can be checked; other schemas must be trusted")
+
     def files(self, spark: SparkSession) -> list[DailyFile]:
         """List the deliveries without opening any."""
         listing = []
         for entry in filesystem.list_names(spark, self.path):
-            name = unquote(entry.removeprefix(_FOLDER_PREFIX)) if entry.startswith(_FOLDER_PREFIX) else entry
-            listing.append(DailyFile(name, f"{self.path}/{entry}"))
+            path = f"{self.path}/{entry}"
+            if entry.startswith(f"{GROUP_COLUMN}="):
+                listing += Inbox(path).files(spark)
+            elif entry.startswith(_FOLDER_PREFIX):
+                listing.append(DailyFile(parse.unquote(entry.removeprefix(_FOLDER_PREFIX)), path))
+            else:
+                listing.append(DailyFile(entry, path))
         return listing
 
     def read(self, spark: SparkSession, files: Sequence[DailyFile] | None = None) -> DataFrame:
-        """Read the given deliveries, or all of them."""
+        """The rows of the given deliveries, or of all."""
+        return self.open(spark, files).rows
+
+    def open(self, spark: SparkSession, files: Sequence[DailyFile] | None = None) -> Delivered:
+        """Like ``read``, with the audit. The files that pass the check unchanged are read by Spark's own scan."""
         paths = [self.path] if files is None else [file.path for file in files]
         if not paths:
-            return small_table(spark, [], f"file_name string, {self.schema.toDDL()}")
-        reader = spark.read.schema(self._stored_schema()).option("recursiveFileLookup", True)
-        return self._finish(reader.parquet(*map(filesystem.escape_glob, paths)))
+            audit = None if self.trusted else small_table(spark, [], AUDIT_DDL)
+            return Delivered(small_table(spark, [], f"file_name string, {self.schema.toDDL()}"), audit)
+        # This scan lists the files first, so it holds none that arrived too late for the check.
+        paths = list(map(filesystem.escape_glob, paths))
+        scan = spark.read.load(paths, "parquet", self.schema, recursiveFileLookup=True)
+        if self.trusted:
+            return Delivered(self._finish(scan), None)
+
+        listed = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        opened = Uploads.of(stage(decode(self._contents(listed), skip_scannable=True)), self.schema.names)
+        audit = self._audit(opened.files).unionByName(self._audit_unopened(listed, with_hidden=files is None))
+        excluded = opened.files.where(~F.col("is_scannable")).select("path").limit(MAX_EXCLUDED_FILES + 1).collect()
+        if len(excluded) > MAX_EXCLUDED_FILES:
+            return Delivered(Uploads.of(decode(self._contents(listed)), self.schema.names).rows, audit)
+        sound = scan.where(~F.col("_metadata.file_path").isin([row.path for row in excluded]))
+        return Delivered(self._finish(sound).unionByName(opened.rows), audit)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Read the deliveries as they appear, each one once."""
+        if self.trusted:
+            return self._finish(self._watch(spark, "parquet", self.schema))
+        return Uploads.of(decode(self._contents(self._watch_bytes(spark))), self.schema.names).rows
+
+    def stream_audit(self, spark: SparkSession) -> DataFrame:
+        """The audit of each file as it appears. A stream passes over those of ``audit_unopened``."""
+        return self._audit(Uploads.of(decode(self._contents(self._watch_bytes(spark)), skip_scannable=True)).files)
+
+    def audit_unopened(self, spark: SparkSession) -> DataFrame:
+        """The audit of the files that no scan opens: hidden ones and those of no bytes."""
+        listed = spark.read.load(filesystem.escape_glob(self.path), "binaryFile", recursiveFileLookup=True)
+        return self._audit_unopened(listed, with_hidden=True)
+
+    def _audit_unopened(self, listed: DataFrame, with_hidden: bool) -> DataFrame:
+        files = with_file_name(blank_paths(listed), self.path, "path").select("file_name", F.lit(b"").alias("content"))
+        if with_hidden:
+            files = files.unionByName(hidden_files(listed.sparkSession, self.path))
+        return self._audit(Uploads.of(decode(files)).files)
+
+    def _audit(self, files: DataFrame) -> DataFrame:
+        """A file may always carry ``arrived_at``, so that column makes no mismatch."""
+        others = F.filter("columns", lambda stored: stored["name"] != "arrived_at")
+        return audit_files(files.withColumn("columns", others))
+
+    def _watch(self, spark: SparkSession, source: str, schema: StructType | str) -> DataFrame:
         # By default Spark would ignore a file whose modification time is a week behind the newest.
         options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
         if self.files_per_batch:
             options["maxFilesPerTrigger"] = self.files_per_batch
-        reader = spark.readStream.schema(self._stored_schema()).options(**options)
-        return self._finish(reader.parquet(filesystem.escape_glob(self.path)))
+        return spark.readStream.load(filesystem.escape_glob(self.path), source, schema, **options)
 
-    def _nanosecond_columns(self) -> list[str]:
-        times = [column.name for column in self.schema if isinstance(column.dataType, TimestampNTZType)]
-        return times if self.nanosecond_times else []
+    def _watch_bytes(self, spark: SparkSession) -> DataFrame:
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        return self._watch(spark, "binaryFile", schema)
 
-    def _stored_schema(self) -> StructType:
-        as_numbers = {name: StructField(name, LongType()) for name in self._nanosecond_columns()}
-        return StructType([as_numbers.get(column.name, column) for column in self.schema])
+    def _contents(self, listed: DataFrame) -> DataFrame:
+        files = listed.select(F.col("_metadata.file_path").alias("path"), _modified_at().alias("arrived_at"), "content")
+        return with_file_name(files, self.path, "path")
 
     def _finish(self, scan: DataFrame) -> DataFrame:
-        rows = nanos_to_times(scan, self._nanosecond_columns())
         if "arrived_at" in self.schema.names:
-            modified = from_epoch_micros(F.unix_micros("_metadata.file_modification_time"))
-            rows = rows.withColumn("arrived_at", F.coalesce("arrived_at", modified))
-        return nan_as_null(with_file_name(rows, self.path))
+            scan = scan.withColumn("arrived_at", F.coalesce("arrived_at", _modified_at()))
+        return nan_as_null(with_file_name(scan, self.path))

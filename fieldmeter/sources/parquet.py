@@ -46,14 +46,12 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_folders(
-    rows: DataFrame, path: str, folders: Sequence[str], mode: Literal["append", "replace_all", "replace_written"]
+    rows: DataFrame, path: str, folders: Sequence[str], mode: Literal["append", "replace_written"]
 ) -> None:
     """Write Snappy Parquet in a folder per value of ``folders``, by which the rows should be clustered.
 
     ``replace_written`` replaces only the folders that receive rows.
     """
-    if mode == "replace_all":
-        check_replaceable(rows.sparkSession, path, f"{folders[0]}=" if folders else "part-")
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if mode == "replace_written" else "static")
 
     # Creating a file costs more than a few rows do, so even a small write should use every core.

@@ -1,23 +1,25 @@
 """Turning archived deliveries back into files, to backfill or rehearse the jobs that watch a folder."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from datetime import date
+from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldmeter import filesystem
-from fieldmeter.sources.inbox import Inbox
+from fieldmeter.functions.times import day_of
+from fieldmeter.sources import upload_decoding
+from fieldmeter.sources.inbox import GROUP_COLUMN, Inbox
 from fieldmeter.sources.parquet import write_folders
-
-
-def _write_deliveries(deliveries: DataFrame, inbox: Inbox, folder: str) -> None:
-    rows = deliveries.select("file_name", *inbox.schema.names).hint("rebalance", "file_name")
-    write_folders(rows, folder, ["file_name"], "append")
+from fieldmeter.workspace import settle
 
 
 def deliver_files(deliveries: DataFrame, inbox: Inbox) -> None:
     """Add one delivery per ``file_name`` to the inbox. A very large one is written in several parts."""
-    _write_deliveries(deliveries, inbox, inbox.path)
+    rows = deliveries.select("file_name", *inbox.schema.names).hint("rebalance", "file_name")
+    write_folders(rows, inbox.path, ["file_name"], "append")
 
 
 def deliver_text_files(lines: DataFrame, folder: str) -> None:
@@ -26,19 +28,35 @@ def deliver_text_files(lines: DataFrame, folder: str) -> None:
     in_order.select("file_name", "line_text").write.mode("append").partitionBy("file_name").text(folder)
 
 
-def replay_in_waves(deliveries: DataFrame, inbox: Inbox, run: Callable[[], object], waves: int = 2) -> None:
-    """Let the files appear in order of their first ``arrived_at``, in equal waves, and call ``run`` after each.
+def deliver_bytes(files: DataFrame, inbox: Inbox) -> None:
+    """Write each ``content``, byte for byte, as the delivery ``file_name``. No job may be reading the inbox.
+
+    Spark has no writer for raw files, so the tasks use Arrow, which must be able to reach the folder.
+    """
+    spark = files.sparkSession
+    filesystem.make_folder(spark, inbox.path)
+    write = partial(upload_decoding.write_files, folder_uri=filesystem.uri_of(spark, inbox.path))
+    written = files.select("file_name", "content").mapInArrow(write, "file_name string")
+    written.write.format("noop").mode("append").save()
+
+
+def replay_in_waves(deliveries: DataFrame, inbox: Inbox, waves: int | None = None) -> Iterator[date]:
+    """Let the files appear by the UTC day of their first ``arrived_at``: day by day, or in about ``waves``.
 
-    They are written to a hidden folder first and renamed into place, so no reader sees half a file.
+    Yields each wave's last day once its files are there. All waves are written to a hidden folder in
+    one job, and each is then renamed into the inbox as a whole, so no reader sees half a file.
     """
     spark, waiting = deliveries.sparkSession, f"{inbox.path}/_waiting"
-    _write_deliveries(deliveries, inbox, waiting)
-
-    # One row per file, which is no more than the listing that any reader of the inbox holds.
-    arrivals = deliveries.groupBy("file_name").agg(F.min("arrived_at")).collect()
-    in_order = sorted((arrived_at, name) for name, arrived_at in arrivals)
-    entries = [filesystem.partition_name("file_name", name) for _, name in in_order]
-    for wave in range(waves):
-        for entry in entries[wave * len(entries) // waves : (wave + 1) * len(entries) // waves]:
-            filesystem.move(spark, f"{waiting}/{entry}", f"{inbox.path}/{entry}")
-        run()
+    arrivals = settle(deliveries.groupBy("file_name").agg(day_of(F.min("arrived_at")).alias("_day")))
+    days = sorted(day for (day,) in arrivals.select("_day").distinct().collect())
+    if not days:
+        return
+    days_per_wave = ceil(len(days) / waves) if waves else 1
+    last_days = sorted({*days[days_per_wave - 1 :: days_per_wave], days[-1]})
+    wave = F.array_min(F.filter(F.lit(last_days), lambda last_day: last_day >= F.col("_day")))
+    rows = deliveries.join(arrivals.select("file_name", wave.alias(GROUP_COLUMN)), "file_name")
+    folders = [GROUP_COLUMN, "file_name"]
+    write_folders(rows.select(*folders, *inbox.schema.names).hint("rebalance", "file_name"), waiting, folders, "append")
+    for day in last_days:
+        filesystem.move(spark, f"{waiting}/{GROUP_COLUMN}={day}", f"{inbox.path}/{GROUP_COLUMN}={day}")
+        yield day

@@ -1,4 +1,4 @@
-"""Opening uploaded Parquet files with Arrow, inside Spark's tasks.
+"""Opening delivered Parquet files with Arrow, inside Spark's tasks.
 
 Spark's own scan applies one schema to all files and, if told to ignore corrupt ones, keeps part of
 their rows without saying which. Opening each file by itself isolates its faults. Only the bytes are
@@ -6,16 +6,20 @@ decoded here: text cells are handed on as text, for Spark to parse.
 """
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 
 # The output has one row of facts for each file, followed by one row of cells for each of its rows.
 DECODED_SCHEMA = pa.schema(
     [
         ("file_name", pa.string()),
         ("is_file", pa.bool_()),
+        ("path", pa.string()),
+        ("is_scannable", pa.bool_()),
         ("columns", pa.list_(pa.struct([("name", pa.string()), ("type", pa.string())]))),
         ("n_rows", pa.int64()),
         ("error", pa.string()),
@@ -27,9 +31,16 @@ DECODED_SCHEMA = pa.schema(
         ("value_text", pa.string()),
         ("battery_level", pa.float64()),
         ("battery_level_text", pa.string()),
+        ("arrived_at", pa.timestamp("us")),
     ]
 )
 
+# Spark's own scan can read a file that has these columns with the types above. The last may be absent.
+_SCANNED_COLUMNS = ("sensor_id", "timestamp", "reading_type", "value", "battery_level", "arrived_at")
+
+# The error of a file that comes without content.
+HIDDEN = "not opened, because Spark skips names that begin with a dot or an underscore"
+
 _TYPE_NAMES = {
     "string": "string",
     "large_string": "string",
@@ -74,14 +85,25 @@ def _reading_cells(name: str, cells: pa.ChunkedArray) -> dict[str, pa.ChunkedArr
         return {f"{name}_text": cells.cast(pa.string())}
     if name in ("value", "battery_level") and is_number:
         return {name: cells.cast(pa.float64(), safe=False)}
-    if name == "timestamp" and pa.types.is_timestamp(stored):
+    if name in ("timestamp", "arrived_at") and pa.types.is_timestamp(stored):
         return {name: _utc_micros(cells.cast(stored))}
     return {}
 
 
-def _open_file(name: str, content: pa.Buffer, footer_only: bool) -> tuple[dict, pa.Table | None]:
-    """A file's facts and, if it can be read in full, its cells."""
-    facts = {"file_name": name, "is_file": True}
+def _is_scannable(stored: pa.Schema) -> bool:
+    """Spark matches names in any case, so a column that differs only in case rules its scan out too."""
+    found = sorted((field.name, str(field.type)) for field in stored if field.name.lower() in _SCANNED_COLUMNS)
+    wanted = [(name, str(DECODED_SCHEMA.field(name).type)) for name in _SCANNED_COLUMNS]
+    return found in (sorted(wanted), sorted(wanted[:-1]))
+
+
+def _open_file(
+    listed: dict, content: pa.Buffer | None, footer_only: bool, skip_scannable: bool
+) -> tuple[dict, pa.Table | None]:
+    """A file's facts and, if it can be read in full and they are asked for, its cells."""
+    name, facts = listed["file_name"], listed | {"is_file": True, "is_scannable": False}
+    if content is None:
+        return facts | {"error": HIDDEN}, None
     try:
         file = pq.ParquetFile(
             pa.BufferReader(content), coerce_int96_timestamp_unit="us", page_checksum_verification=True
@@ -96,23 +118,33 @@ def _open_file(name: str, content: pa.Buffer, footer_only: bool) -> tuple[dict,
     except (pa.ArrowException, OSError, ValueError) as error:
         return facts | {"error": str(error)}, None
 
+    facts |= {"n_rows": table.num_rows, "is_scannable": _is_scannable(table.schema)}
+    if skip_scannable and facts["is_scannable"]:
+        return facts, None
     found = {"file_name": pa.repeat(name, table.num_rows), "is_file": pa.repeat(False, table.num_rows)}
     for column_name, cells in zip(table.column_names, table.columns, strict=True):
         found = _reading_cells(column_name, cells) | found
+    stamps = found.get("arrived_at", pa.nulls(table.num_rows, pa.timestamp("us")))
+    found["arrived_at"] = stamps.fill_null(pa.scalar(listed.get("arrived_at"), stamps.type))
     columns = [found.get(field.name, pa.nulls(table.num_rows, field.type)) for field in DECODED_SCHEMA]
-    return facts | {"n_rows": table.num_rows}, pa.Table.from_arrays(columns, schema=DECODED_SCHEMA)
+    return facts, pa.Table.from_arrays(columns, schema=DECODED_SCHEMA)
 
 
 def _merged(tables: list[pa.Table]) -> list[pa.RecordBatch]:
     return pa.concat_tables(tables).combine_chunks().to_batches(_ROWS_PER_BATCH)
 
 
-def decode_files(batches: Iterator[pa.RecordBatch], footer_only: bool) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``file_name`` and ``content`` into batches of ``DECODED_SCHEMA``."""
+def decode_files(
+    batches: Iterator[pa.RecordBatch], footer_only: bool = False, skip_scannable: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """Turn batches of ``file_name`` and ``content`` into batches of ``DECODED_SCHEMA``.
+
+    A file may also come with its ``path``, and with the ``arrived_at`` for rows that carry none.
+    """
     for batch in batches:
         all_facts, pending, n_pending = [], [], 0
-        for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
-            facts, cells = _open_file(name, content.as_buffer(), footer_only)
+        for listed, content in zip(batch.drop_columns("content").to_pylist(), batch["content"], strict=True):
+            facts, cells = _open_file(listed, content.as_buffer(), footer_only, skip_scannable)
             all_facts.append(facts)
             if cells is not None:
                 pending.append(cells)
@@ -121,3 +153,14 @@ def decode_files(batches: Iterator[pa.RecordBatch], footer_only: bool) -> Iterat
                 yield from _merged(pending)
                 pending, n_pending = [], 0
         yield from _merged([*pending, pa.Table.from_pylist(all_facts, DECODED_SCHEMA)])
+
+
+def write_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    """Write each ``content`` under its escaped ``file_name``. A retried task writes the same files again."""
+    system, folder = FileSystem.from_uri(folder_uri)
+    for batch in batches:
+        for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
+            escaped = "".join(quote(sign, safe=" ") if sign.isascii() else sign for sign in name)
+            with system.open_output_stream(f"{folder}/file_name={escaped}", compression=None) as file:
+                file.write(content.as_buffer())
+        yield batch.select(["file_name"])

@@ -1,16 +1,15 @@
 """A drop folder of small files uploaded by single loggers, any of which may be damaged or oddly typed."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fieldmeter.filesystem import escape_glob
+from fieldmeter.filesystem import escape_glob, matching_names
 from fieldmeter.functions.numbers import nan_to_null, parse_decimal
 from fieldmeter.functions.times import parse_time
 from fieldmeter.schema import MEASURES, READING_COLUMNS
@@ -28,6 +27,9 @@ EXPECTED_TYPES = {
     "battery_level": "double",
 }
 
+# Entries that Spark and this library leave in a folder while they fill it.
+_BOOKKEEPING = ("_SUCCESS", "_temporary", "_waiting")
+
 
 class Uploads(NamedTuple):
     """Opened uploads: facts about every file, and the aligned rows of those that were read in full.
@@ -40,36 +42,64 @@ class Uploads(NamedTuple):
     files: DataFrame
     rows: DataFrame
 
+    @classmethod
+    def of(cls, decoded: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> "Uploads":
+        """Separate the two kinds of rows that ``decode`` gives."""
+        return cls(
+            decoded.where("is_file").select("file_name", "path", "is_scannable", "columns", "n_rows", "error"),
+            decoded.where(~F.col("is_file")).select("file_name", *columns),
+        )
+
+
+def unquote(text: Column) -> Column:
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+
+
+def blank_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file of no bytes, which a binary scan lists but gives no row for.
+
+    The listing becomes a table inside the JVM, which holds it anyway. No file is opened.
+    """
+    spark = scan.sparkSession
+    listing = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    listed = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    # The listing writes "file:///" where the scan writes "file:/".
+    paths = DataFrame(listed, spark).select(F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("path"))
+    return paths.exceptAll(scan.select("_metadata.file_path"))
+
+
+def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and a null ``content`` for the entries that Spark's readers skip, apart from bookkeeping."""
+    names = [name for name in matching_names(spark, folder, "[_.]*") if name not in _BOOKKEEPING]
+    skipped = [(name, None) for name in names if name.startswith(".") or "=" not in name]
+    return small_table(spark, skipped, "file_name string, content binary")
+
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``content`` of each file in a folder."""
+    """``file_name`` and ``content`` of every file in a folder. Hidden files come without content."""
     scan = spark.read.format("binaryFile").load(escape_glob(folder))
-    filled = scan.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-
-    # Spark lists files of no bytes but leaves them out of the scan.
-    names = [[unquote(uri.rsplit("/", 1)[1])] for uri in scan.inputFiles()]
-    blank = small_table(spark, names, "file_name string").join(filled, "file_name", "left_anti")
-    return filled.unionByName(blank.withColumn("content", F.lit(b"")))
+    blank = blank_paths(scan).withColumn("content", F.lit(b""))
+    files = scan.select(F.col("_metadata.file_path").alias("path"), "content").unionByName(blank)
+    name = unquote(F.substring_index("path", "/", -1)).alias("file_name")
+    return files.select(name, "content").unionByName(hidden_files(spark, folder))
 
 
-def _decode(files: DataFrame, footer_only: bool) -> DataFrame:
-    files, cores = files.select("file_name", "content"), files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
+def decode(files: DataFrame, **options: bool) -> DataFrame:
+    """Open each ``content`` in a task and parse its text cells. ``upload_decoding.decode_files`` has the options."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if not files.isStreaming and files.rdd.getNumPartitions() < cores:
         # Opening a file costs far more than its few bytes suggest, so even a small table should use every core.
         files = files.repartition(cores, "file_name")
     schema = from_arrow_schema(upload_decoding.DECODED_SCHEMA, prefer_timestamp_ntz=True)
-    return files.mapInArrow(partial(upload_decoding.decode_files, footer_only=footer_only), schema)
+    decoded = files.mapInArrow(partial(upload_decoding.decode_files, **options), schema)
+    cells = {name: F.coalesce(nan_to_null(F.col(name)), parse_decimal(F.col(f"{name}_text"))) for name in MEASURES}
+    cells["timestamp"] = F.coalesce("timestamp", parse_time(F.col("timestamp_text")).utc)
+    return decoded.withColumns(cells).drop(*(f"{name}_text" for name in cells))
 
 
 def open_uploads(files: DataFrame) -> Uploads:
     """Decode each ``content`` once. No file can stop the job or affect another file's result."""
-    cells = {name: F.coalesce(nan_to_null(F.col(name)), parse_decimal(F.col(f"{name}_text"))) for name in MEASURES}
-    cells["timestamp"] = F.coalesce("timestamp", parse_time(F.col("timestamp_text")).utc)
-    decoded = stage(_decode(files, footer_only=False).withColumns(cells).drop(*(f"{name}_text" for name in cells)))
-    return Uploads(
-        decoded.where("is_file").select("file_name", "columns", "n_rows", "error"),
-        decoded.where(~F.col("is_file")).select("file_name", *READING_COLUMNS),
-    )
+    return Uploads.of(stage(decode(files.select("file_name", "content"))))
 
 
 def _as_columns(types: Mapping[str, str]) -> Column:
@@ -85,20 +115,19 @@ def _listed(label: str, columns: Column) -> Column:
     return F.when(F.size(columns) > 0, F.concat(F.lit(f"{label} "), F.array_join(described, ", ")))
 
 
-def audit_files(uploads: Uploads, expected: Mapping[str, str] = EXPECTED_TYPES) -> DataFrame:
-    """Every file's ``status`` (corrupt, empty, mismatched or ok), its ``n_rows`` and a ``detail``."""
+def audit_files(files: DataFrame, expected: Mapping[str, str] = EXPECTED_TYPES) -> DataFrame:
+    """From ``Uploads.files``: each ``status`` (hidden, corrupt, empty, mismatched or ok), ``n_rows`` and ``detail``."""
     stored, wanted = F.col("columns"), _as_columns(expected)
     status = (
-        F.when(F.isnotnull("error"), "corrupt")
+        F.when(F.col("error") == upload_decoding.HIDDEN, "hidden")
+        .when(F.isnotnull("error"), "corrupt")
         .when(F.col("n_rows") == 0, "empty")
         .when(F.sort_array(stored) != F.sort_array(wanted), "mismatched")
         .otherwise("ok")
     )
     lacking, surplus = F.array_except(wanted, stored), F.array_except(stored, wanted)
     detail = F.concat_ws("; ", "error", _listed("lacks", lacking), _listed("has", surplus))
-    return uploads.files.select(
-        "file_name", status.alias("status"), "n_rows", F.nullif(detail, F.lit("")).alias("detail")
-    )
+    return files.select("file_name", status.alias("status"), "n_rows", F.nullif(detail, F.lit("")).alias("detail"))
 
 
 def check_schemas(files: DataFrame, expected: Mapping[str, str] = EXPECTED_TYPES) -> DataFrame:
@@ -115,7 +144,7 @@ def check_schemas(files: DataFrame, expected: Mapping[str, str] = EXPECTED_TYPES
         .otherwise("ok")
     )
     return (
-        _decode(files, footer_only=True)
+        decode(files.select("file_name", "content"), footer_only=True)
         .select("file_name", "columns", F.explode(F.array_union(wanted["name"], stored["name"])).alias("column_name"))
         .withColumns({"expected_type": _type_of(wanted, name), "actual_type": _type_of(stored, name)})
         .withColumn("status", status)

@@ -1,24 +1,26 @@
 """Streams that raise alerts: unusual values, past pauses and sensors that are silent right now."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fieldmeter.config import DEFAULT_SETTINGS, Settings
+from fieldmeter.filesystem import exists
 from fieldmeter.functions.columns import named
 from fieldmeter.functions.numbers import is_finite
 from fieldmeter.functions.times import duration, hour_number, time_literal
-from fieldmeter.operators.cleaning import usable_readings
+from fieldmeter.operators.cleaning import nan_as_null, usable_readings
 from fieldmeter.operators.joins import join_null_safe
 from fieldmeter.operators.outliers import baseline, is_outlier, z_score
 from fieldmeter.operators.timestamps import reading_time
-from fieldmeter.schema import SERIES
+from fieldmeter.plans.incremental import DistinctReadings
+from fieldmeter.schema import READING_COLUMNS, SERIES
 from fieldmeter.sources.batch_tables import KeyedTable
 from fieldmeter.sources.parquet import read_parquet, write_parquet
 from fieldmeter.streaming.job import StreamJob
-from fieldmeter.workspace import scratch_scope, stage, stage_measured
+from fieldmeter.workspace import scratch_scope, settle, small_table, stage, stage_measured
 
 
 class OutlierAlerts(StreamJob):
@@ -51,15 +53,19 @@ class OutlierAlerts(StreamJob):
 
     def read(self) -> DataFrame:
         schema = ", ".join(f"{name} {kind}" for name, kind in self.ALERT_COLUMNS.items())
-        return read_parquet(self.spark, f"{self.path}/alerts", schema)
+        path = f"{self.path}/alerts"
+        if not exists(self.spark, path):
+            return small_table(self.spark, [], schema)
+        return read_parquet(self.spark, path, schema)
 
 
 class GapAlerts(StreamJob):
     """Every pause of more than an hour between two consecutive readings of a sensor.
 
     The stored table has a row per spell of activity, with the pause that ends it. That is all the
-    history a batch needs: its own spells are merged with the stored ones, which adds, splits or
-    withdraws pauses, and only the rows that differ are written.
+    history a batch needs: its own spells are merged with the stored ones that they can affect, which
+    adds, splits or withdraws pauses, and only the rows that differ are written. Other sensors, and
+    spells whose pause ended before the sensor's earliest new reading, are not merged again.
     """
 
     LONGEST_PAUSE = timedelta(hours=1)
@@ -76,10 +82,13 @@ class GapAlerts(StreamJob):
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         # No pause fits inside a clock hour, so its first and last reading stand for all the others.
         hours = rows.dropna(subset=["sensor_id", "timestamp"]).groupBy("sensor_id", hour_number(F.col("timestamp")))
-        arrived = hours.agg(F.min("timestamp").alias("active_from"), F.max("timestamp").alias("silent_from"))
-        held = self.spells.read()
         activity = ["sensor_id", "active_from", "silent_from"]
-        merged = stage(self._merge(held.select(*activity).unionByName(arrived.select(*activity))))
+        arrived = hours.agg(F.min("timestamp").alias("active_from"), F.max("timestamp").alias("silent_from"))
+        arrived = stage(arrived.select(*activity))
+        earliest = settle(arrived.groupBy("sensor_id").agg(F.min("active_from").alias("_earliest")))
+        held = self.spells.read_matching(earliest.select("sensor_id")).join(earliest, "sensor_id")
+        held = stage(held.where(F.isnull("silent_until") | (F.col("silent_until") >= F.col("_earliest"))))
+        merged = stage(self._merge(held.select(*activity).unionByName(arrived)))
         changed = join_null_safe(merged, held, self.spells.columns, "left_anti")
         self.spells.upsert(batch_id, changed, withdrawn=held.join(merged, self.spells.keys, "left_anti"))
 
@@ -105,19 +114,22 @@ class GapAlerts(StreamJob):
 class OverdueSensors(StreamJob):
     """Alerts that open while a sensor is silent and clear when it reports again.
 
-    Readings travel in daily files that carry ``arrived_at``, and the latest arrival is the job's
-    clock. A sensor makes contact when a file brings a newer reading than any before; times after
-    the file's own arrival come from a clock that runs ahead and prove nothing. After a contact the
-    sensor is overdue
+    Readings travel in daily files that carry ``arrived_at``. A sensor makes contact whenever a file
+    brings a row of it that was not seen before, whatever time the row claims. After a contact it is overdue
+
+    * after ``max_wait`` without another: the next file lacked it or never came;
+    * at once, if its newest reading was between ``max_age`` and ``max_wait`` old: it fell silent during the day.
 
-    * at once, if that reading was already more than ``max_age`` old: it fell silent during the day;
-    * otherwise after ``max_wait`` without another contact: the next file lacked it or never came.
+    A contact has a ``bad_clock`` if its newest reading lies after the arrival or over ``MAX_DELAY``
+    before it. Such a sensor is judged by its deliveries alone.
 
-    As long as files are processed in order of arrival, the alerts do not depend on the batches.
-    For a live fleet, set ``wall_clock``: a heartbeat then moves the clock, so that alerts open
-    even while no file arrives at all.
+    The job's own clock is the latest arrival. As long as files are processed in order of arrival, the
+    alerts do not depend on the batches. So that alerts open even while no file arrives, a scheduled
+    run can give its UTC time as ``now``, and a running stream can follow the ``wall_clock``.
     """
 
+    MAX_DELAY = timedelta(days=30)
+
     NEEDS_ARRIVAL_TIMES = True
 
     def __init__(
@@ -128,58 +140,69 @@ class OverdueSensors(StreamJob):
         max_age: timedelta = timedelta(hours=6),
         max_wait: timedelta = timedelta(hours=28),
         wall_clock: bool = False,
+        now: datetime | None = None,
     ) -> None:
         super().__init__(spark, path, settings)
         self.max_age = max_age
         self.max_wait = max_wait
         self.wall_clock = wall_clock
-        contact = "sensor_id string, last_seen timestamp_ntz, overdue_at timestamp_ntz"
-        alert = f"{contact}, cleared_at timestamp_ntz"
-        self.contacts = KeyedTable(spark, f"{path}/contacts", contact, ["sensor_id"])
-        self.alerts = KeyedTable(spark, f"{path}/alerts", alert, ["sensor_id", "last_seen"])
+        self.now = now
+        self.seen = DistinctReadings(spark, f"{path}/readings")
+        times = "heard_at timestamp_ntz, last_seen timestamp_ntz, bad_clock boolean, overdue_at timestamp_ntz"
+        alert = f"sensor_id string, {times}, cleared_at timestamp_ntz"
+        self.contacts = KeyedTable(spark, f"{path}/contacts", f"sensor_id string, {times}", ["sensor_id"])
+        self.alerts = KeyedTable(spark, f"{path}/alerts", alert, ["sensor_id", "heard_at"])
 
     def sinks(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        events = arrivals.select("file_name", "sensor_id", "timestamp", "arrived_at")
         if self.wall_clock:
             beats = self.spark.readStream.format("rate").option("numPartitions", 1).load()
             beats = beats.select(reading_time(beats).utc.alias("arrived_at"))
-            events = events.unionByName(beats, allowMissingColumns=True)
-        return {"alerts": events.writeStream.foreachBatch(self.apply)}
+            arrivals = arrivals.unionByName(beats, allowMissingColumns=True)
+        return {"alerts": arrivals.writeStream.foreachBatch(self.apply)}
 
     @scratch_scope()
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        time, arrival = F.col("timestamp"), F.col("arrived_at")
+        if self.contacts.has(batch_id):
+            return
         earlier_clock = time_literal(self.contacts.commits.last().get("clock"))
-        newest = F.max(F.when(time <= arrival, time)).alias("last_seen")
-        offers = rows.groupBy("file_name", "sensor_id").agg(F.max(arrival).alias("arrived_at"), newest)
-        offers, seen = stage_measured(offers, clock=F.greatest(F.max(arrival), earlier_clock).cast("string"))
-        contacts, clock = self._contacts(offers.dropna()), time_literal(seen["clock"])
+        latest = F.greatest(F.max("_last_arrival"), earlier_clock, time_literal(self.now and self.now.isoformat()))
+        rows = nan_as_null(rows).groupBy(*READING_COLUMNS)
+        rows = rows.agg(F.min("arrived_at").alias("heard_at"), F.max("arrived_at").alias("_last_arrival"))
+        rows, seen = stage_measured(rows, clock=latest.cast("string"))
+        # A replay keeps the clock by which the batch's alerts were written.
+        clock = time_literal((self.alerts.commits.get(batch_id) if self.alerts.has(batch_id) else seen)["clock"])
+        self.seen.apply(rows.where(F.isnotnull("sensor_id")), batch_id)
+        unseen = join_null_safe(rows, self.seen.inserted_by(batch_id), READING_COLUMNS, "left_semi")
+        contacts = stage(self._contacts(unseen))
 
         # An alert of an earlier batch is touched only to clear it, or to withdraw it if the contact was in time.
-        overdue_at, is_latest = F.col("overdue_at"), F.isnull("cleared_at")
-        was_raised = arrival.isNull() & (overdue_at <= earlier_clock)
+        overdue_at, is_latest, is_new = F.col("overdue_at"), F.isnull("cleared_at"), F.col("_is_new")
+        was_raised = ~is_new & (overdue_at <= earlier_clock)
         became_overdue = F.when(is_latest, overdue_at <= clock).otherwise(overdue_at < F.col("cleared_at"))
-        changed = contacts.where(became_overdue & ~(was_raised & is_latest))
-        self.alerts.upsert(batch_id, changed, withdrawn=contacts.where(was_raised & ~became_overdue))
-        self.contacts.upsert(batch_id, contacts.where(is_latest & arrival.isNotNull()), clock=clock.cast("string"))
+        changed, withdrawn = became_overdue & ~(was_raised & is_latest), was_raised & ~became_overdue
+        self.alerts.upsert(batch_id, contacts.where(changed), contacts.where(withdrawn), clock=clock.cast("string"))
+        self.contacts.upsert(batch_id, contacts.where(is_latest & is_new), clock=clock.cast("string"))
 
     def read(self) -> DataFrame:
-        """Every alert so far, with the sensor's last reading before it. Open ones have no ``cleared_at``."""
+        """Every alert so far, with the contact before it and its newest reading. Open ones have no ``cleared_at``."""
         return self.alerts.read().withColumn("is_open", F.isnull("cleared_at"))
 
-    def _contacts(self, offers: DataFrame) -> DataFrame:
-        """Each sensor's stored contact and those among ``offers``, each ``cleared_at`` the next one's arrival."""
-        arrival, last_seen = F.col("arrived_at"), F.col("last_seen")
-        is_stale = arrival - last_seen > duration(self.max_age)
-        overdue_at = F.when(is_stale, arrival).otherwise(arrival + duration(self.max_wait))
-
-        # A sensor has one row per file here. Its stored contact has no arrival, and so sorts first.
-        by_arrival = Window.partitionBy("sensor_id").orderBy(arrival, last_seen.desc())
-        seen_before = F.max(last_seen).over(by_arrival.rowsBetween(Window.unboundedPreceding, -1))
+    def _contacts(self, unseen: DataFrame) -> DataFrame:
+        """Each sensor's stored contact and the later ones of the ``unseen`` rows, each ``cleared_at`` the next."""
+        heard_at, age = F.col("heard_at"), F.col("heard_at") - F.col("last_seen")
+        fell_silent = (age > duration(self.max_age)) & (age <= duration(self.max_wait))
+        judged = {
+            "bad_clock": (~age.between(duration(timedelta(0)), duration(self.MAX_DELAY))).eqNullSafe(True),
+            "overdue_at": F.when(fell_silent, heard_at).otherwise(heard_at + duration(self.max_wait)),
+            "_is_new": F.lit(True),
+        }
+        new = unseen.groupBy("sensor_id", "heard_at").agg(F.max("timestamp").alias("last_seen")).withColumns(judged)
+
+        # A sensor has one row per delivery here.
+        of_sensor = Window.partitionBy("sensor_id")
         return (
-            offers.withColumn("overdue_at", overdue_at)
-            .unionByName(self.contacts.read(), allowMissingColumns=True)
-            .withColumn("_is_news", F.coalesce(last_seen > seen_before, F.lit(True)))
-            .where("_is_news")
-            .withColumn("cleared_at", F.lead(arrival).over(by_arrival))
+            new.unionByName(self.contacts.read().withColumn("_is_new", F.lit(False)))
+            .withColumn("_stored_at", F.max(F.when(~F.col("_is_new"), heard_at)).over(of_sensor))
+            .where(~F.col("_is_new") | F.isnull("_stored_at") | (heard_at > F.col("_stored_at")))
+            .withColumn("cleared_at", F.lead(heard_at).over(of_sensor.orderBy(heard_at)))
         )

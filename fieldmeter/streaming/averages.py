@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,7 +10,7 @@ from fieldmeter.config import DEFAULT_SETTINGS, ROLLING_ROWS, Settings
 from fieldmeter.functions.statistics import total
 from fieldmeter.operators.blocks import Blocks
 from fieldmeter.operators.cleaning import drop_missing
-from fieldmeter.operators.enrichment import SERIES_DAY, calibrate, rolling_mean
+from fieldmeter.operators.enrichment import SERIES_DAY, calibrate, days_in_reach, rolling_mean
 from fieldmeter.operators.rollups import daily_totals
 from fieldmeter.plans.incremental import DailyAverages, DistinctReadings, add_to_totals
 from fieldmeter.schema import READING_COLUMNS, READING_DDL, SERIES, SERIES_DDL, SERIES_ORDER
@@ -98,7 +98,8 @@ class RollingMeans(StreamJob):
         new_days = self.seen.inserted_by(batch_id).groupBy(*SERIES, F.col("date").alias("day"))
         self.day_counts.append(batch_id, new_days.agg(F.count("*").alias("n_readings")))
 
-        nearby, seen = stage_measured(self._days_near(batch_id), days=touched_days(), n_readings=total("n_readings"))
+        nearby = days_in_reach(self.day_counts.read_batches(), F.col(BATCH) == batch_id)
+        nearby, seen = stage_measured(nearby, days=touched_days(), n_readings=total("n_readings"))
         context = self.seen.table.read_batches(seen["days"]).join(nearby, list(SERIES_DAY), "left_semi")
 
         def columns(in_series: WindowSpec) -> dict[str, Column]:
@@ -111,23 +112,3 @@ class RollingMeans(StreamJob):
 
     def read(self) -> DataFrame:
         return self.means.read().drop("date")
-
-    def _days_near(self, batch_id: int) -> DataFrame:
-        """The days of each series that this batch added to, and those within ``LOOKBACK`` rows of them."""
-        days = (
-            self.day_counts.read_batches()
-            .groupBy(*SERIES, F.col("day").alias("date"))
-            .agg(F.sum("n_readings").alias("n_readings"), (F.max(BATCH) == batch_id).alias("_touched"))
-        )
-        forwards = Window.partitionBy(*SERIES).orderBy("date")
-        backwards = Window.partitionBy(*SERIES).orderBy(F.desc("date"))
-        last_row = F.col("_last_row")
-        first_row = last_row - F.col("n_readings") + 1
-        rows_since = first_row - F.max(F.when(F.col("_touched"), last_row)).over(forwards)
-        rows_until = F.min(F.when(F.col("_touched"), first_row)).over(backwards) - last_row
-        return (
-            days.withColumn("_last_row", F.sum("n_readings").over(forwards))
-            .withColumn("_distance", F.least(rows_since, rows_until))
-            .where(F.col("_distance") <= self.LOOKBACK)
-            .select(*SERIES_DAY, "n_readings")
-        )

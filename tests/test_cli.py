@@ -4,8 +4,11 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql.types import StructType
 
 from fieldmeter import cli
+from fieldmeter.plans.incremental import CurrentReadings, DistinctReadings, TimestampLoader
+from fieldmeter.queries.tables import TABLE_SCHEMAS
 from fieldmeter.sources.parquet import read_parquet
 from fieldmeter.sources.store import Store
 from fieldmeter.streaming.monitors import LatestReadings
@@ -21,6 +24,8 @@ def test_processing_twice_stores_each_row_once_under_its_local_day(spark, tmp_pa
     times = [at(hours=18.5, microseconds=-1), at(hours=18.5)]
     for name in ("monday.parquet", "resent.parquet"):
         write_file(inbox / name, [("007", time, "wind", 4.0, 50.0) for time in times])
+    # Made up for the test: a file that is damaged on purpose.
+    (inbox / "2025-03-02.parquet").write_text("not Parquet")
     settings.write_text(json.dumps({"calibration": {"wind": {"multiplier": 2, "offset": 1}}}))
     for _ in range(2):
         run("process", "--input", inbox, "--output", output, "--settings", settings)
@@ -28,7 +33,8 @@ def test_processing_twice_stores_each_row_once_under_its_local_day(spark, tmp_pa
     stored = Store(spark, str(output / "processed")).read()
     assert cells(stored, "date") == [date(2025, 3, 1), date(2025, 3, 2)]
     assert cells(stored, "calibrated_value") == [9, 9]
-    written = {"raw", "train", "test", "scaler", "processed", "ingestion.json", "stages.json", "quality_report.csv"}
+    assert cells(read_parquet(spark, str(output / "audit")), "status", order="file_name") == ["corrupt", "ok", "ok"]
+    written = {"audit", "raw", "splits", "scaler", "processed", "ingestion.json", "stages.json", "quality_report.csv"}
     assert {path.name for path in output.iterdir() if not path.name.startswith(".")} == written
 
 
@@ -37,10 +43,10 @@ def test_validating_appends_to_the_store(spark, tmp_path):
     for _ in range(2):
         run("validate", "--input", readings, "--report", tmp_path / "report.csv", "--store", store)
     run("compact", "--store", store, "--days", "2025-03-02")
-    assert len(list(store.rglob("part-*"))) == 2
+    assert len(list(store.glob("date=*/*/part-*"))) == 2
     run("compact", "--store", store, "--days", "2025-03-01")
     assert Store(spark, str(store)).read().count() == 4
-    assert len(list(store.rglob("part-*"))) == 1
+    assert len(list(store.glob("date=*/*/part-*"))) == 1
 
 
 def test_saved_models_correct_other_readings(spark, tmp_path, data_dir):
@@ -52,6 +58,52 @@ def test_saved_models_correct_other_readings(spark, tmp_path, data_dir):
     assert corrected == [pytest.approx(20, abs=3), None]
 
 
+def test_loading_a_range_of_days(spark, tmp_path):
+    for day in (1, 2, 3, 4):
+        write_file(tmp_path / "inbox" / f"2025-03-0{day}.parquet", series_of([float(day)]))
+    span = ("--first-day", "2025-03-02", "--last-day", "2025-03-03")
+    run("load-days", "--input", tmp_path / "inbox", "--output", tmp_path / "out", *span)
+    assert cells(read_parquet(spark, str(tmp_path / "out" / "raw")), "value", order="value") == [2, 3]
+
+
+@pytest.mark.parametrize(
+    ("command", "table_type", "values"),
+    [
+        ("load-newer", TimestampLoader, [1, 2, 3]),
+        ("merge", DistinctReadings, [1, 2, 3, 9]),
+        ("upsert", CurrentReadings, [1, 3, 9]),
+    ],
+)
+def test_loading_in_batches(spark, tmp_path, command, table_type, values):
+    for batch, sent in enumerate([[1.0, 2.0], [1.0, 9.0, 3.0]]):
+        numbered = () if command == "load-newer" else ("--batch", batch)
+        readings = write_file(tmp_path / f"{batch}.parquet", series_of(sent))
+        run(command, "--input", readings, "--table", tmp_path / "table", *numbered)
+    assert cells(table_type(spark, str(tmp_path / "table")).read(), "value", order="value") == values
+
+
+def test_recalibrating_a_store(spark, tmp_path):
+    store, layout = tmp_path / "store", StructType.fromDDL(TABLE_SCHEMAS["calibration_params"])
+    run("calibrate", "--input", write_file(tmp_path / "readings.parquet", series_of([1.0, 2.0])), "--store", store)
+    lines = write_file(tmp_path / "lines.parquet", [("light", 10.0, 1.0)], layout)
+    run("recalibrate", "--store", store, "--lines", lines, "--output", tmp_path / "changes")
+    assert cells(Store(spark, str(store)).read(), "calibrated_value") == [11, 21]
+    assert read_parquet(spark, str(tmp_path / "changes")).first().daily_avg_after == 16
+
+
+@pytest.mark.parametrize(
+    ("track", "other", "values"), [("name", "timestamp", [5, 1, 3]), ("timestamp", "name", [1, 3])]
+)
+def test_updating_the_store_by_name_or_by_timestamp(spark, tmp_path, track, other, values):
+    paths = ("--input", tmp_path / "inbox", "--store", tmp_path / "store", "--checkpoint", tmp_path / "checkpoint")
+    for night, sent in enumerate([{1: 1.0}, {0: 5.0, 2: 3.0}]):
+        write_file(tmp_path / "inbox" / f"{night}.parquet", [("a", at(day), "light", sent[day], 50.0) for day in sent])
+        run("update", *paths, "--track", track)
+    assert cells(Store(spark, str(tmp_path / "store")).read(), "value") == values
+    with pytest.raises(ValueError, match="tracks new input by"):
+        run("update", *paths, "--track", other, "--trusted")
+
+
 def test_a_stream_catches_up(spark, tmp_path):
     write_file(tmp_path / "inbox" / "day.parquet", series_of([1.0, 2.0]))
     run("stream", "latest-readings", "--input", tmp_path / "inbox", "--output", tmp_path / "latest")

@@ -31,7 +31,7 @@ def test_snapshots_hold_the_input_and_a_rerun_replaces_them(spark, tmp_path):
 def test_nanosecond_times_are_cut_to_microseconds(spark, tmp_path):
     nanos = pa.array([1_740_787_200_123_456_789], pa.timestamp("ns"))
     pq.write_table(arrow_table(series_of([1.0])).set_column(1, "timestamp", nanos), tmp_path / "day.parquet")
-    for readings in (read_parquet(spark, str(tmp_path)), Inbox(str(tmp_path), nanosecond_times=True).read(spark)):
+    for readings in (read_parquet(spark, str(tmp_path)), Inbox(str(tmp_path)).read(spark)):
         assert readings.first().timestamp == at(microseconds=123_456)
 
 
@@ -48,7 +48,7 @@ def test_only_the_files_of_the_range_are_opened(spark, tmp_path):
         (inbox / name).write_text("not Parquet")
 
     report = tmp_path / "files.json"
-    loaded = ingestion.load_days(spark, Inbox(str(inbox)), n_days=2, report_path=str(report))
+    loaded = ingestion.load_days(spark, Inbox(str(inbox), trusted=True), n_days=2, report_path=str(report))
     assert multiset(loaded) == multiset([(*file, "a", None, "light", None, 1.0) for file in wanted.items()])
     assert json.loads(report.read_text())["undated"] == ["2025-02-30.parquet", "backlog.parquet"]
 

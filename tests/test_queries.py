@@ -37,6 +37,8 @@ DELICATE = [
     "load_daily_files",
     "cross_validate_error_models",
     "r2_score",
+    "distribution_drift",
+    "nightly_store_update",
 ]
 
 # Queries that take whole-table statistics, which no rows leave undefined.
@@ -52,6 +54,8 @@ NEED_STATISTICS = [
     "density_curves",
     "hourly_coverage",
     "read_store_slice",
+    "nightly_store_update",
+    "stream_outlier_alerts",
     "load_daily_files",
 ]
 

@@ -17,7 +17,18 @@ from fieldmeter.streaming.averages import DailyAverageStream, RollingMeans, Week
 from fieldmeter.streaming.landing import CleanReadings, FileLander
 from fieldmeter.streaming.monitors import HourlyStatistics, LatestReadings, QualityLog
 from fieldmeter.workspace import small_table
-from tests.support import assert_same_rows, at, cells, multiset, readings_of, run_sql, series_of, write_file
+from tests.fleet import write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    cells,
+    counted_rows,
+    multiset,
+    readings_of,
+    run_sql,
+    series_of,
+    write_file,
+)
 
 STATEMENTS = {
     FileLander: streams.INCREMENTAL_BY_FILE_SQL,
@@ -50,7 +61,7 @@ def test_a_stopped_stream_loses_and_repeats_nothing(spark, tmp_path, hostile_dir
 
     if job_type is OutlierAlerts:
         restarted().save_baselines(read_table(spark, hostile_dir, "readings"))
-    inbox = Inbox(str(tmp_path / "inbox"), STAMPED_SCHEMA)
+    inbox = Inbox(str(tmp_path / "inbox"), STAMPED_SCHEMA, trusted=job_type not in (FileLander, HourlyStatistics))
     for number, rows in enumerate(files, start=1):
         write_file(tmp_path / "inbox" / f"file {number}.parquet", rows, STAMPED_SCHEMA)
         if number in (5, len(files) - 1, len(files)):
@@ -102,7 +113,7 @@ def test_the_lander_takes_a_backlog_in_batches_and_logs_them(spark, tmp_path):
 def test_a_running_stream_takes_a_file_however_old_it_looks(spark, tmp_path):
     write_file(tmp_path / "inbox" / "today.parquet", series_of([1.0]))
     log = QualityLog(spark, str(tmp_path / "job"))
-    (query,) = log.start(Inbox(str(tmp_path / "inbox")), interval="100 milliseconds")
+    (query,) = log.start(Inbox(str(tmp_path / "inbox"), trusted=True), interval="100 milliseconds")
     try:
         query.processAllAvailable()
         restored = write_file(tmp_path / "restored.parquet", series_of([1.0, 2.0]))
@@ -133,20 +144,56 @@ def test_late_rows_split_and_withdraw_gaps(spark, tmp_path):
         assert multiset(job.read()) == multiset(expected)
 
 
-def test_an_alert_is_open_while_the_sensor_is_silent(spark, tmp_path):
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Hand a day's file, which lands at one o'clock, to an ``OverdueSensors`` job, and return its alerts."""
     job = OverdueSensors(spark, str(tmp_path))
 
-    def deliver(day, **last_readings):
-        rows = [(str(day), sensor, taken, at(day, hours=1)) for sensor, taken in last_readings.items()]
-        schema = "file_name string, sensor_id string, timestamp timestamp_ntz, arrived_at timestamp_ntz"
-        job.apply(small_table(spark, rows, schema), day)
-        return {row.sensor_id: (row.overdue_at, row.cleared_at) for row in job.read().collect()}
+    def apply(day, **last_readings):
+        rows = [(sensor, taken, "light", 1.0, 50.0, at(day, hours=1)) for sensor, taken in last_readings.items()]
+        job.apply(small_table(spark, rows, STAMPED_SCHEMA), day)
+        return {row.sensor_id: (row.overdue_at, row.cleared_at, row.bad_clock) for row in job.read().collect()}
+
+    return apply
+
 
-    died = {"died": (at(1, hours=1), None)}
+def test_an_alert_is_open_while_the_sensor_is_silent(deliver):
+    died = {"died": (at(1, hours=1), None, False)}
     assert deliver(1, steady=at(1), paused=at(1), died=at(0, hours=10)) == died
-    assert deliver(2, steady=at(2), died=at(0, hours=9)) == died
-    assert deliver(3, steady=at(3), died=at(300)) == died | {"paused": (at(2, hours=5), None)}
-    assert deliver(4, steady=at(4), paused=at(4)) == died | {"paused": (at(2, hours=5), at(4, hours=1))}
+    assert deliver(2, steady=at(2), died=at(0, hours=10)) == died
+    assert deliver(3, steady=at(3)) == died | {"paused": (at(2, hours=5), None, False)}
+    assert deliver(4, steady=at(4), paused=at(4)) == died | {"paused": (at(2, hours=5), at(4, hours=1), False)}
+
+
+def test_a_bad_clock_neither_raises_an_alert_nor_hides_one(deliver):
+    assert deliver(1, reset=at(1), ahead=at(300)) == {}
+    assert deliver(2, reset=at(-1886)) == {}
+    assert deliver(3, reset=at(-1885)) == deliver(4, reset=at(-1884)) == {"ahead": (at(2, hours=5), None, True)}
+
+
+def test_the_replayed_alerts_are_open_before_they_clear(spark, tmp_path, monkeypatch):
+    reports = {"steady": (1, 2, 3), "paused": (1, 3)}
+    sent = [(name, day) for name, days in reports.items() for day in days]
+    rows = [(f"day {day}", at(day, hours=1), name, at(day), "light", 1.0, 50.0) for name, day in sent]
+    states, real_catch_up = [], OverdueSensors.catch_up
+
+    def catch_up_and_look(job, inbox):
+        real_catch_up(job, inbox)
+        states.append([(row.sensor_id, row.is_open) for row in job.read().collect()])
+
+    monkeypatch.setattr(OverdueSensors, "catch_up", catch_up_and_look)
+    streams.stream_overdue_sensors(spark, write_tables(tmp_path, daily_readings=rows))
+    assert states == [[], [("paused", True)], [("paused", False)]]
+
+
+def test_a_gap_batch_merges_no_other_sensor_and_no_earlier_spell(spark, tmp_path):
+    job = GapAlerts(spark, str(tmp_path))
+    daily = [(str(sensor), at(day), None, None, None) for sensor in range(100) for day in range(20)]
+    job.apply(readings_of(spark, daily), 0)
+    with counted_rows(spark) as rows:
+        job.apply(readings_of(spark, [("7", at(25), None, None, None)]), 1)
+    assert rows["shuffled"] < 100 and rows["written"] < 10
+    assert job.read().count() == 100 * 19 + 1
 
 
 def test_the_wall_clock_opens_alerts_while_no_file_arrives(spark, tmp_path):
@@ -156,4 +203,4 @@ def test_the_wall_clock_opens_alerts_while_no_file_arrives(spark, tmp_path):
     job.catch_up(inbox)
     time.sleep(1)
     job.catch_up(inbox)
-    assert multiset(job.read()) == multiset([("a", at(), at(hours=29), None, True)])
+    assert multiset(job.read()) == multiset([("a", at(hours=1), at(), False, at(hours=29), None, True)])

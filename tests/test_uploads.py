@@ -2,6 +2,7 @@
 
 import io
 import math
+import shutil
 from collections import Counter
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -9,12 +10,27 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from fieldmeter.plans.ingestion import load_uploads
 from fieldmeter.queries import ingestion as queries
-from fieldmeter.schema import MEASURES, READING_COLUMNS
-from fieldmeter.sources.uploads import EXPECTED_TYPES, check_schemas, check_types, open_uploads, read_drop_folder
-from tests.support import NAN, arrow_table, at, multiset
+from fieldmeter.queries import sql_fragments as sql
+from fieldmeter.queries.storage import damaged_folder_to_store
+from fieldmeter.queries.streams import stream_damaged_folder
+from fieldmeter.schema import MEASURES, READING_COLUMNS, READING_DDL
+from fieldmeter.sources import inbox as inbox_module
+from fieldmeter.sources.inbox import Inbox
+from fieldmeter.sources.uploads import (
+    EXPECTED_TYPES,
+    audit_files,
+    check_schemas,
+    check_types,
+    open_uploads,
+    read_drop_folder,
+)
+from fieldmeter.streaming.landing import FileLander
+from tests.fleet import write_tables
+from tests.support import NAN, arrow_table, assert_same_rows, at, multiset, physical_plan, run_sql
 
 ROWS = [("a", at(), "light", 1.0, 50.0), ("a", None, "light", NAN, None)]
 SOUND = arrow_table(ROWS)
@@ -35,7 +51,7 @@ def with_damaged_last_column(content: bytes) -> bytes:
 
 
 @pytest.fixture(scope="module")
-def files(spark, tmp_path_factory):
+def folder(tmp_path_factory):
     """A drop folder made up for the tests, with one kind of fault per file."""
     contents = {
         "sound 100%": parquet_bytes(),
@@ -52,10 +68,16 @@ def files(spark, tmp_path_factory):
         "plain text": b"sensor_id,timestamp",
         "cut off": parquet_bytes()[:-9],
         "damaged": with_damaged_last_column(parquet_bytes()),
+        "_a.parquet": parquet_bytes(),
     }
     folder = tmp_path_factory.mktemp("drop")
     for name, content in contents.items():
         (folder / name).write_bytes(content)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def files(spark, folder):
     return read_drop_folder(spark, str(folder))
 
 
@@ -66,6 +88,7 @@ def test_every_file_is_audited_and_only_sound_ones_are_loaded(files, tmp_path):
         ("mismatched", 2): ["texts", "numbers", "renamed"],
         ("empty", 0): ["no rows"],
         ("corrupt", None): ["no bytes", "plain text", "cut off", "damaged"],
+        ("hidden", None): ["_a.parquet"],
     }
     audit = [(name, *state) for state, names in expected.items() for name in names]
     assert multiset(loaded.report.drop("detail")) == multiset(audit)
@@ -84,6 +107,28 @@ def test_aligning_loses_no_readable_row(files, tmp_path):
     assert multiset(rows) == multiset([(name, *row) for name, of_file in expected.items() for row in of_file])
 
 
+@pytest.mark.parametrize("max_excluded", [100, 2])
+def test_an_inbox_survives_every_fault(spark, folder, files, monkeypatch, max_excluded):
+    monkeypatch.setattr(inbox_module, "MAX_EXCLUDED_FILES", max_excluded)
+    uploads, delivered = open_uploads(files), Inbox(str(folder)).open(spark)
+    assert multiset(delivered.rows) == multiset(uploads.rows)
+    assert multiset(delivered.audit) == multiset(audit_files(uploads.files))
+    assert ("MapInArrow" in physical_plan(delivered.rows)) == (max_excluded == 2)
+
+
+def test_a_restarted_stream_lands_every_sound_row_and_audits_every_file(spark, folder, files, tmp_path, despite_stops):
+    inbox, uploads = tmp_path / "inbox", open_uploads(files)
+    inbox.mkdir()
+    for wave in ("[_a-m]*", "no bytes", "*"):
+        for file in folder.glob(wave):
+            if not (inbox / file.name).exists():
+                shutil.copy(file, inbox)
+        despite_stops(lambda: FileLander(spark, str(tmp_path / "job")).catch_up(Inbox(str(inbox))))
+    lander = FileLander(spark, str(tmp_path / "job"))
+    assert multiset(lander.read()) == multiset(uploads.rows)
+    assert multiset(lander.audit.read()) == multiset(audit_files(uploads.files))
+
+
 def test_schemas_are_compared_with_the_one_given(files):
     found = multiset(check_schemas(files, {"value": "int", "depth": "float"}))
     assert {row[1:] for row in found if row[0] == "numbers"} == {
@@ -122,9 +167,10 @@ def plain_cell(name, cell):
     return cell
 
 
-def test_the_fleet_uploads_against_reading_each_file(spark, larger_data_dir):
+def read_each_file(data_dir):
+    """The audit, the columns, the type checks and the rows of a table of uploads."""
     audit, columns, checks, rows = [], [], [], []
-    for upload in pq.read_table(f"{larger_data_dir}/upload_files.parquet").to_pylist():
+    for upload in pq.read_table(f"{data_dir}/upload_files.parquet").to_pylist():
         name = upload["file_name"]
         try:
             file = pq.ParquetFile(pa.BufferReader(upload["content"]))
@@ -140,8 +186,36 @@ def test_the_fleet_uploads_against_reading_each_file(spark, larger_data_dir):
         n_untimed = sum(row[2] is None for row in plain)
         checks.append((name, len(plain), 0 if types["value"] == "double" else len(plain), n_untimed))
         rows += plain
+    return audit, columns, checks, rows
+
 
+def test_the_fleet_uploads_against_reading_each_file(spark, larger_data_dir):
+    audit, columns, checks, rows = read_each_file(larger_data_dir)
     assert multiset(queries.audit_upload_files(spark, larger_data_dir).drop("detail")) == multiset(audit)
     assert multiset(queries.check_file_schemas(spark, larger_data_dir).drop("status")) == multiset(columns)
     assert multiset(queries.type_check_files(spark, larger_data_dir)) == multiset(checks)
     assert multiset(queries.ingest_mixed_schemas(spark, larger_data_dir)) == multiset(rows)
+
+
+def test_the_damaged_folder_is_stored_and_streamed_like_its_readable_rows(spark, data_dir):
+    audit, _, _, rows = read_each_file(data_dir)
+    landed = arrow_table(rows, StructType.fromDDL(f"file_name string, {READING_DDL}"))
+    stored = run_sql(f"SELECT * FROM {sql.processed('landed', stored=True)}", landed=landed)
+    assert_same_rows(damaged_folder_to_store(spark, data_dir), stored)
+
+    account = f"""
+        SELECT file_name, if(n_rows > 0, 'landed', status) AS status, coalesce(n_rows, 0) AS rows_landed,
+               count(*) FILTER ({" AND ".join(f"{name} IS NOT NULL" for name in READING_COLUMNS)}) AS rows_complete,
+               min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp,
+               avg(value) FILTER (isfinite(value)) AS mean_value
+        FROM audit LEFT JOIN landed USING (file_name) GROUP BY 1, 2, 3"""
+    audit = arrow_table(audit, StructType.fromDDL("file_name string, status string, n_rows bigint"))
+    assert_same_rows(stream_damaged_folder(spark, data_dir), run_sql(account, audit=audit, landed=landed))
+
+
+@pytest.mark.parametrize("names", [[], ["_a/b:c %41+é.gz", ".hidden", ""]])
+def test_uploads_with_odd_names_or_none_at_all(spark, tmp_path, names):
+    data_dir = write_tables(tmp_path, upload_files=[(name, parquet_bytes() if name else b"") for name in names])
+    landed = stream_damaged_folder(spark, data_dir).select("file_name", "rows_landed")
+    assert multiset(landed) == multiset([(name, 2 if name else 0) for name in names])
+    assert damaged_folder_to_store(spark, data_dir).count() == bool(names)
