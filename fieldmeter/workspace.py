@@ -5,6 +5,8 @@ survives the loss of executors, later scans read only the columns they need, and
 its true size when it decides whether to broadcast it.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -35,7 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldmeter-"))
+    own_folder = tempfile.mkdtemp(prefix="fieldmeter-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
