@@ -1,6 +1,7 @@
 """Running this package's array code inside Spark tasks."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from contextvars import Context
@@ -38,7 +39,7 @@ def ship_library(spark: SparkSession) -> None:
         for module in sorted(package.rglob("*.py")):
             sources.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     # Executors that join later fetch the file too, so it is made outside the caller's scratch scope.
-    path = f"{Context().run(scratch_folder, spark, 'code')}/{package.name}-sources.zip"
+    path = f"{Context().run(scratch_folder, spark, 'code')}/{package.name}-{uuid.uuid4().hex}.zip"
     filesystem.write_bytes(spark, path, archive.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)
