@@ -1,5 +1,6 @@
 """Shared fixtures. ``TEST_DATA_DIR`` must name the folder that holds sf0.001, sf0.01 and sf0.1."""
 
+import math
 import os
 from collections.abc import Callable, Iterator
 
@@ -69,17 +70,22 @@ def small_blocks(monkeypatch) -> None:
 
 
 @pytest.fixture
-def despite_stops(monkeypatch) -> Callable[[Callable[[], object]], object]:
-    """Stop every commit the first time it is tried, after its rows were written; rerun a job until it ends."""
-    real_commit, tried = CommitLog.commit, set()
+def despite_stops(monkeypatch) -> Callable[..., object]:
+    """Stop every commit the first time it is tried, after its rows were written; rerun a job until it ends.
+
+    A job whose retries commit under new ids, as a store's do, would never end and needs ``max_stops``.
+    """
+    real_commit, tried, limit = CommitLog.commit, set(), math.inf
 
     def commit_on_second_try(log: CommitLog, commit_id: int, record: dict) -> None:
-        if (log.folder, commit_id) not in tried:
+        if (log.folder, commit_id) not in tried and len(tried) < limit:
             tried.add((log.folder, commit_id))
             raise Stopped
         real_commit(log, commit_id, record)
 
-    def run(job: Callable[[], object]) -> object:
+    def run(job: Callable[[], object], max_stops: float = math.inf) -> object:
+        nonlocal limit
+        limit = len(tried) + max_stops
         while True:
             stops_so_far = len(tried)
             try:
