@@ -37,6 +37,7 @@ DECODED_SCHEMA = pa.schema(
 
 # Spark's own scan can read a file that has these columns with the types above. The last may be absent.
 _SCANNED_COLUMNS = ("sensor_id", "timestamp", "reading_type", "value", "battery_level", "arrived_at")
+_SCANNED_CODECS = {"UNCOMPRESSED", "SNAPPY", "GZIP", "ZSTD"}
 
 # The error of a file that comes without content.
 HIDDEN = "not opened, because Spark skips names that begin with a dot or an underscore"
@@ -90,11 +91,13 @@ def _reading_cells(name: str, cells: pa.ChunkedArray) -> dict[str, pa.ChunkedArr
     return {}
 
 
-def _is_scannable(stored: pa.Schema) -> bool:
+def _is_scannable(file: pq.ParquetFile) -> bool:
     """Spark matches names in any case, so a column that differs only in case rules its scan out too."""
-    found = sorted((field.name, str(field.type)) for field in stored if field.name.lower() in _SCANNED_COLUMNS)
+    found = [(field.name, str(field.type)) for field in file.schema_arrow if field.name.lower() in _SCANNED_COLUMNS]
     wanted = [(name, str(DECODED_SCHEMA.field(name).type)) for name in _SCANNED_COLUMNS]
-    return found in (sorted(wanted), sorted(wanted[:-1]))
+    groups = map(file.metadata.row_group, range(file.num_row_groups))
+    codecs = {group.column(number).compression for group in groups for number in range(group.num_columns)}
+    return sorted(found) in (sorted(wanted), sorted(wanted[:-1])) and codecs <= _SCANNED_CODECS
 
 
 def _open_file(
@@ -118,7 +121,7 @@ def _open_file(
     except (pa.ArrowException, OSError, ValueError) as error:
         return facts | {"error": str(error)}, None
 
-    facts |= {"n_rows": table.num_rows, "is_scannable": _is_scannable(table.schema)}
+    facts |= {"n_rows": table.num_rows, "is_scannable": _is_scannable(file)}
     if skip_scannable and facts["is_scannable"]:
         return facts, None
     found = {"file_name": pa.repeat(name, table.num_rows), "is_file": pa.repeat(False, table.num_rows)}

@@ -35,6 +35,13 @@ def test_nanosecond_times_are_cut_to_microseconds(spark, tmp_path):
         assert readings.first().timestamp == at(microseconds=123_456)
 
 
+def test_an_inbox_reads_files_however_they_were_encoded(spark, tmp_path):
+    rows, encodings = series_of([1.0]), [{}, {"compression": "brotli"}, {"use_deprecated_int96_timestamps": True}]
+    for number, options in enumerate(encodings):
+        pq.write_table(arrow_table(rows), tmp_path / f"{number}.parquet", **options)
+    assert multiset(Inbox(str(tmp_path)).read(spark).drop("file_name")) == multiset(rows * 3)
+
+
 def test_only_the_files_of_the_range_are_opened(spark, tmp_path):
     inbox = tmp_path / "in box"
     wanted = {"2025-03-02 a+b%20[é].parquet": date(2025, 3, 2), "gate_2025-03-03_2024-01-01.parquet": date(2025, 3, 3)}
