@@ -7,10 +7,9 @@ Nothing is shuffled: the vocabulary is broadcast and each task encodes the rows
 
 import os
 from base64 import b64decode
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import islice
 from struct import pack
 
 import numpy as np
@@ -23,15 +22,15 @@ from pyspark.sql import functions as F
 from fieldmeter import filesystem
 from fieldmeter.llm.arrays import as_lists, as_struct, flat_bytes
 from fieldmeter.llm.perfect_hash import PerfectHash
-from fieldmeter.llm.tasks import per_text, ship_library
+from fieldmeter.llm.tasks import per_text, prepare_workers
 
 # How the byte-level vocabularies cut a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# A Python worker remembers the merges of this many short pre-tokens, in about 120 MB.
-MAX_REMEMBERED = 690_000
+# A Python worker remembers the merges of this many short pre-tokens, in Arrow arrays of about 25 MB.
+MAX_REMEMBERED = 600_000
 _MAX_REMEMBERED_BYTES = 32
 
 _SLICE_BYTES = 2 << 20
@@ -50,7 +49,7 @@ class Tokenizer:
         self._ranks, self._pattern = ranks, regex.compile(pattern)
         self._whole_tokens = PerfectHash(pa.array(list(ranks), pa.binary()))
         self._ids = np.array(list(ranks.values()), np.int32)
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = pa.record_batch({"piece": pa.array([], pa.binary()), "packed": pa.array([], pa.binary())})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -84,22 +83,24 @@ class Tokenizer:
     def _resolve(self, pieces: pa.BinaryArray) -> pa.ListArray:
         places = self._whole_tokens.find(pieces)
         hits, misses = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-        packed, offsets = flat_bytes(self._merge_all(pieces.take(misses).to_numpy(zero_copy_only=False)))
+        packed, offsets = flat_bytes(self._merge_all(pieces.take(misses)))
         ids = np.concatenate([self._ids[places[hits]], packed.view(np.int32)])
         hits_then_misses = as_lists(ids, np.concatenate([np.arange(len(hits)), len(hits) + offsets // ids.itemsize]))
         return hits_then_misses.take(np.argsort(np.concatenate([hits, misses]), kind="stable"))
 
-    def _merge_all(self, pieces: Sequence[bytes]) -> pa.BinaryArray:
-        """The packed ids of each piece. The memory of earlier merges forgets the least recently used."""
-        memory, merged = self._remembered, []
-        for piece in pieces:
-            ids = memory.pop(piece, None) or self._merge(piece)
-            merged.append(ids)
-            if len(piece) <= _MAX_REMEMBERED_BYTES:
-                memory[piece] = ids
-        for piece in list(islice(memory, max(len(memory) - MAX_REMEMBERED, 0))):
-            del memory[piece]
-        return pa.array(merged, pa.binary())
+    def _merge_all(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        """The packed ids of each distinct piece. The memory of earlier merges keeps the most recently used."""
+        asked = pc.is_in(self._remembered["piece"], pieces)
+        recalled = self._remembered.filter(asked)
+        packed = recalled["packed"].take(pc.index_in(pieces, recalled["piece"]))
+        unknown = pieces.filter(packed.is_null()).to_numpy(zero_copy_only=False)
+        packed = pc.replace_with_mask(packed, packed.is_null(), pa.array(map(self._merge, unknown), pa.binary()))
+
+        is_short = pc.less_equal(pc.binary_length(pieces), _MAX_REMEMBERED_BYTES)
+        recent = pa.record_batch({"piece": pieces, "packed": packed}).filter(is_short)
+        self._remembered = self._remembered.filter(pc.invert(asked))
+        self._remembered = pa.concat_batches([recent, self._remembered])[:MAX_REMEMBERED]
+        return packed
 
     def _merge(self, piece: bytes) -> bytes:
         """Join neighbouring parts, lowest rank first and leftmost among equals, in O(n log n).
@@ -153,7 +154,7 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Both are null where the ids are null or hold a null or unknown id. A character whose bytes were
     cut apart appears in ``text`` as U+FFFD.
     """
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf("binary")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fieldmeter.llm.arrays import Words, as_struct, flat_bytes, offsets_of, run_sums, slices, window_hashes
 from fieldmeter.llm.documents import bounded_sample, whole_text
 from fieldmeter.llm.joins import stage_lookup
-from fieldmeter.llm.tasks import SLICE_BYTES, WEIGHTS_SCHEMA, average_weights, per_text, ship_library, weights_row
+from fieldmeter.llm.tasks import SLICE_BYTES, WEIGHTS_SCHEMA, average_weights, per_text, prepare_workers, weights_row
 from fieldmeter.llm.text_statistics import STATISTICS_FIELDS, text_statistics
 from fieldmeter.workspace import stage_measured
 
@@ -75,7 +75,7 @@ class QualityModel:
             return cls(np.zeros(N_WEIGHTS, np.float32))
 
         spark = documents.sparkSession
-        ship_library(spark)
+        prepare_workers(spark)
         n_shards = size["n_bytes"] // SHARD_BYTES + 1
         shard = F.pmod(F.xxhash64("draw"), n_shards)
         # Spare partitions make it rare for two shards to meet in one task.

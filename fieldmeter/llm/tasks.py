@@ -23,6 +23,11 @@ from fieldmeter.workspace import scratch_folder
 # Small enough that the arrays made from one slice of texts stay in the processor's cache.
 SLICE_BYTES = 1 << 20
 
+# Spark and Python each hold a few copies of an Arrow batch outside the JVM's heap, so its default of
+# 64 MB can cost several hundred per task.
+BATCH_BYTES = 8 << 20
+_BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 WEIGHTS_SCHEMA = "share long, weights binary"
 
 _FIXED_POINT = 2.0**20
@@ -30,8 +35,10 @@ _FIXED_POINT = 2.0**20
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's code to the executors, once, so that it need not be installed on them."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library's code to the executors, once, and bound the Arrow batches unless the session does."""
+    if spark.conf.get(_BATCH_OPTION, None) is None:
+        spark.conf.set(_BATCH_OPTION, str(BATCH_BYTES))
     if spark.sparkContext in _supplied:
         return
     package, archive = Path(__file__).parents[1], io.BytesIO()
@@ -49,11 +56,12 @@ def per_text(
     spark: SparkSession, compute: Callable[[pa.StringArray], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """The column that ``compute`` makes from the column ``text``, given to it in slices without nulls."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(compute, slices(batches, slice_bytes))
+        pa.default_memory_pool().release_unused()
 
     # Otherwise the planner may copy the call into a filter, and every text is processed twice.
     return over_texts.asNondeterministic()(whole_text())
@@ -63,7 +71,7 @@ def per_partition(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
