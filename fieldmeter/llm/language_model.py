@@ -38,6 +38,7 @@ MAX_BROADCAST_WORD_BYTES = 40
 # The end token's spelling in the table of counts. No word is empty.
 END_TOKEN = ""
 
+# Large slices leave fewer counts to shuffle and give the network more documents to run side by side.
 _SLICE_BYTES = 12 << 20
 
 
@@ -135,8 +136,8 @@ class LanguageModel:
         for low, high in pairwise((0.0, *settings.portions)):
             portion = documents.where((draw >= low) & (draw < high)).select(whole_text().alias("text"))
             shared = documents.sparkSession.sparkContext.broadcast((lexicon.symbols_only(), network, weights))
-            trained = per_partition(portion, partial(_train, shared=shared, settings=settings), WEIGHTS_SCHEMA)
-            averaged = average_weights(trained, n_tokens)
+            train = partial(_train, shared=shared, settings=settings, corpus_tokens=n_tokens)
+            averaged = average_weights(per_partition(portion, train, WEIGHTS_SCHEMA))
             weights = weights if averaged is None else averaged
         return cls(counts.drop("spelling"), n_tokens, size["n_rows"], _Scorer(lexicon, masses, network, weights))
 
@@ -218,7 +219,9 @@ def _symbol_masses(counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return np.concatenate([[masses.get(-1, 1)], own.counts + 1, shared]).astype(np.float64)
 
 
-def _train(batches: Iterator[pa.RecordBatch], shared: Broadcast, settings: Settings) -> Iterator[pa.RecordBatch]:
+def _train(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, settings: Settings, corpus_tokens: int
+) -> Iterator[pa.RecordBatch]:
     lexicon, network, weights = shared.value
     trainer, n_tokens = Trainer(network, weights, settings.window, settings.learning_rate), 0
     for texts in slices((batch["text"] for batch in batches), _SLICE_BYTES):
@@ -227,4 +230,4 @@ def _train(batches: Iterator[pa.RecordBatch], shared: Broadcast, settings: Setti
         trainer.learn(symbols)
         n_tokens += len(symbols)
     if n_tokens:
-        yield weights_row(trainer.weights, n_tokens)
+        yield weights_row(trainer.weights, n_tokens / corpus_tokens)

@@ -80,7 +80,8 @@ class QualityModel:
         shard = F.pmod(F.xxhash64("draw"), n_shards)
         # Spare partitions make it rare for two shards to meet in one task.
         shards = sample.where(~set_aside).withColumn("shard", shard).repartition(4 * n_shards - 3, "shard")
-        weights = average_weights(shards.groupBy("shard").applyInArrow(_fit_shard, WEIGHTS_SCHEMA), size["n_rows"])
+        models = shards.groupBy("shard").applyInArrow(lambda rows: _fit_shard(rows, size["n_rows"]), WEIGHTS_SCHEMA)
+        weights = average_weights(models)
 
         margin = per_text(spark, lambda some: pa.array(_margins(weights, some, Words.split(some))), "double")
         unseen = sample.where(set_aside).select("draw", "good", margin.alias("margin")).toArrow().sort_by("draw")
@@ -153,7 +154,7 @@ def _margins(weights: np.ndarray, texts: pa.StringArray, words: Words) -> np.nda
     return sum(parts) + weights[-1]
 
 
-def _fit_shard(shard: pa.Table) -> pa.Table:
+def _fit_shard(shard: pa.Table, sample_rows: int) -> pa.Table:
     """Stochastic gradient descent on the logistic loss, with a falling step, in an order fixed by the rows."""
     shard, examples = shard.sort_by("draw"), []
     for texts in slices(shard["text"].chunks, SLICE_BYTES):
@@ -170,7 +171,7 @@ def _fit_shard(shard: pa.Table) -> pa.Table:
             step = _LEARNING_RATE / (1 + epoch) * (good[row] - _sigmoid(touched @ values + weights[-1]))
             weights[cells] = touched + step * values
             weights[-1] += step
-    return pa.Table.from_batches([weights_row(weights, len(examples))])
+    return pa.Table.from_batches([weights_row(weights, len(examples) / sample_rows)])
 
 
 def _calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:

@@ -3,7 +3,7 @@
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextvars import Context
 from pathlib import Path
 from weakref import WeakSet
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from fieldmeter import filesystem
 from fieldmeter.llm.arrays import slices
 from fieldmeter.llm.documents import whole_text
+from fieldmeter.session import task_count
 from fieldmeter.workspace import scratch_folder
 
 # Small enough that the arrays made from one slice of texts stay in the processor's cache.
@@ -28,9 +29,10 @@ SLICE_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
 _BATCH_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-WEIGHTS_SCHEMA = "share long, weights binary"
+WEIGHTS_SCHEMA = "weighted binary"
 
-_FIXED_POINT = 2.0**20
+_FIXED_POINT = 2.0**48
+_FAN_IN = 16
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -75,22 +77,35 @@ def per_partition(
     return rows.mapInArrow(compute, schema)
 
 
-def weights_row(weights: np.ndarray, share: int) -> pa.RecordBatch:
-    """A model that a task has trained on ``share`` examples, as a row of ``WEIGHTS_SCHEMA``."""
-    return pa.record_batch({"share": [share], "weights": [weights.astype(np.float32).tobytes()]})
+def weights_row(weights: np.ndarray, share: float) -> pa.RecordBatch:
+    """A model that a task has trained on a ``share`` of all examples, as a row of ``WEIGHTS_SCHEMA``.
+
+    It holds the weights times the share, and then the share, as fixed-point numbers. Their sum does
+    not depend on the order in which tasks finish or are retried.
+    """
+    weighted = np.rint(np.append(weights, 1.0) * (share * _FIXED_POINT)).astype(np.int64)
+    return pa.record_batch({"weighted": [weighted.tobytes()]})
 
 
-def average_weights(models: DataFrame, total_share: int) -> np.ndarray | None:
+def average_weights(models: DataFrame) -> np.ndarray | None:
     """The mean of the tasks' models, weighted by their shares, or None if there are none.
 
-    They are added up in a tree on the executors. Fixed-point numbers, scaled for shares that sum to
-    at most ``total_share``, make the sum independent of the order in which tasks finish or are retried.
+    They are added up in a tree on the executors, whose top level alone is collected.
     """
-    scale = _FIXED_POINT**2 / max(total_share, 1)
+    width = task_count(models.sparkSession)
+    while True:
+        width = -(-width // _FAN_IN)
+        models = per_partition(models.repartition(width), _add_up, WEIGHTS_SCHEMA)
+        if width <= _FAN_IN:
+            break
+    total = _total(models.toArrow().to_batches())
+    return (total[:-1] / total[-1]).astype(np.float32) if np.ndim(total) else None
+
+
+def _total(batches: Iterable[pa.RecordBatch]) -> np.ndarray | int:
+    return sum(np.frombuffer(model.as_buffer(), np.int64) for batch in batches for model in batch["weighted"])
 
-    def fixed_point(model) -> np.ndarray:
-        weights = np.append(np.frombuffer(model.weights, np.float32), 1.0)
-        return np.rint(weights * (model.share * scale)).astype(np.int64)
 
-    sums = models.rdd.map(fixed_point).treeAggregate(0, np.add, np.add)
-    return (sums[:-1] / sums[-1]).astype(np.float32) if np.ndim(sums) else None
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if np.ndim(total := _total(batches)):
+        yield pa.record_batch({"weighted": [total.tobytes()]})

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from fieldmeter.llm import joins
 from fieldmeter.llm.arrays import Words, as_lists, slices, xxh64
 from fieldmeter.llm.documents import bounded_sample
-from fieldmeter.llm.tasks import WEIGHTS_SCHEMA, average_weights, per_text
+from fieldmeter.llm.tasks import average_weights, per_text, weights_row
+from fieldmeter.session import session_options
 from fieldmeter.workspace import small_table
 from tests.llm.corpus import ascii_words, documents_of
 from tests.support import multiset, physical_plan
@@ -58,8 +59,10 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, without_automatic_b
 
 
 def test_models_are_averaged_by_their_shares_in_any_order(spark):
-    rows = [(1, np.float32([1, -8]).tobytes()), (3, np.float32([5, 0.1]).tobytes())]
-    models = small_table(spark, rows, WEIGHTS_SCHEMA)
-    np.testing.assert_allclose(average_weights(models, 4), [4, -1.925], rtol=1e-6)
-    assert average_weights(models.coalesce(1), 4).tobytes() == average_weights(models.repartition(5), 4).tobytes()
-    assert average_weights(models.limit(0), 0) is None
+    rows = [weights_row(np.float32([1, -8]), 0.1), weights_row(np.float32([5, 0.1]), 0.3)]
+    models = spark.createDataFrame(pa.Table.from_batches(rows))
+    mean = average_weights(models)
+    np.testing.assert_allclose(mean, [4, -1.925], rtol=1e-6)
+    with session_options(spark, {"spark.sql.shuffle.partitions": "300"}):
+        assert average_weights(models).tobytes() == mean.tobytes()
+    assert average_weights(models.limit(0)) is None
