@@ -22,11 +22,9 @@ from pyspark.sql import functions as F
 from fieldmeter import filesystem
 from fieldmeter.llm.arrays import as_lists, as_struct, flat_bytes
 from fieldmeter.llm.perfect_hash import PerfectHash
+from fieldmeter.llm.pre_tokens import SPLIT_PATTERN, split_texts
 from fieldmeter.llm.tasks import per_text, prepare_workers
 
-# How the byte-level vocabularies cut a text into pre-tokens.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # A Python worker remembers the merges of this many short pre-tokens, in Arrow arrays of about 25 MB.
@@ -40,7 +38,7 @@ class Tokenizer:
     """A vocabulary in which a token's id is also its merge rank. It must hold all 256 single bytes.
 
     There are no special tokens: their spellings in a text are encoded like any other text.
-    The pattern's letters and digits are those of the Unicode version of the ``regex`` package.
+    The pattern's letters and digits are those of Unicode 16.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
@@ -60,13 +58,10 @@ class Tokenizer:
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text. Each distinct pre-token is resolved once per call."""
-        pieces, ends = [], [0]
-        for text in texts.to_pylist():
-            pieces += self._pattern.findall(text, concurrent=False)
-            ends.append(len(pieces))
-        encoded = pa.array(pieces, pa.binary()).dictionary_encode()
+        pieces = split_texts(texts, self._pattern)
+        encoded = pieces.values.dictionary_encode()
         ids = self._resolve(encoded.dictionary).take(encoded.indices)
-        return as_lists(ids.values, ids.offsets.to_numpy()[ends])
+        return as_lists(ids.values, ids.offsets.to_numpy()[pieces.offsets.to_numpy()])
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes that each list of ids spells. A null list, or one with a null or unknown id, gives null."""

@@ -1,7 +1,7 @@
 """Byte-level BPE against the tiktoken library, and exact round trips."""
 
 import os
-import unicodedata
+import sys
 from base64 import b64decode
 from hashlib import sha256
 from pathlib import Path
@@ -13,8 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fieldmeter.llm import bpe, queries
-from fieldmeter.llm.bpe import SPLIT_PATTERN, Tokenizer, decode_documents, encode_documents
+from fieldmeter.llm.bpe import Tokenizer, decode_documents, encode_documents
 from fieldmeter.llm.perfect_hash import PerfectHash
+from fieldmeter.llm.pre_tokens import SPLIT_PATTERN
 from fieldmeter.workspace import small_table
 from tests.llm.corpus import ODD_ROWS, documents_of, prose, table_rows, with_clashing_columns
 from tests.support import multiset, physical_plan
@@ -51,10 +52,9 @@ def test_any_text_is_encoded_like_tiktoken_and_decoded_exactly(tokenizer, expect
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
-def test_every_assigned_character_is_split_like_tiktoken_does(tokenizer, expected_ids):
+def test_every_code_point_is_split_like_tiktoken_does(tokenizer, expected_ids):
     # Whether a character is a letter, a digit, a space or a sign decides if it takes the apostrophe from "'s".
-    # Code points that Python's Unicode tables leave unassigned are left out: libraries disagree on the newest.
-    points = [point for point in range(0x34000) if unicodedata.category(chr(point)) not in ("Cn", "Cs")]
+    points = [point for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF]
     texts = ["'s\n\n".join(map(chr, points[start : start + 64])) + "'s" for start in range(0, len(points), 64)]
     found = tokenizer.encode(pa.array(texts)).to_pylist()
     assert [hex(ord(text[0])) for text, ids in zip(texts, found) if ids != expected_ids(text)] == []
