@@ -95,6 +95,10 @@ def known_texts() -> Iterator[tuple[str, str]]:
             yield f"{short}-{version}-or-later", _GNU_HEADER.format(work=work, family=family, version=version)
     for (license_id, name), subject, verb, article in product(_names(), NOTICE_SUBJECTS, NOTICE_VERBS, ("", "the")):
         yield license_id, f"{subject} {verb} under {article} {name}"
+    for license_id in dict(_names()):
+        # Older tags name a single version of a GNU licence without "-only".
+        for tag in dict.fromkeys([license_id, license_id.removesuffix("-only")]):
+            yield license_id, f"SPDX-License-Identifier: {tag}"
 
 
 def _names() -> Iterator[tuple[str, str]]:

@@ -43,9 +43,14 @@ SCOPES = ("text", "paragraph", "line")
 
 # After any comment signs: a copyright notice up to the line's end, or the marker of a list item.
 # The bare word is no notice, since wrapping can put "copyright holder" at the start of a line.
-_COPYRIGHT = r"(?:copyright:?\h*+(?:\(c\)|©|[0-9]{4}|[\[<{])|©|\(c\)\h*+[0-9]{4})[^\n]*?(?=all rights reserved|\n|\z)"
+_SIGNS = r"[^\p{L}\p{N}\n]{0,80}"
+_HOLDERS = r"[^\n]*?(?=all rights reserved|\n|\z)"
+_COPYRIGHT = r"(?:copyright:?\h*+(?:\(c\)|©|[0-9]{4}|[\[<{])|©|\(c\)\h*+[0-9]{4})" + _HOLDERS
 _LIST_MARKER = r"(?:[0-9]{1,2}[.)]|[a-z]\)|[ivx]{2,4}\))(?=\h)"
-_LINE_OPENING = rf"\n[^\p{{L}}\p{{N}}\n]{{0,80}}?(?:{_COPYRIGHT}|{_LIST_MARKER})"
+_LINE_OPENING = rf"\n{_SIGNS}?(?:{_COPYRIGHT}|{_LIST_MARKER})"
+
+# No wrapping puts the bare word at the start of a paragraph, so there it opens a notice unless it begins a legal term.
+_UNDATED_COPYRIGHT = rf"(\A\n|\n{_SIGNS}+\n){_SIGNS}+copyright:?\h++(?!(?:holder|owner|notice|law|and)s?\b){_HOLDERS}"
 
 
 def default_catalog(spark: SparkSession) -> DataFrame:
@@ -100,10 +105,13 @@ def scan_licenses(documents: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _bare_lines(text: Column) -> Column:
     """Only the significant letters and digits, in lower case, and the line breaks between them."""
-    text = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), _LINE_OPENING, "\n")
+    text = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), _UNDATED_COPYRIGHT, "$1")
+    text = F.regexp_replace(text, _LINE_OPENING, "\n")
     # "Version 2.0", "v2" and "2" are the same.
     text = F.regexp_replace(text, r"v(?:ersion|\.)?\s{0,8}(?=[0-9])", "")
     text = F.regexp_replace(text, r"\.0(?![0-9])", "")
+    # The sign in "GPL 2+" is no mere punctuation.
+    text = F.regexp_replace(text, r"\+(?<=[0-9]\+)", "or later")
     return F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), r"[^a-z\p{L}\p{N}\n]+", "")
 
 

@@ -31,6 +31,24 @@ def test_insignificant_differences_do_not_hide_a_licence(spark):
     assert scanned(spark, variants) == [("text", ["MIT"])] * 3 + [("text", ["BSD-3-Clause"])]
 
 
+def test_a_copyright_line_needs_no_year_where_it_opens_a_paragraph(spark):
+    mit = TEXTS["MIT"]
+    variants = [
+        f"Copyright Andrea Quill and contributors. All rights reserved.\n{mit}",
+        f"MIT License\r\n\r\nCopyright The Quill Authors\r\n\r\n{mit}",
+        textwrap.indent(f"MIT License\n\nCopyright: Quill Ltd.\n\n{mit}", "# ", lambda line: True),
+        mit.replace("COPYRIGHT", "\n\nCOPYRIGHT").replace("copyright", "\n\ncopyright"),
+    ]
+    assert scanned(spark, variants) == [("text", ["MIT"])] * 4
+
+
+def test_identifier_tags_tell_one_version_from_later_ones(spark):
+    tags = {"MIT": "MIT", "GPL-2.0": "GPL-2.0-only", "GPL-2.0+": "GPL-2.0-or-later", "LGPL-2.1-only": "LGPL-2.1-only"}
+    texts = [f"/* SPDX-License-Identifier: {tag} */\nint main;" for tag in tags]
+    assert scanned(spark, texts) == [("line", [license_id]) for license_id in tags.values()]
+    assert scanned(spark, ["Licensed under GPLv3+."]) == [("text", ["GPL-3.0-or-later"])]
+
+
 def test_a_changed_added_or_missing_word_is_another_text(spark):
     mit = TEXTS["MIT"]
     others = [mit.replace("without restriction", "with restriction"), mit + " Use it for good.", mit[:-20]]
