@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from fieldmeter.llm.arrays import slices
+
 # How the byte-level vocabularies cut a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -25,15 +27,25 @@ _LATER_RANGES = ["-".join(chr(int(end, 16)) for end in span.split("-")) for span
 _LATER = f"[{''.join(_LATER_RANGES)}]"
 _NEVER_ASSIGNED = chr(0xFFFF)
 
+# As Python strings, pre-tokens take over ten times the memory of their text, so only this much is cut at once.
+_SLICE_BYTES = 64 << 10
+
+_PIECES = pa.list_(pa.binary())
+
 
 def split_texts(texts: pa.StringArray, pattern: regex.Pattern) -> pa.ListArray:
     """The matches of ``pattern`` in each text, in UTF-8."""
+    parts = [_split_slice(some, pattern) for some in slices([texts], _SLICE_BYTES)]
+    return pa.chunked_array(parts, _PIECES).combine_chunks()
+
+
+def _split_slice(texts: pa.StringArray, pattern: regex.Pattern) -> pa.ListArray:
     has_later = pc.match_substring_regex(texts, _LATER).to_pylist()
     pieces = [
         _split_as_unassigned(text, pattern) if later else pattern.findall(text, concurrent=False)
         for text, later in zip(texts.to_pylist(), has_later, strict=True)
     ]
-    return pa.array(pieces, pa.list_(pa.binary()))
+    return pa.array(pieces, _PIECES)
 
 
 def _split_as_unassigned(text: str, pattern: regex.Pattern) -> list[str]:
