@@ -14,6 +14,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -96,7 +97,13 @@ def counted_rows(spark: SparkSession) -> Iterator[Counter]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     for stage_id in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+        try:
+            stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+        except Py4JJavaError as error:
+            # In a long session Spark forgets skipped stages first, however recent. They handled no rows.
+            if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
+                raise
+            continue
         totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
 
 
