@@ -107,6 +107,25 @@ def counted_rows(spark: SparkSession) -> Iterator[Counter]:
         totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
 
 
+@contextmanager
+def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the number of tasks in each stage that began during it, those of streams included."""
+    context, widths = spark.sparkContext, []
+    first_stage = context._jsc.sc().dagScheduler().nextStageId()
+    yield widths
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stage_ids = range(first_stage, context._jsc.sc().dagScheduler().nextStageId())
+    widths += [stage.numTasks for stage in map(context.statusTracker().getStageInfo, stage_ids) if stage]
+
+
+def small_uploads(n_files: int) -> list[tuple[str, bytes]]:
+    """Names and contents of made-up uploads, each with one reading of a sensor of its own."""
+    files = [io.BytesIO() for _ in range(n_files)]
+    for number, file in enumerate(files):
+        pq.write_table(arrow_table([(f"s{number}", at(), "light", 1.0, 50.0)]), file)
+    return [(f"{number}.parquet", file.getvalue()) for number, file in enumerate(files)]
+
+
 def run_sql(statement: str, data_dir: str | Path | None = None, **tables: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the Parquet tables of a folder and over the given ones."""
     with duckdb.connect() as connection:
