@@ -27,6 +27,8 @@ from tests.support import (
     readings_of,
     run_sql,
     series_of,
+    small_uploads,
+    stage_widths,
     write_file,
 )
 
@@ -204,3 +206,10 @@ def test_the_wall_clock_opens_alerts_while_no_file_arrives(spark, tmp_path):
     time.sleep(1)
     job.catch_up(inbox)
     assert multiset(job.read()) == multiset([("a", at(hours=1), at(), False, at(hours=29), None, True)])
+
+
+def test_a_backlog_of_small_files_is_landed_in_few_tasks(spark, tmp_path):
+    with stage_widths(spark) as widths:
+        account = streams.stream_damaged_folder(spark, write_tables(tmp_path, upload_files=small_uploads(200)))
+    assert multiset(account.select("status", "rows_landed")) == multiset([("landed", 1)] * 200)
+    assert max(widths) <= 16
