@@ -107,6 +107,10 @@ class DistinctReadings:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = BatchTable(spark, path, f"{READING_DDL}, {self.EXTRA_DDL}")
 
+    def collapse(self, rows: DataFrame) -> DataFrame:
+        """Each distinct reading of a batch, with its number of ``COPIES``."""
+        return collapse_copies(nan_as_null(rows.select(*READING_COLUMNS)))
+
     def derive(self, readings: DataFrame) -> DataFrame:
         """Add the columns of ``EXTRA_DDL``."""
         return with_date(readings)
@@ -129,7 +133,7 @@ class DistinctReadings:
 
     @scratch_scope()
     def _insert_unseen(self, rows: DataFrame, batch_id: int) -> None:
-        distinct = self.derive(collapse_copies(nan_as_null(rows.select(*READING_COLUMNS))))
+        distinct = self.derive(self.collapse(rows))
         if not self.table.commits.last():
             self.table.append(batch_id, distinct, offered=total(COPIES), days=touched_days())
             return

@@ -12,6 +12,7 @@ from fieldmeter.functions.columns import named
 from fieldmeter.functions.numbers import is_finite
 from fieldmeter.functions.times import duration, hour_number, time_literal
 from fieldmeter.operators.cleaning import nan_as_null, usable_readings
+from fieldmeter.operators.copies import COPIES
 from fieldmeter.operators.joins import join_null_safe
 from fieldmeter.operators.outliers import baseline, is_outlier, z_score
 from fieldmeter.operators.timestamps import reading_time
@@ -20,7 +21,7 @@ from fieldmeter.schema import READING_COLUMNS, SERIES
 from fieldmeter.sources.batch_tables import KeyedTable
 from fieldmeter.sources.parquet import read_parquet, write_parquet
 from fieldmeter.streaming.job import StreamJob
-from fieldmeter.workspace import scratch_scope, settle, small_table, stage, stage_measured
+from fieldmeter.workspace import scratch_scope, settle, small_table, stage
 
 
 class OutlierAlerts(StreamJob):
@@ -111,6 +112,16 @@ class GapAlerts(StreamJob):
         )
 
 
+class _HeardReadings(DistinctReadings):
+    """Distinct readings with the time at which each first arrived."""
+
+    EXTRA_DDL = "heard_at timestamp_ntz, date date"
+
+    def collapse(self, rows: DataFrame) -> DataFrame:
+        copies = nan_as_null(rows).groupBy(*READING_COLUMNS)
+        return copies.agg(F.count("*").alias(COPIES), F.min("arrived_at").alias("heard_at"))
+
+
 class OverdueSensors(StreamJob):
     """Alerts that open while a sensor is silent and clear when it reports again.
 
@@ -147,7 +158,7 @@ class OverdueSensors(StreamJob):
         self.max_wait = max_wait
         self.wall_clock = wall_clock
         self.now = now
-        self.seen = DistinctReadings(spark, f"{path}/readings")
+        self.seen = _HeardReadings(spark, f"{path}/readings")
         times = "heard_at timestamp_ntz, last_seen timestamp_ntz, bad_clock boolean, overdue_at timestamp_ntz"
         alert = f"sensor_id string, {times}, cleared_at timestamp_ntz"
         self.contacts = KeyedTable(spark, f"{path}/contacts", f"sensor_id string, {times}", ["sensor_id"])
@@ -165,15 +176,14 @@ class OverdueSensors(StreamJob):
         if self.contacts.has(batch_id):
             return
         earlier_clock = time_literal(self.contacts.commits.last().get("clock"))
-        latest = F.greatest(F.max("_last_arrival"), earlier_clock, time_literal(self.now and self.now.isoformat()))
-        rows = nan_as_null(rows).groupBy(*READING_COLUMNS)
-        rows = rows.agg(F.min("arrived_at").alias("heard_at"), F.max("arrived_at").alias("_last_arrival"))
-        rows, seen = stage_measured(rows, clock=latest.cast("string"))
-        # A replay keeps the clock by which the batch's alerts were written.
-        clock = time_literal((self.alerts.commits.get(batch_id) if self.alerts.has(batch_id) else seen)["clock"])
+        latest = F.greatest(F.max("arrived_at"), earlier_clock, time_literal(self.now and self.now.isoformat()))
+        if self.alerts.has(batch_id):
+            # A replay keeps the clock by which the batch's alerts were written.
+            clock = time_literal(self.alerts.commits.get(batch_id)["clock"])
+        else:
+            clock = time_literal(rows.agg(latest.cast("string")).first()[0])
         self.seen.apply(rows.where(F.isnotnull("sensor_id")), batch_id)
-        unseen = join_null_safe(rows, self.seen.inserted_by(batch_id), READING_COLUMNS, "left_semi")
-        contacts = stage(self._contacts(unseen))
+        contacts = stage(self._contacts(self.seen.inserted_by(batch_id)))
 
         # An alert of an earlier batch is touched only to clear it, or to withdraw it if the contact was in time.
         overdue_at, is_latest, is_new = F.col("overdue_at"), F.isnull("cleared_at"), F.col("_is_new")

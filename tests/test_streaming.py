@@ -213,3 +213,12 @@ def test_a_backlog_of_small_files_is_landed_in_few_tasks(spark, tmp_path):
         account = streams.stream_damaged_folder(spark, write_tables(tmp_path, upload_files=small_uploads(200)))
     assert multiset(account.select("status", "rows_landed")) == multiset([("landed", 1)] * 200)
     assert max(widths) <= 16
+
+
+def test_an_overdue_batch_groups_and_writes_its_readings_once(spark, tmp_path):
+    rows = [("a", at(seconds=step), "light", 1.0, 50.0, at(hours=12)) for step in range(2_000)]
+    job = OverdueSensors(spark, str(tmp_path))
+    with counted_rows(spark) as counted:
+        job.apply(small_table(spark, rows, STAMPED_SCHEMA), 0)
+    assert counted["written"] < 2_100 and counted["shuffled"] < 4_100
+    assert multiset(job.read().select("heard_at", "last_seen")) == multiset([(at(hours=12), at(seconds=1_999))])
