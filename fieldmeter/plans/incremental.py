@@ -23,7 +23,7 @@ from fieldmeter.operators.joins import join_null_safe
 from fieldmeter.operators.rollups import daily_totals
 from fieldmeter.operators.timestamps import DayColumn, with_date
 from fieldmeter.schema import MEASURES, READING_COLUMNS, READING_DDL, SERIES, SERIES_DDL
-from fieldmeter.sources.batch_tables import BATCH, BatchTable, KeyedTable, touched_days
+from fieldmeter.sources.batch_tables import BATCH, BatchTable, KeyedTable, spread_writes, touched_days
 from fieldmeter.sources.parquet import read_parquet, write_folders
 from fieldmeter.workspace import scratch_folder, scratch_scope, stage, stage_measured
 
@@ -140,7 +140,8 @@ class DistinctReadings:
         offered, seen = stage_measured(distinct, offered=total(COPIES))
         stored = self.table.candidates(offered.select(*READING_COLUMNS, "date"))
         unseen = join_null_safe(offered, stored.select(*READING_COLUMNS), READING_COLUMNS, "left_anti")
-        self.table.append(batch_id, unseen, offered=F.lit(seen["offered"]), days=touched_days())
+        with spread_writes(unseen.sparkSession, seen["n_rows"]):
+            self.table.append(batch_id, unseen, offered=F.lit(seen["offered"]), days=touched_days())
 
 
 class CurrentReadings:

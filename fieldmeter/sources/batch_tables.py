@@ -7,6 +7,7 @@ same rows, and a table has one writer: which is what Structured Streaming guaran
 """
 
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 from itertools import accumulate
 
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from fieldmeter import filesystem
 from fieldmeter.functions.times import minute_number
 from fieldmeter.operators.joins import join_null_safe
+from fieldmeter.session import session_options
 from fieldmeter.sources.commit_log import CommitLog
 from fieldmeter.sources.parquet import write_folders
 from fieldmeter.workspace import measured, small_table
@@ -34,6 +36,10 @@ _MINUTE = "minute"
 # A day of which a lookup touches more minutes than this is scanned whole.
 MAX_PROBED_MINUTES = 240
 
+# About what a reading takes in a shuffle, and the range within which ``spread_writes`` sizes a task.
+_BYTES_PER_READING = 25
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 512 * 1024, 64 * 1024 * 1024
+
 
 def _day_folder() -> Column:
     return F.coalesce(F.col("date").cast("string"), F.lit(filesystem.NULL_PARTITION))
@@ -44,6 +50,16 @@ def touched_days() -> Column:
     return F.collect_set(_day_folder())
 
 
+def spread_writes(spark: SparkSession, n_readings: int) -> AbstractContextManager[None]:
+    """Within this block, a batch of about ``n_readings`` is sorted and written by all cores.
+
+    Most of a batch belongs to one day, which Spark would leave to a single task until it has millions of rows.
+    """
+    share = max(n_readings * _BYTES_PER_READING // spark.sparkContext.defaultParallelism, _MIN_TASK_BYTES)
+    options = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(share)}
+    return session_options(spark, options if share < _MAX_TASK_BYTES else {})
+
+
 class BatchTable:
     """A table that batches append to. It has folders by day if its schema has a ``date``."""
 
