@@ -43,6 +43,19 @@ def test_lookback_reaches_across_cuts_and_no_block_is_large(spark, rows, small_b
     assert max(Counter((row.name, row[BLOCK]) for row in found).values()) < len(rows) / 6
 
 
+@pytest.mark.parametrize(("run_length", "stay_whole"), [(20, True), (1000, False)])
+def test_runs_stay_whole_unless_they_outgrow_a_block(spark, monkeypatch, run_length, stay_whole):
+    monkeypatch.setattr("fieldmeter.operators.blocks.MIN_BLOCK_ROWS", 300)
+    table = small_table(spark, [(None, term // run_length, term) for term in range(3000)], SCHEMA)
+    blocks = Blocks.plan(table, ["name"], ["place", "term"], lookback=6, whole_runs=True)
+    found = blocks.with_lookback(table, lambda w: {"recent": F.sum("term").over(w.rowsBetween(-6, 0))}).collect()
+
+    assert sorted(row.recent for row in found) == [sum(range(max(0, term - 6), term + 1)) for term in range(3000)]
+    assert max(Counter(row[BLOCK] for row in found).values()) < 3000 / 6
+    n_pieces = len({(row.place, row[BLOCK]) for row in found})
+    assert blocks.cuts.whole_runs == (n_pieces == 3000 // run_length) == stay_whole
+
+
 @pytest.mark.parametrize("cut", [False, True])
 def test_running_sums_with_heavy_ties(spark, rows, request, cut):
     if cut:

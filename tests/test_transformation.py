@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
+from fieldmeter import workspace
 from fieldmeter.config import Calibration, Settings
 from fieldmeter.operators import cleaning, enrichment, outliers, scaling
 from fieldmeter.operators.conform import conform_readings
@@ -16,7 +17,19 @@ from fieldmeter.queries import transformation as queries
 from fieldmeter.schema import READING_COLUMNS
 from fieldmeter.sources.parquet import read_parquet
 from fieldmeter.workspace import small_table
-from tests.support import NAN, at, cells, multiset, readings_of, run_sql, series_of
+from tests.support import (
+    NAN,
+    arrow_table,
+    assert_same_rows,
+    at,
+    cells,
+    counted_rows,
+    multiset,
+    physical_plan,
+    readings_of,
+    run_sql,
+    series_of,
+)
 
 
 def test_copies_and_incomplete_rows_go_but_conflicts_stay(spark):
@@ -153,3 +166,33 @@ def test_conforming_converts_cells_and_keeps_every_row(spark):
     conformed = conform_readings(foreign, {"timestamp": "taken", "sensor_id": "device"})
     assert conformed.columns == list(READING_COLUMNS)
     assert multiset(conformed) == multiset([("7", datetime(2025, 3, 1, 9), None, 2.5, None), (None,) * 5])
+
+
+def test_a_long_series_needs_no_extra_scan_for_its_daily_averages(spark, monkeypatch):
+    monkeypatch.setattr("fieldmeter.operators.blocks.MIN_BLOCK_ROWS", 300)
+    series = series_of([float(index % 11) for index in range(1600)], step=timedelta(hours=6))
+    incomplete = [(*series[0][:index], None, *series[0][index + 1 :]) for index in range(5)]
+    rows = [*series, *series[:50], *incomplete, ("a", at(9), "light", NAN, 50.0), ("", at(9), "light", 2.0, 50.0)]
+    with counted_rows(spark) as counts:
+        processed = transform(readings_of(spark, rows)).rows
+    assert_same_rows(processed, run_sql(queries.TRANSFORM_READINGS_SQL, readings=arrow_table(rows)))
+    assert counts["read"] == 2 * (len(series) + 1)
+
+
+def test_both_averages_share_one_sort(spark, monkeypatch):
+    plans, real_stage = [], workspace.stage
+
+    def recording_stage(rows):
+        plans.append(physical_plan(rows))
+        return real_stage(rows)
+
+    monkeypatch.setattr(workspace, "stage", recording_stage)
+    transform(readings_of(spark, series_of([1.0, 2.0])))
+    assert "".join(plans).count(") Sort\n") == 1
+
+
+def test_the_rolling_mean_follows_time_where_written_dates_run_backwards(spark):
+    times = {"2025-03-02 01:00:00+05:30": 1.0, "2025-03-01 23:00:00Z": 3.0}
+    schema = "sensor_id string, timestamp string, reading_type string, value double, battery_level double"
+    readings = small_table(spark, [("a", time, "light", value, 50.0) for time, value in times.items()], schema)
+    assert cells(transform(readings).rows, "rolling_7") == [1, 2]
