Search the stored history once in merge_new_readings

Symptom: Every daily batch read nearly the whole stored table to check its late rows.
Evidence: Late rows touch most stored days. At ten times sf0.1 the first three batches each scanned 4.3 to 4.7 million stored rows to find under 6,000 matches.
Fix: The new DistinctReadings.catch_up searches the table once for all waiting batches. Each batch is then compared with those matches and the batches stored since, and is still written and committed on its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1756 -> 1522 s, shuffle 5.27 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 2.84 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8062 -> 6827 s, shuffle 31.56 -> 31.75 GB, spill 0.00 -> 0.00 GB, read 46.35 -> 17.32 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1758 -> 1546 s, shuffle 5.32 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 2.86 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -7,6 +7,7 @@ batch again, after a stop or by mistake, changes nothing.
 
 from collections.abc import Collection, Iterator, Sequence
 from datetime import date, datetime
+from functools import reduce
 from math import ceil
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from fieldmeter.operators.joins import join_null_safe
 from fieldmeter.operators.rollups import daily_totals
 from fieldmeter.operators.timestamps import DayColumn, with_date
 from fieldmeter.schema import MEASURES, READING_COLUMNS, READING_DDL, SERIES, SERIES_DDL
-from fieldmeter.sources.batch_tables import BATCH, BatchTable, KeyedTable, spread_writes, touched_days
+from fieldmeter.sources.batch_tables import BATCH, BatchTable, KeyedTable, Lookup, spread_writes, touched_days
 from fieldmeter.sources.parquet import read_parquet, write_folders
 from fieldmeter.workspace import scratch_folder, scratch_scope, stage, stage_measured
 
@@ -115,14 +116,31 @@ class DistinctReadings:
         """Add the columns of ``EXTRA_DDL``."""
         return with_date(readings)
 
-    def apply(self, rows: DataFrame, batch_id: int) -> Merged:
-        """Insert the rows that the table does not hold yet. A replay reports what the first run did."""
+    def apply(self, rows: DataFrame, batch_id: int, lookup: Lookup | None = None) -> Merged:
+        """Insert the rows that the table does not hold yet. A replay reports what the first run did.
+
+        A ``lookup`` must come from a call of ``look_up`` that was given these rows.
+        """
         if not self.table.has(batch_id):
-            self._insert_unseen(rows, batch_id)
+            self._insert_unseen(rows, batch_id, lookup)
         record = self.table.commits.get(batch_id)
         offered, inserted = record["offered"], record["n_rows"]
         return Merged(offered, inserted, offered - inserted, record["total_rows"], record["days"])
 
+    @scratch_scope()
+    def catch_up(self, batches: Sequence[DataFrame], first_id: int) -> list[Merged]:
+        """``apply`` several waiting batches in order, searching the rows stored before them only once."""
+        lookup = self.look_up(batches, first_id)
+        return [self.apply(rows, batch_id, lookup) for batch_id, rows in enumerate(batches, first_id)]
+
+    def look_up(self, batches: Sequence[DataFrame], first_id: int) -> Lookup | None:
+        """What the table holds of the batches from ``first_id`` on, or None if they have no search to share."""
+        waiting = [rows for batch_id, rows in enumerate(batches, first_id) if not self.table.has(batch_id)]
+        if len(waiting) < 2 or not self.table.commits.last().get("total_rows"):
+            return None
+        distinct = self.derive(self.collapse(reduce(DataFrame.unionByName, waiting)))
+        return self.table.look_up(distinct.select(*READING_COLUMNS, "date"))
+
     def inserted_by(self, batch_id: int) -> DataFrame:
         """The rows that a committed batch added, from which other tables can be brought up to date."""
         days = self.table.commits.get(batch_id)["days"]
@@ -132,13 +150,18 @@ class DistinctReadings:
         return self.table.read()
 
     @scratch_scope()
-    def _insert_unseen(self, rows: DataFrame, batch_id: int) -> None:
+    def _insert_unseen(self, rows: DataFrame, batch_id: int, lookup: Lookup | None) -> None:
         distinct = self.derive(self.collapse(rows))
         if not self.table.commits.last():
             self.table.append(batch_id, distinct, offered=total(COPIES), days=touched_days())
             return
-        offered, seen = stage_measured(distinct, offered=total(COPIES))
-        stored = self.table.candidates(offered.select(*READING_COLUMNS, "date"))
+        keys = [*READING_COLUMNS, "date"]
+        if lookup:
+            offered, seen = stage_measured(distinct, offered=total(COPIES), days=touched_days())
+            stored = self.table.candidates_since(lookup, offered.select(*keys), seen["days"], seen["n_rows"])
+        else:
+            offered, seen = stage_measured(distinct, offered=total(COPIES))
+            stored = self.table.candidates(offered.select(*keys))
         unseen = join_null_safe(offered, stored.select(*READING_COLUMNS), READING_COLUMNS, "left_anti")
         with spread_writes(unseen.sparkSession, seen["n_rows"]):
             self.table.append(batch_id, unseen, offered=F.lit(seen["offered"]), days=touched_days())

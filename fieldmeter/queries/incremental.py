@@ -55,8 +55,8 @@ def merge_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     table.apply(read_table(spark, data_dir, "readings"), 0)
     log = []
     batches = arrival_batches(read_table(spark, data_dir, "daily_readings"))
-    for batch_id, (day, arrivals) in enumerate(batches, start=1):
-        merged = table.apply(arrivals, batch_id)
+    arrivals = dict(batches)
+    for day, merged in zip(arrivals, table.catch_up(list(arrivals.values()), first_id=1), strict=True):
         log.append((day, merged.offered, merged.inserted, merged.skipped, merged.table_rows))
     schema = "arrival_date date, offered bigint, inserted bigint, skipped bigint, table_rows bigint"
     return small_table(spark, log, schema)

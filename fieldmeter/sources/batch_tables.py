@@ -10,6 +10,7 @@ from collections.abc import Collection, Sequence
 from contextlib import AbstractContextManager
 from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from fieldmeter.operators.joins import join_null_safe
 from fieldmeter.session import session_options
 from fieldmeter.sources.commit_log import CommitLog
 from fieldmeter.sources.parquet import write_folders
-from fieldmeter.workspace import measured, small_table
+from fieldmeter.workspace import measured, small_table, stage, stage_measured
 
 BATCH = "batch"
 _WITHDRAWN = "withdrawn"
@@ -45,6 +46,11 @@ def _day_folder() -> Column:
     return F.coalesce(F.col("date").cast("string"), F.lit(filesystem.NULL_PARTITION))
 
 
+def _matching_hashes(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    key_hash = F.xxhash64(*keys.columns)
+    return rows.join(F.broadcast(keys.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")
+
+
 def touched_days() -> Column:
     """An aggregate that lists the dates of some rows in the form in which ``read`` takes them."""
     return F.collect_set(_day_folder())
@@ -60,6 +66,13 @@ def spread_writes(spark: SparkSession, n_readings: int) -> AbstractContextManage
     return session_options(spark, options if share < _MAX_TASK_BYTES else {})
 
 
+class Lookup(NamedTuple):
+    """The staged ``rows`` that a search for some keys found in a table's batches up to ``last_batch``."""
+
+    rows: DataFrame
+    last_batch: int
+
+
 class BatchTable:
     """A table that batches append to. It has folders by day if its schema has a ``date``."""
 
@@ -106,12 +119,29 @@ class BatchTable:
         """Like ``read``, with each row's ``batch``, and without the batches before ``first_batch``."""
         return self._scan(days, first_batch).select(*self.columns, BATCH)
 
-    def candidates(self, keys: DataFrame) -> DataFrame:
+    def look_up(self, keys: DataFrame) -> Lookup:
+        """Search the committed batches once for the ``keys`` of several batches that are still to be added."""
+        stored_days = [name.partition("=")[2] for name in filesystem.list_names(self.spark, self.path)]
+        late, seen = stage_measured(keys.where(_day_folder().isin(stored_days)))
+        found = self.candidates(late)
+        if seen["n_rows"] > MAX_BROADCAST_KEYS:
+            found = join_null_safe(found, late, late.columns, "left_semi")
+        return Lookup(stage(found.hint("rebalance")), self.commits.last_id())
+
+    def candidates_since(self, lookup: Lookup, keys: DataFrame, days: Collection[str], n_keys: int) -> DataFrame:
+        """Like ``candidates``, for ``n_keys`` keys on ``days`` that ``lookup`` covers. Only later batches are read."""
+        earlier, first_batch = lookup.rows.where(_day_folder().isin(list(days))), lookup.last_batch + 1
+        if n_keys > MAX_BROADCAST_KEYS:
+            return earlier.unionByName(self.candidates(keys, first_batch))
+        return _matching_hashes(earlier.unionByName(self.read_batches(days, first_batch)), keys)
+
+    def candidates(self, keys: DataFrame, first_batch: int = 0) -> DataFrame:
         """Every stored row that has one of the staged ``keys``, and some others, for an exact join to sort out.
 
         The keys include ``date`` and ``timestamp``. A few late rows can touch weeks of history, but of
         their days only the pages of their minutes are read. The days with the fewest keys are also
         filtered by a broadcast of the keys' hashes, so that only days with many keys have to be shuffled.
+        The batches before ``first_batch`` are left out.
         """
         minutes = F.collect_set(minute_number(F.col("timestamp")))
         few_minutes = F.when(F.size(minutes) <= MAX_PROBED_MINUTES, minutes)
@@ -119,14 +149,12 @@ class BatchTable:
         n_sparse = sum(n_keys <= MAX_BROADCAST_KEYS for n_keys in accumulate(n_keys for _, n_keys, _ in days))
         sparse, dense = {day: probed for day, _, probed in days[:n_sparse]}, [day for day, *_ in days[n_sparse:]]
 
-        scans = [self._scan([day for day, probed in sparse.items() if not probed])]
+        scans = [self._scan([day for day, probed in sparse.items() if not probed], first_batch)]
         if probes := [minute for probed in sparse.values() for minute in probed or ()]:
-            probed_days = self._scan([day for day, probed in sparse.items() if probed])
+            probed_days = self._scan([day for day, probed in sparse.items() if probed], first_batch)
             scans.append(probed_days.where(f"{_MINUTE} IN ({', '.join(map(str, probes))})"))
-        key_hash = F.xxhash64(*keys.columns)
-        hashes = F.broadcast(keys.where(~_day_folder().isin(dense)).select(key_hash.alias("_hash")))
-        found = reduce(DataFrame.unionByName, scans).join(hashes, key_hash == F.col("_hash"), "left_semi")
-        return (found.unionByName(self._scan(dense)) if dense else found).select(*self.columns, BATCH)
+        found = _matching_hashes(reduce(DataFrame.unionByName, scans), keys.where(~_day_folder().isin(dense)))
+        return (found.unionByName(self._scan(dense, first_batch)) if dense else found).select(*self.columns, BATCH)
 
     def _scan(self, days: Collection[str] | None, first_batch: int = 0) -> DataFrame:
         last_batch = self.commits.last_id()
