@@ -197,6 +197,11 @@ class CurrentReadings:
         winners = self._better_than_stored(offers) if self.table.commits.last() else offers
         self.table.upsert(batch_id, winners.select(*self.KEY, "_offered.*"))
 
+    def catch_up(self, batches: Sequence[DataFrame], first_id: int) -> None:
+        """``apply`` several waiting batches in order."""
+        for batch_id, rows in enumerate(batches, first_id):
+            self.apply(rows, batch_id)
+
     def read(self) -> DataFrame:
         return self.table.read().drop("date")
 
@@ -226,11 +231,18 @@ class DailyAverages:
         schema = f"{SERIES_DDL}, date date, n_readings bigint, total double, daily_avg double"
         self.table = KeyedTable(spark, f"{path}/averages", schema, SERIES_DAY)
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        days = self.seen.apply(drop_missing(rows), batch_id).days
+    def apply(self, rows: DataFrame, batch_id: int, lookup: Lookup | None = None) -> None:
+        days = self.seen.apply(drop_missing(rows), batch_id, lookup).days
         additions = daily_totals(calibrate(self.seen.inserted_by(batch_id), self.settings.calibration))
         totals = add_to_totals(self.table, additions, days)
         self.table.upsert(batch_id, totals.withColumn("daily_avg", F.col("total") / F.col("n_readings")))
 
+    @scratch_scope()
+    def catch_up(self, batches: Sequence[DataFrame], first_id: int) -> None:
+        """``apply`` several waiting batches in order, searching the readings stored before them only once."""
+        lookup = self.seen.look_up([drop_missing(rows) for rows in batches], first_id)
+        for batch_id, rows in enumerate(batches, first_id):
+            self.apply(rows, batch_id, lookup)
+
     def read(self) -> DataFrame:
         return self.table.read().drop("total")

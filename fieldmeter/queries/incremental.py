@@ -29,8 +29,7 @@ N_BATCHES = 3
 def _archive_then_deliveries(spark: SparkSession, data_dir: str, table: CurrentReadings | DailyAverages) -> DataFrame:
     table.apply(read_table(spark, data_dir, "readings"), 0)
     batches = arrival_batches(read_table(spark, data_dir, "daily_readings"), N_BATCHES)
-    for batch_id, (_, arrivals) in enumerate(batches, start=1):
-        table.apply(arrivals, batch_id)
+    table.catch_up([arrivals for _, arrivals in batches], first_id=1)
     return table.read()
 
 
